@@ -189,3 +189,13 @@ def hour_at_offset(ts: Column, offset: str) -> Column:
     """Hour of day (0-23) of instant ``ts`` on the clock of a fixed offset."""
     shifted = F.unix_micros(ts) + parse_offset_minutes(offset) * _MICROS_PER_MINUTE
     return F.floor(F.pmod(shifted, F.lit(_MICROS_PER_DAY)) / _MICROS_PER_HOUR).cast("bigint")
+
+
+def utc_text_to_timestamp(text: Column) -> Column:
+    """Instant of ISO text ending in ``Z`` (e.g. ``2026-03-06T13:00:00.000Z``).
+
+    Read as a zone-free wall clock and shifted by nothing, which is much
+    cheaper per row than a zoned string cast.
+    """
+    local = F.regexp_replace(text, r"Z\z", "").try_cast("timestamp_ntz")
+    return F.timestamp_micros(wall_clock_micros(local))

@@ -67,11 +67,12 @@ def network_quality(download: Column, latency: Column, loss: Column) -> Column:
     return out.otherwise("Poor")
 
 
-def enrich(valid: DataFrame) -> DataFrame:
+def enrich(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the ten derived Silver columns and ``event_time`` to valid events.
 
     Reads the payload clock columns when the frame carries them (see
-    ``valid_events(..., keep_clock=True)``), else derives them.
+    ``valid_events(..., keep_clock=True)``), else derives them.  Columns
+    named in ``keep`` are carried in front of the Silver columns.
     """
     if CLOCK_LOCAL not in valid.columns:
         valid = with_payload_clock(valid)
@@ -94,7 +95,7 @@ def enrich(valid: DataFrame) -> DataFrame:
         "event_time": F.col(CLOCK_EVENT_TIME),
     }
     return valid.select(
-        *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_COLUMNS]
+        *keep, *[derived[c].alias(c) if c in derived else F.col(c) for c in SILVER_COLUMNS]
     )
 
 

@@ -88,13 +88,25 @@ def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, REGISTRY)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+
+
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of broker messages stored as Parquet files under ``path``.
+    """Streaming read of broker messages stored as Parquet under ``path``.
 
-    Any broker source fits the same shape once normalised to
-    ``(message_id, publish_ts, data)``, e.g. Kafka's offset, timestamp and value.
+    ``path`` is a folder that receives new files, or a single file (then its
+    folder is watched for that file name only).  Any broker source fits the
+    same shape once normalised to ``(message_id, publish_ts, data)``, e.g.
+    Kafka's offset, timestamp and value.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if _is_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
