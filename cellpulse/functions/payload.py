@@ -10,6 +10,8 @@ into a struct of ``is_object`` plus the eleven typed fields, with one
   a byte-order mark or empty text all fail that test.
 * String fields take a JSON string as it is, and any other value as its
   compact JSON text (``17`` gives ``"17"``).
+* Bare ``+Infinity``, ``INF`` and their signed forms, which Spark's reader
+  also accepts, make the text not an object.
 * Numeric fields take JSON numbers and the bare tokens ``NaN``,
   ``Infinity`` and ``-Infinity``, and also the strings ``"NaN"``,
   ``"Infinity"`` and ``"-Infinity"``; any other string, a boolean, an object
@@ -57,6 +59,9 @@ JSON_OPTIONS = {
 # String spellings of infinity that Spark accepts for a double field but a
 # strict reader does not.
 _EXTRA_INFINITY_STRINGS = r'"(\+INF|\+Infinity|-INF)"'
+# Bare number tokens Spark's reader accepts but strict JSON (extended only by
+# NaN, Infinity and -Infinity) does not; a text using one is not an object.
+_EXTRA_BARE_TOKENS = r"[:\[,]\s*(\+Infinity|[+-]NaN|[+-]?INF)\s*[,}\]]"
 
 
 def payload_array(text: Column) -> Column:
@@ -69,8 +74,16 @@ def payload_array(text: Column) -> Column:
 def payload_fields(parsed: Column, text: Column) -> list[Column]:
     """``is_object`` and the eleven fields, from ``payload_array(text)``."""
     one = F.get(parsed, 0)
+    maybe_odd = (F.instr(text, "INF") > 0) | (F.instr(text, "+Infinity") > 0) | (
+        F.instr(text, "NaN") > 0
+    )
+    odd_token = F.when(maybe_odd, text.rlike(_EXTRA_BARE_TOKENS)).otherwise(F.lit(False))
     is_object = (
-        text.isNotNull() & parsed.isNotNull() & (F.size(parsed) == 1) & one.isNotNull()
+        text.isNotNull()
+        & parsed.isNotNull()
+        & (F.size(parsed) == 1)
+        & one.isNotNull()
+        & ~odd_token
     )
     fields = [is_object.alias("is_object")]
     for name in PAYLOAD_FIELDS:
