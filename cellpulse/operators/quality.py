@@ -153,7 +153,15 @@ def unknown_payload_keys(messages: DataFrame) -> DataFrame:
     """
     parsed = parse(decode(messages)).where(F.col("is_object"))
     known = F.array(*[F.lit(f) for f in PAYLOAD_FIELDS])
-    keys = F.array_distinct(F.json_object_keys(F.col("text")))
+    text = F.col("text")
+    # json_object_keys rejects the bare NaN/Infinity tokens that payloads may
+    # carry, so those values are replaced by 0 first (keys are unaffected).
+    has_token = (F.instr(text, "NaN") > 0) | (F.instr(text, "Infinity") > 0)
+    listable = F.when(
+        has_token,
+        F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$10$3"),
+    ).otherwise(text)
+    keys = F.array_distinct(F.json_object_keys(listable))
     unknown = F.filter(keys, lambda k: ~F.array_contains(known, k))
     per_message = unique_messages(
         parsed.select("message_id", unknown.alias("_keys")).where(F.size("_keys") > 0)
