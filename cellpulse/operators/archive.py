@@ -34,33 +34,46 @@ def file_window(file_name: str = "file_name"):
     )
 
 
-def mark_repeats(archive: DataFrame) -> DataFrame:
-    """Add ``repeated``: the line equals the previous line of the same file."""
-    previous = archive.select(
+def _digest(line: str = "line"):
+    return F.unhex(F.sha2(F.col(line), 256))
+
+
+def mark_repeats(lines: DataFrame) -> DataFrame:
+    """Add ``repeated``: the line equals the previous line of the same file.
+
+    Lines are compared by their SHA-256 digest, so the self-join shuffles a
+    32-byte digest per line instead of the line itself.  ``lines`` must hold
+    ``file_name``, ``line_no`` and ``_digest``.
+    """
+    previous = lines.select(
         F.col("file_name").alias("_prev_file"),
         (F.col("line_no") + 1).alias("_prev_next_no"),
-        F.col("line").alias("_prev_line"),
+        F.col("_digest").alias("_prev_digest"),
     )
-    joined = archive.join(
+    joined = lines.join(
         previous,
         (F.col("file_name") == F.col("_prev_file")) & (F.col("line_no") == F.col("_prev_next_no")),
         "left",
     )
     return joined.select(
-        *archive.columns,
-        F.coalesce(F.col("line") == F.col("_prev_line"), F.lit(False)).alias("repeated"),
+        *lines.columns,
+        F.coalesce(F.col("_digest") == F.col("_prev_digest"), F.lit(False)).alias("repeated"),
     )
 
 
 def judge_lines(archive: DataFrame) -> DataFrame:
-    """Each archive line parsed and judged as a message text."""
-    return judge(parse(archive, text="line"), text="line")
+    """Each archive line parsed and judged as a message text, with its digest."""
+    return judge(parse(archive.select("*", _digest().alias("_digest")), text="line"), text="line")
 
 
 def archive_file_audit(archive: DataFrame) -> DataFrame:
     """Per archive file: its window, lines, blanks, valid, rejected and repeated lines."""
-    judged = judge_lines(mark_repeats(archive))
     blank = F.col("line").rlike(r"^\s*\z")
+    narrow = judge_lines(archive).select(
+        "file_name", "line_no", "_digest", blank.alias("_blank"), "reject_reason"
+    )
+    judged = mark_repeats(narrow)
+    blank = F.col("_blank")
     per_file = judged.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
@@ -89,8 +102,8 @@ def replay_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``window_end``) and their place (``file_name``, ``line_no``); an archive
     line has no broker ``message_id`` or ``publish_ts``, so those are NULL.
     """
-    judged = judge_lines(mark_repeats(archive).where(~F.col("repeated")))
-    placed = judged.select("*", *file_window())
+    judged = judge_lines(archive).drop("data", "text")
+    placed = mark_repeats(judged).where(~F.col("repeated")).select("*", *file_window())
     valid = placed.where(F.col("reject_reason").isNull()).select(
         *PLACE_COLUMNS,
         F.lit(None).cast("bigint").alias("message_id"),

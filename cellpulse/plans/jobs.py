@@ -24,14 +24,19 @@ from cellpulse.sources.tables import (
     read_messages,
     read_messages_in_arrival_order,
     read_registry,
+    spread_over_cores,
     table_path,
 )
 from cellpulse.storage import new_run_folder
 from cellpulse.streaming import medallion as M
 
 
+def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spread_over_cores(read_messages(spark, tables_dir))
+
+
 def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_of(read_messages(spark, tables_dir))
+    return silver_of(_messages(spark, tables_dir))
 
 
 # -- Bronze to Silver -----------------------------------------------------
@@ -43,22 +48,22 @@ def decode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parse_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message parsed into the eleven typed payload fields."""
-    return V.unique_messages(V.parse_events(V.decode(read_messages(spark, tables_dir))))
+    return V.unique_messages(V.parse_events(V.decode(_messages(spark, tables_dir))))
 
 
 def validation_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every quality rule judged separately on every message."""
-    return V.unique_messages(V.validation_flags(V.parse(V.decode(read_messages(spark, tables_dir)))))
+    return V.unique_messages(V.validation_flags(V.parse(V.decode(_messages(spark, tables_dir)))))
 
 
 def reject_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reject table: failing messages with their first failing rule."""
-    return V.reject_reasons(read_messages(spark, tables_dir))
+    return V.reject_reasons(_messages(spark, tables_dir))
 
 
 def valid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages passing every rule, as typed events."""
-    return V.valid_events(read_messages(spark, tables_dir))
+    return V.valid_events(_messages(spark, tables_dir))
 
 
 def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +73,7 @@ def silver_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tumbling_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each valid event's 60-second publish window."""
-    return windows.tumbling_windows(V.valid_events(read_messages(spark, tables_dir)))
+    return windows.tumbling_windows(V.valid_events(_messages(spark, tables_dir)))
 
 
 # -- KPI tables -----------------------------------------------------------
@@ -222,12 +227,12 @@ def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejects per publish hour and reason."""
-    return quality.reject_summary(read_messages(spark, tables_dir))
+    return quality.reject_summary(_messages(spark, tables_dir))
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per publish window, Bronze against Silver and rejects."""
-    return quality.layer_reconciliation(read_messages(spark, tables_dir))
+    return quality.layer_reconciliation(_messages(spark, tables_dir))
 
 
 def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,22 +242,22 @@ def redelivered_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_event_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Event ids reaching Silver more than once."""
-    return quality.duplicate_event_ids(read_messages(spark, tables_dir))
+    return quality.duplicate_event_ids(_messages(spark, tables_dir))
 
 
 def oversized_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages over 4096 bytes with their validation outcome."""
-    return quality.oversized_messages(read_messages(spark, tables_dir))
+    return quality.oversized_messages(_messages(spark, tables_dir))
 
 
 def timestamp_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of the payload timestamp forms producers send."""
-    return quality.timestamp_forms(read_messages(spark, tables_dir))
+    return quality.timestamp_forms(_messages(spark, tables_dir))
 
 
 def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload keys outside the eleven known fields."""
-    return quality.unknown_payload_keys(read_messages(spark, tables_dir))
+    return quality.unknown_payload_keys(_messages(spark, tables_dir))
 
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -110,3 +110,17 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its scan yields fewer tasks than cores.
+
+    Parsing payloads is CPU-bound.  A small table stored as a few Parquet row
+    groups gives only a few scan tasks, leaving most cores idle, so it is
+    re-spread first.  A large table already has many more splits than the
+    cluster has cores and is left as it is, without an extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

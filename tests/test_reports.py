@@ -205,3 +205,26 @@ def test_archive_audit_counts(spark, tables):
         assert g["rejected_lines"] == len(rs) - blank - g["valid_lines"]
         by_no = {r["line_no"]: r["line"] for r in rs}
         assert g["repeated_lines"] == sum(1 for r in rs if by_no.get(r["line_no"] - 1) == r["line"])
+
+
+def test_archive_replay_matches_line_scan(spark, tables):
+    import re
+
+    rows = pq.read_table(f"{tables}/bronze_archive.parquet").to_pylist()
+    by_no = {(r["file_name"], r["line_no"]): r["line"] for r in rows}
+    groups = defaultdict(list)
+    for r in rows:
+        if by_no.get((r["file_name"], r["line_no"] - 1)) == r["line"]:
+            continue
+        is_obj, f = bf.parse(r["line"])
+        if bf.reason(bf.flags(r["line"], is_obj, f)) is not None:
+            continue
+        start = re.search(r"raw_data-(\S+?Z)-", r["file_name"]).group(1)
+        groups[(start[:19].replace("T", " "), f["tower_id"])].append(f)
+    got = jobs.archive_replay(spark, tables).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        fs = groups[(str(naive(r["window_start"])), r["tower_id"])]
+        assert r["event_count"] == len(fs)
+        exact = sum(Fraction(x["download_mb"]) for x in fs) / len(fs)
+        assert bf.rounding_accepts(r["avg_download_mb"], exact)
