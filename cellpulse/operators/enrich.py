@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.rounding import round_half_even
 from cellpulse.functions.timestamps import CLOCK_EVENT_TIME, CLOCK_LOCAL, with_payload_clock
-from cellpulse.operators.validation import valid_events
+from cellpulse.operators.validation import judged_messages, unique_messages, valid_rows
 
 # Class boundaries; in every ladder the first matching rung wins.
 SIGNAL_LEVELS = ((-75.0, "Excellent"), (-90.0, "Good"))  # signal >= bound
@@ -99,6 +99,17 @@ def enrich(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def silver_events(messages: DataFrame) -> DataFrame:
-    """Silver rows, one per valid message, from raw broker messages."""
-    return enrich(valid_events(messages, keep_clock=True))
+def silver_events(messages: DataFrame, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Silver rows, one per valid message, from raw broker messages.
+
+    Enrichment runs map-side on every delivery; redeliveries are removed
+    last, over ``message_id`` and the requested ``columns`` only (all Silver
+    columns by default).  A report that needs five columns thus shuffles five
+    columns through the de-duplication, not the whole Silver row.
+    """
+    judged = judged_messages(messages)
+    enriched = enrich(valid_rows(judged, keep_clock=True))
+    wanted = SILVER_COLUMNS if columns is None else ("message_id",) + tuple(
+        c for c in columns if c != "message_id"
+    )
+    return unique_messages(enriched.select(*wanted))

@@ -35,8 +35,15 @@ def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_over_cores(read_messages(spark, tables_dir))
 
 
-def _silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return silver_of(_messages(spark, tables_dir))
+def _silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """Silver rows holding ``message_id`` and ``columns`` (all when none are named)."""
+    return silver_of(_messages(spark, tables_dir), columns or None)
+
+
+# Silver columns the seven KPI measures are computed from.
+KPI_INPUT = ("publish_ts", "download_mb", "upload_mb", "latency_ms", "packet_loss",
+             "signal_strength_dbm", "total_throughput")
+TIME_KEYS = ("hour", "day_of_week", "is_peak_hour")
 
 
 # -- Bronze to Silver -----------------------------------------------------
@@ -80,32 +87,32 @@ def tumbling_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tower_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-second window and tower, the seven measures."""
-    return windows.tower_kpi(_silver(spark, tables_dir))
+    return windows.tower_kpi(_silver(spark, tables_dir, *KPI_INPUT, "tower_id"))
 
 
 def time_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-second window and payload time-of-day key, the seven measures."""
-    return windows.time_kpi(_silver(spark, tables_dir))
+    return windows.time_kpi(_silver(spark, tables_dir, *KPI_INPUT, *TIME_KEYS))
 
 
 def province_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-second window and unified province, the seven measures."""
-    return windows.province_kpi(_silver(spark, tables_dir))
+    return windows.province_kpi(_silver(spark, tables_dir, *KPI_INPUT, "province"))
 
 
 def technology_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per 60-second window and unified technology, the seven measures."""
-    return windows.technology_kpi(_silver(spark, tables_dir))
+    return windows.technology_kpi(_silver(spark, tables_dir, *KPI_INPUT, "technology"))
 
 
 def tower_hourly_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tower and publish hour, the seven measures."""
-    return windows.tower_hourly_kpi(_silver(spark, tables_dir))
+    return windows.tower_hourly_kpi(_silver(spark, tables_dir, *KPI_INPUT, "tower_id"))
 
 
 def day_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven measures per payload weekday and hour."""
-    return windows.day_hour_profile(_silver(spark, tables_dir))
+    return windows.day_hour_profile(_silver(spark, tables_dir, *KPI_INPUT, *TIME_KEYS))
 
 
 # -- registry -------------------------------------------------------------
@@ -117,110 +124,131 @@ def tower_registry_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tower_kpi_with_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tower KPI rows labelled with the registry version at window start."""
-    kpi = windows.tower_kpi(_silver(spark, tables_dir))
+    kpi = windows.tower_kpi(_silver(spark, tables_dir, *KPI_INPUT, "tower_id"))
     return registry.tower_kpi_with_attributes(kpi, read_registry(spark, tables_dir))
 
 
 def tower_attribute_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events whose province or technology disagrees with the registry."""
-    return registry.tower_attribute_mismatch(_silver(spark, tables_dir), read_registry(spark, tables_dir))
+    return registry.tower_attribute_mismatch(
+        _silver(spark, tables_dir, "tower_id", "publish_ts", "province", "technology"),
+        read_registry(spark, tables_dir),
+    )
 
 
 def registry_province_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily KPIs per registry province."""
-    return registry.registry_province_kpi(_silver(spark, tables_dir), read_registry(spark, tables_dir))
+    return registry.registry_province_kpi(
+        _silver(spark, tables_dir, *KPI_INPUT, "tower_id"), read_registry(spark, tables_dir)
+    )
 
 
 def unregistered_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Towers sending valid events but missing from the registry."""
-    return registry.unregistered_towers(_silver(spark, tables_dir), read_registry(spark, tables_dir))
+    return registry.unregistered_towers(
+        _silver(spark, tables_dir, "tower_id", "publish_ts"), read_registry(spark, tables_dir)
+    )
 
 
 # -- reports --------------------------------------------------------------
 
 def tower_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven measures per tower over the whole input."""
-    return reports.tower_scorecard(_silver(spark, tables_dir))
+    return reports.tower_scorecard(_silver(spark, tables_dir, *KPI_INPUT, "tower_id"))
 
 
 def tower_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tower and day: the measures and quality-class shares."""
-    return reports.tower_daily_summary(_silver(spark, tables_dir))
+    return reports.tower_daily_summary(
+        _silver(spark, tables_dir, *KPI_INPUT, "tower_id", "network_quality")
+    )
 
 
 def quality_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count and share of each network-quality class per tower."""
-    return reports.quality_mix(_silver(spark, tables_dir))
+    return reports.quality_mix(_silver(spark, tables_dir, "tower_id", "network_quality"))
 
 
 def signal_level_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events per tower and signal level."""
-    return reports.signal_level_mix(_silver(spark, tables_dir))
+    return reports.signal_level_mix(_silver(spark, tables_dir, "tower_id", "signal_level"))
 
 
 def performance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The seven measures per payload-time hour."""
-    return reports.performance_trend(_silver(spark, tables_dir))
+    return reports.performance_trend(_silver(spark, tables_dir, *KPI_INPUT, "event_time"))
 
 
 def peak_vs_offpeak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak hours against the rest, by the payload's clock."""
-    return reports.peak_vs_offpeak(_silver(spark, tables_dir))
+    return reports.peak_vs_offpeak(
+        _silver(spark, tables_dir, *KPI_INPUT, "is_peak_hour", "network_quality")
+    )
 
 
 def local_peak_vs_offpeak(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Peak hours against the rest, on a +07:00 clock."""
-    return reports.local_peak_vs_offpeak(_silver(spark, tables_dir))
+    return reports.local_peak_vs_offpeak(
+        _silver(spark, tables_dir, *KPI_INPUT, "event_time", "network_quality")
+    )
 
 
 def poor_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tower windows where most events have Poor quality."""
-    return reports.poor_quality_alerts(_silver(spark, tables_dir))
+    return reports.poor_quality_alerts(
+        _silver(spark, tables_dir, "publish_ts", "tower_id", "network_quality")
+    )
 
 
 def worst_towers_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each day, the ten busy towers with the highest mean latency."""
-    return reports.worst_towers_daily(_silver(spark, tables_dir))
+    return reports.worst_towers_daily(_silver(spark, tables_dir, "publish_ts", "tower_id", "latency_ms"))
 
 
 def subscriber_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscriber: traffic, activity span and towers used."""
-    return reports.subscriber_usage(_silver(spark, tables_dir))
+    return reports.subscriber_usage(
+        _silver(spark, tables_dir, "subscriber_id", "download_mb", "upload_mb", "tower_id", "publish_ts")
+    )
 
 
 def heavy_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hundred subscribers with the most total throughput."""
-    return reports.heavy_subscribers(_silver(spark, tables_dir))
+    return reports.heavy_subscribers(_silver(spark, tables_dir, "subscriber_id", "total_throughput"))
 
 
 def clock_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per tower, how far payload time lags publish time."""
-    return reports.clock_skew(_silver(spark, tables_dir))
+    return reports.clock_skew(_silver(spark, tables_dir, "tower_id", "publish_ts", "event_time"))
 
 
 def tower_silence_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Periods over ten minutes without valid events from a tower."""
-    return reports.tower_silence_gaps(_silver(spark, tables_dir))
+    return reports.tower_silence_gaps(_silver(spark, tables_dir, "tower_id", "publish_ts"))
 
 
 def abnormal_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tower windows whose latency or loss jumps above recent windows."""
-    return reports.abnormal_towers(windows.tower_kpi(_silver(spark, tables_dir)))
+    return reports.abnormal_towers(windows.tower_kpi(_silver(spark, tables_dir, *KPI_INPUT, "tower_id")))
 
 
 def approx_distinct_subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct subscribers per tower and day."""
-    return audience.approx_distinct_subscribers(_silver(spark, tables_dir))
+    return audience.approx_distinct_subscribers(
+        _silver(spark, tables_dir, "tower_id", "publish_ts", "subscriber_id")
+    )
 
 
 def distinct_subscribers_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct subscribers per tower and day."""
-    return audience.distinct_subscribers_exact(_silver(spark, tables_dir))
+    return audience.distinct_subscribers_exact(
+        _silver(spark, tables_dir, "tower_id", "publish_ts", "subscriber_id")
+    )
 
 
 def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate latency p50, p95 and p99 per tower and day."""
-    return audience.latency_quantiles(_silver(spark, tables_dir))
+    return audience.latency_quantiles(_silver(spark, tables_dir, "tower_id", "publish_ts", "latency_ms"))
 
 
 # -- data quality ---------------------------------------------------------
