@@ -125,21 +125,11 @@ def _floor_micros(ts: Column, unit: int) -> Column:
     return F.timestamp_micros(micros - F.pmod(micros, F.lit(unit)))
 
 
-def floor_to_minute(ts: Column) -> Column:
-    """``ts`` cut to the whole minute of the UTC epoch."""
-    return _floor_micros(ts, _MICROS_PER_MINUTE)
-
-
 def floor_to_hour(ts: Column) -> Column:
     """``ts`` cut to the whole UTC hour."""
     return _floor_micros(ts, _MICROS_PER_HOUR)
 
 
-def floor_to_day(ts: Column) -> Column:
-    """``ts`` cut to UTC midnight."""
-    return _floor_micros(ts, _MICROS_PER_DAY)
-
-
 GRAINS = {"minute": _MICROS_PER_MINUTE, "hour": _MICROS_PER_HOUR, "day": _MICROS_PER_DAY}
 
 

@@ -8,7 +8,7 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellpulse.functions.measures import exact_mean, exact_sum, kpi_aggregates, share
@@ -26,10 +26,6 @@ QUALITY_CLASSES = ("Excellent", "Good", "Poor")
 SIGNAL_LEVELS = ("Excellent", "Good", "Poor")
 
 
-def _count_if(condition: Column) -> Column:
-    return F.count_if(condition)
-
-
 def tower_scorecard(silver: DataFrame) -> DataFrame:
     """The seven measures per tower over all of its valid events."""
     return silver.groupBy("tower_id").agg(
@@ -45,7 +41,7 @@ def tower_daily_summary(silver: DataFrame) -> DataFrame:
         utc_date(F.col("publish_ts")).alias("publish_date"), "tower_id"
     ).agg(
         *kpi_aggregates(),
-        *[_count_if(F.col("network_quality") == q).alias(f"_{q}") for q in QUALITY_CLASSES],
+        *[F.count_if(F.col("network_quality") == q).alias(f"_{q}") for q in QUALITY_CLASSES],
     )
     return grouped.select(
         "*",
@@ -62,7 +58,7 @@ def quality_mix(silver: DataFrame, by: str = "tower_id") -> DataFrame:
     """
     counted = silver.groupBy(by).agg(
         F.count(F.lit(1)).alias("_total"),
-        *[_count_if(F.col("network_quality") == q).alias(f"_{q}") for q in QUALITY_CLASSES],
+        *[F.count_if(F.col("network_quality") == q).alias(f"_{q}") for q in QUALITY_CLASSES],
     )
     stacked = counted.select(
         by,
@@ -88,7 +84,7 @@ def signal_level_mix(silver: DataFrame) -> DataFrame:
     """Per tower, how many valid events fall in each signal level."""
     return silver.groupBy("tower_id").agg(
         F.count(F.lit(1)).alias("event_count"),
-        *[_count_if(F.col("signal_level") == s).alias(s.lower()) for s in SIGNAL_LEVELS],
+        *[F.count_if(F.col("signal_level") == s).alias(s.lower()) for s in SIGNAL_LEVELS],
     )
 
 
@@ -103,7 +99,7 @@ def peak_vs_offpeak(silver: DataFrame) -> DataFrame:
     """Peak hours (payload clock) against the rest, with the Poor share."""
     return silver.groupBy("is_peak_hour").agg(
         *kpi_aggregates(),
-        share(_count_if(F.col("network_quality") == "Poor"), F.count(F.lit(1))).alias("poor_share"),
+        share(F.count_if(F.col("network_quality") == "Poor"), F.count(F.lit(1))).alias("poor_share"),
     )
 
 
@@ -112,7 +108,7 @@ def local_peak_vs_offpeak(silver: DataFrame, offset: str = "+07:00") -> DataFram
     local_hour = hour_at_offset(F.col("event_time"), offset)
     return silver.groupBy(local_hour.between(*PEAK_HOURS).alias("is_local_peak")).agg(
         *kpi_aggregates(),
-        share(_count_if(F.col("network_quality") == "Poor"), F.count(F.lit(1))).alias("poor_share"),
+        share(F.count_if(F.col("network_quality") == "Poor"), F.count(F.lit(1))).alias("poor_share"),
     )
 
 
@@ -122,7 +118,7 @@ def poor_quality_alerts(
     """Tower windows with at least ``min_events`` events, mostly of Poor quality."""
     counted = silver.groupBy(window_of().alias("window"), "tower_id").agg(
         F.count(F.lit(1)).alias("event_count"),
-        _count_if(F.col("network_quality") == "Poor").alias("poor_events"),
+        F.count_if(F.col("network_quality") == "Poor").alias("poor_events"),
     )
     return alerts_from_counts(counted, min_events, threshold)
 
@@ -224,8 +220,8 @@ def clock_skew(silver: DataFrame) -> DataFrame:
         F.min("skew").alias("min_skew_s"),
         F.max("skew").alias("max_skew_s"),
         exact_mean("skew").alias("avg_skew_s"),
-        _count_if(F.col("skew") > 600).alias("buffered_events"),
-        _count_if(F.col("skew") < 0).alias("ahead_events"),
+        F.count_if(F.col("skew") > 600).alias("buffered_events"),
+        F.count_if(F.col("skew") < 0).alias("ahead_events"),
     )
 
 
