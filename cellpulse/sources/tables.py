@@ -89,10 +89,18 @@ def read_registry(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    """Whether ``path`` is a single file (asked of Hadoop's file system API).
+
+    Sessions without a local JVM gateway cannot ask; the path is then taken
+    to be a folder.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isFile()
+    except Exception:
+        return False
 
 
 def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -120,7 +128,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     re-spread first.  A large table already has many more splits than the
     cluster has cores and is left as it is, without an extra shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # no RDD view of the plan in this kind of session
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)

@@ -23,7 +23,10 @@ def storage_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if root:
         return root
-    master = spark.sparkContext.master
+    try:
+        master = spark.sparkContext.master
+    except Exception:  # a remote session: no local fallback is possible
+        master = ""
     if not master.startswith("local"):
         raise ValueError(
             f"Set {CHECKPOINT_SETTING} to a folder shared by the whole cluster; "
