@@ -32,7 +32,7 @@ from cellpulse.streaming import medallion as M
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_over_cores(read_messages(spark, tables_dir))
+    return spread_over_cores(read_messages(spark, tables_dir), "message_id")
 
 
 def _silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
