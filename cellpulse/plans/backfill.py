@@ -14,8 +14,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.functions.timestamps import utc_date
-from cellpulse.operators.validation import decode, judge, parse, unique_messages, valid_rows
+from cellpulse.functions.timestamps import CLOCK_EVENT_TIME, CLOCK_LOCAL, utc_date
+from cellpulse.operators.validation import (
+    VALID_COLUMNS,
+    decode,
+    judge,
+    parse,
+    unique_messages,
+    valid_rows,
+)
 from cellpulse.operators.enrich import enrich
 from cellpulse.operators.windows import time_kpi, tower_kpi
 from cellpulse.streaming.medallion import (
@@ -40,19 +47,28 @@ def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFr
     _overwrite_dates(bronze_frame(unique_messages(messages)), layout.table("bronze"))
     bronze = spark.read.parquet(layout.table("bronze"))
 
-    judged = judge(parse(decode(bronze))).persist(StorageLevel.MEMORY_AND_DISK)
+    # Parse once for both outputs, keeping only narrow typed columns (the raw
+    # text only for rejected rows), so the cached frame is a fraction of Bronze.
+    judged = judge(parse(decode(bronze)))
+    narrow = judged.select(
+        *VALID_COLUMNS,
+        CLOCK_LOCAL,
+        CLOCK_EVENT_TIME,
+        "publish_date",
+        "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("text")).alias("raw_text"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        silver = enrich(valid_rows(judged, keep_clock=True)).withColumn(
+        silver = enrich(valid_rows(narrow, keep_clock=True)).withColumn(
             "publish_date", utc_date(F.col("publish_ts"))
         )
-        rejects = judged.where(F.col("reject_reason").isNotNull()).select(
-            "message_id", "publish_ts", "reject_reason", F.col("text").alias("raw_text"),
-            "publish_date",
+        rejects = narrow.where(F.col("reject_reason").isNotNull()).select(
+            "message_id", "publish_ts", "reject_reason", "raw_text", "publish_date"
         )
         _overwrite_dates(silver, layout.table("silver"))
         _overwrite_dates(rejects, layout.table("rejects"))
     finally:
-        judged.unpersist()
+        narrow.unpersist()
 
     silver = spark.read.parquet(layout.table("silver"))
     _overwrite_dates(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"))

@@ -305,17 +305,25 @@ def start_abnormal_towers(spark: SparkSession, layout: Layout, lookback: int = 1
 
 def run_medallion(spark: SparkSession, source: str, layout: Layout, delay: str = DELAY,
                   max_files_per_trigger: int | None = None) -> None:
-    """Run the whole flow over what ``source`` holds now, query by query.
+    """Run the whole flow over what ``source`` holds now.
 
     Each query is an ``availableNow`` run: it consumes everything new since
     its checkpoint and stops, so calling this again picks up where it ended.
+    Queries reading the same table run side by side: Silver with rejects,
+    then Gold events with both KPI tables.
     """
     _run(start_bronze(spark, source, layout, max_files_per_trigger=max_files_per_trigger))
-    for q in start_refine(spark, layout):
-        _run(q)
-    _run(start_gold_events(spark, layout))
-    _run(start_tower_kpi(spark, layout, delay))
-    _run(start_time_kpi(spark, layout, delay))
+    _run_all(start_refine(spark, layout))
+    _run_all([
+        start_gold_events(spark, layout),
+        start_tower_kpi(spark, layout, delay),
+        start_time_kpi(spark, layout, delay),
+    ])
+
+
+def _run_all(queries: list[StreamingQuery]) -> None:
+    for q in queries:
+        q.awaitTermination()
 
 
 MEDALLION_TABLES = ("bronze", "rejects", "silver", "gold_events", "gold_tower_kpi", "gold_time_kpi")
