@@ -184,14 +184,15 @@ def late_messages(
     rows is aggregated, a window over the few chunk rows per file gives the
     maximum of all earlier chunks, and a window inside each chunk supplies
     the rest.  A redelivery repeats the publish time of an earlier row, so it
-    never moves the maximum; it is only left out of the result.
+    never moves the maximum; it is only left out of the result.  Validity
+    is judged map-side, so only a flag, not the payload, is shuffled.
     """
-    rows = positioned.select(
+    rows = judged_messages(positioned).select(
         "message_id",
         "publish_ts",
-        "data",
         "file_path",
         "row_index",
+        F.col("reject_reason").isNull().alias("is_valid"),
         F.floor(F.col("row_index") / chunk_rows).alias("_chunk"),
     )
     chunk_max = rows.groupBy("file_path", "_chunk").agg(F.max("publish_ts").alias("_chunk_max"))
@@ -218,7 +219,7 @@ def late_messages(
     candidates = running.select(
         "message_id",
         "publish_ts",
-        "data",
+        "is_valid",
         "file_path",
         "row_index",
         w["start"].alias("window_start"),
@@ -233,11 +234,4 @@ def late_messages(
         (F.col("_first.file_path") == F.col("file_path"))
         & (F.col("_first.row_index") == F.col("row_index"))
     )
-    judged = judged_messages(firsts.drop("_first"))
-    return judged.select(
-        "message_id",
-        "publish_ts",
-        "window_start",
-        "watermark",
-        F.col("reject_reason").isNull().alias("is_valid"),
-    )
+    return firsts.select("message_id", "publish_ts", "window_start", "watermark", "is_valid")
