@@ -111,3 +111,28 @@ def test_backfill_rerun_leaves_same_tables(spark, sf0001):
     first = {r["table_name"]: r["rows"] for r in backfill(spark, read_messages(spark, sf0001), layout).collect()}
     second = {r["table_name"]: r["rows"] for r in backfill(spark, read_messages(spark, sf0001), layout).collect()}
     assert first == second
+
+
+def test_abnormal_tower_state_survives_restart(spark):
+    from cellpulse.operators.reports import abnormal_towers
+
+    root = new_run_folder(spark, "abnormal-test")
+    layout = M.Layout(root)
+    latencies = [10, 11, 10, 12, 11, 10, 11, 10, 12, 11, 40, 11, 10, 60]
+    rows = [
+        (START + dt.timedelta(minutes=i), "BTS001", float(v), 0.5 + (i % 3) * 0.01)
+        for i, v in enumerate(latencies)
+    ]
+    schema = "window_start timestamp, tower_id string, avg_latency_ms double, avg_packet_loss double"
+    table = layout.table("gold_tower_kpi")
+    spark.createDataFrame(rows[:9], schema).coalesce(1).write.mode("append").parquet(table)
+    M.start_abnormal_towers(spark, layout).awaitTermination()
+    spark.createDataFrame(rows[9:], schema).coalesce(1).write.mode("append").parquet(table)
+    M.start_abnormal_towers(spark, layout).awaitTermination()
+    M.start_abnormal_towers(spark, layout).awaitTermination()  # no new rows: nothing added
+
+    got = [(r["window_start"], r["metric"]) for r in spark.read.parquet(layout.table("abnormal_towers")).collect()]
+    expected = [(r["window_start"], r["metric"])
+                for r in abnormal_towers(spark.createDataFrame(rows, schema)).collect()]
+    assert sorted(got) == sorted(expected)
+    assert len(got) == len(set(got)) and len(got) >= 2
