@@ -290,7 +290,8 @@ def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving after their window closed under a 60-second watermark."""
-    return quality.late_messages(read_messages_in_arrival_order(spark, tables_dir))
+    positioned = spread_over_cores(read_messages_in_arrival_order(spark, tables_dir), "message_id")
+    return quality.late_messages(positioned)
 
 
 # -- archive --------------------------------------------------------------
