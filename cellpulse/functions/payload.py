@@ -11,7 +11,8 @@ into a struct of ``is_object`` plus the eleven typed fields, with one
 * String fields take a JSON string as it is, and any other value as its
   compact JSON text (``17`` gives ``"17"``).
 * Bare ``+Infinity``, ``INF`` and their signed forms, which Spark's reader
-  also accepts, make the text not an object.
+  also accepts, make the text not an object; so does text after the object
+  that starts with ``]`` (caught by a second, rarely needed parse).
 * Numeric fields take JSON numbers and the bare tokens ``NaN``,
   ``Infinity`` and ``-Infinity``, and also the strings ``"NaN"``,
   ``"Infinity"`` and ``"-Infinity"``; any other string, a boolean, an object
@@ -71,6 +72,24 @@ def payload_array(text: Column) -> Column:
     )
 
 
+_OBJECT_VALUE = T.StructType([T.StructField("v", T.StructType([]))])
+
+
+def _ends_with_the_object(text: Column) -> Column:
+    """False when text after the object starts with ``]``.
+
+    Spark's reader stops at the end of the outer value and ignores what
+    follows, so ``[text]`` lets ``{..}] junk`` through.  Parsed as the value
+    of ``{"v": text}`` such text fails, while every text that wrapping lets
+    through (trailing ``}``, or ``,`` and more fields) already fails the
+    ``[text]`` test.  Only texts holding a ``]`` need this second parse.
+    """
+    wrapped = F.from_json(
+        F.concat(F.lit('{"v":'), text, F.lit("}")), _OBJECT_VALUE, JSON_OPTIONS
+    )
+    return F.when(F.instr(text, "]") > 0, wrapped["v"].isNotNull()).otherwise(F.lit(True))
+
+
 def payload_fields(parsed: Column, text: Column) -> list[Column]:
     """``is_object`` and the eleven fields, from ``payload_array(text)``."""
     one = F.get(parsed, 0)
@@ -84,6 +103,7 @@ def payload_fields(parsed: Column, text: Column) -> list[Column]:
         & (F.size(parsed) == 1)
         & one.isNotNull()
         & ~odd_token
+        & _ends_with_the_object(text)
     )
     fields = [is_object.alias("is_object")]
     for name in PAYLOAD_FIELDS:

@@ -64,8 +64,6 @@ def test_whole_messages_that_are_not_one_object(judged):
     n = len(VALIDATION_CASES)
     for j, text in enumerate(MALFORMED):
         row = judged[n + j + 1]
-        if text == '{"a": 1}] [{"b": 2}':
-            continue  # accepted by Spark's reader; see payload module notes
         assert row["reject_reason"] == "malformed", text
         assert all(row[f] is None for f in ("event_id", "timestamp", "download_mb"))
     assert judged[n + len(MALFORMED) + 1]["reject_reason"] == "missing_field"  # {}
