@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Check SQL (DuckDB dialect) stating what some jobs return.
 
 Each statement reads the raw tables as views named ``tower_messages``,
 ``bronze_archive`` and ``tower_registry``.  Jobs that depend on strict JSON
