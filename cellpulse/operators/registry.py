@@ -84,6 +84,24 @@ def registry_intervals(registry: DataFrame) -> DataFrame:
     )
 
 
+def tower_registry_history(registry: DataFrame) -> DataFrame:
+    """Every version of every tower with its validity interval, for registry audits.
+
+    ``valid_to`` is the next version's ``valid_from`` (NULL for the version
+    in force now); values the version's rows disagree on are NULL and
+    ``conflicting`` is true.
+    """
+    by_start = Window.partitionBy("tower_id").orderBy("valid_from")
+    return registry_versions(registry).select(
+        "tower_id",
+        "valid_from",
+        F.lead("valid_from").over(by_start).alias("valid_to"),
+        "province",
+        "technology",
+        "conflicting",
+    )
+
+
 def label_with_registry(df: DataFrame, registry: DataFrame, at: str) -> DataFrame:
     """Add ``registry_province`` and ``registry_technology`` in force at column ``at``.
 

@@ -122,6 +122,11 @@ def tower_registry_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registry.tower_registry_current(read_registry(spark, tables_dir))
 
 
+def tower_registry_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every registry version with its validity interval and conflicts."""
+    return registry.tower_registry_history(read_registry(spark, tables_dir))
+
+
 def tower_kpi_with_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tower KPI rows labelled with the registry version at window start."""
     kpi = windows.tower_kpi(_silver(spark, tables_dir, *KPI_INPUT, "tower_id"))

@@ -228,3 +228,19 @@ def test_archive_replay_matches_line_scan(spark, tables):
         assert r["event_count"] == len(fs)
         exact = sum(Fraction(x["download_mb"]) for x in fs) / len(fs)
         assert bf.rounding_accepts(r["avg_download_mb"], exact)
+
+
+def test_registry_history_matches_scan(spark, tables):
+    reg = pq.read_table(f"{tables}/tower_registry.parquet").to_pylist()
+    versions = defaultdict(set)
+    for r in reg:
+        versions[(r["tower_id"], naive(r["valid_from"]))].add((r["province"], r["technology"]))
+    got = {(r["tower_id"], naive(r["valid_from"])): r for r in jobs.tower_registry_history(spark, tables).collect()}
+    assert set(got) == set(versions)
+    for (tower, start), rows in versions.items():
+        later = [v for (t, v) in versions if t == tower and v > start]
+        g = got[(tower, start)]
+        assert naive(g["valid_to"]) == (min(later) if later else None)
+        provs, techs = {p for p, _ in rows}, {t for _, t in rows}
+        assert g["conflicting"] == (len(provs) > 1 or len(techs) > 1)
+        assert g["province"] == (next(iter(provs)) if len(provs) == 1 else None)
