@@ -47,14 +47,27 @@ SELECT tower_id, valid_from,
 FROM ranked WHERE rn = 1
 """
 
-# Per-file line counts of the archive that need no parsing.
-ARCHIVE_LINE_COUNTS_SQL = """
-SELECT file_name, count(*) AS lines,
-       count(*) FILTER (WHERE regexp_matches(line, '^\\s*$')) AS blank_lines
-FROM bronze_archive GROUP BY file_name
+# Every registry version with its validity interval and conflict flag.
+TOWER_REGISTRY_HISTORY_SQL = """
+WITH rows AS (SELECT DISTINCT tower_id, province, technology, valid_from FROM tower_registry),
+versions AS (
+  SELECT tower_id, valid_from,
+         count(*) AS n,
+         count(province) AS np, min(province) AS pmin, max(province) AS pmax,
+         count(technology) AS nt, min(technology) AS tmin, max(technology) AS tmax
+  FROM rows GROUP BY tower_id, valid_from
+)
+SELECT tower_id, valid_from,
+       lead(valid_from) OVER (PARTITION BY tower_id ORDER BY valid_from) AS valid_to,
+       CASE WHEN np = 0 OR (np = n AND pmin = pmax) THEN pmin END AS province,
+       CASE WHEN nt = 0 OR (nt = n AND tmin = tmax) THEN tmin END AS technology,
+       NOT ((np = 0 OR (np = n AND pmin = pmax)) AND (nt = 0 OR (nt = n AND tmin = tmax)))
+         AS conflicting
+FROM versions
 """
 
 ORACLE_SQL: dict[str, str] = {
     "redelivered_messages": REDELIVERED_MESSAGES_SQL,
     "tower_registry_current": TOWER_REGISTRY_CURRENT_SQL,
+    "tower_registry_history": TOWER_REGISTRY_HISTORY_SQL,
 }
