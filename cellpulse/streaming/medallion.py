@@ -179,9 +179,27 @@ def start_gold_events(spark: SparkSession, layout: Layout, **trigger) -> Streami
                   layout.checkpoint("gold_events"), **trigger)
 
 
-def _silver_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
+def _messages_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
+    """Silver and reject rows as one stream, watermarked on ``publish_ts``.
+
+    Every message is in exactly one of the two tables, so the watermark
+    (largest publish time seen minus ``delay``) covers all messages, valid
+    or not, and windows close at the same point for every output.
+    """
     silver = _read_stream(spark, layout.table("silver"), silver_schema(spark))
-    return silver.withWatermark("publish_ts", delay)
+    rejects = _read_stream(spark, layout.table("rejects"), rejects_schema(spark)).select(
+        "message_id", "publish_ts", "reject_reason"
+    )
+    both = silver.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(
+        rejects, allowMissingColumns=True
+    )
+    return both.withWatermark("publish_ts", delay)
+
+
+def _silver_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
+    """Silver rows, under the watermark of all messages."""
+    watermarked = _messages_with_watermark(spark, layout, delay)
+    return watermarked.where(F.col("reject_reason").isNull())
 
 
 def start_tower_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
@@ -210,11 +228,16 @@ def start_poor_quality_alerts(spark: SparkSession, layout: Layout, delay: str =
 
 
 def start_reject_counts(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
-    """Rejects -> rejected messages per closed window and reason."""
-    rejects = _read_stream(spark, layout.table("rejects"), rejects_schema(spark))
-    counted = rejects.withWatermark("publish_ts", delay).groupBy(
-        window_of().alias("window"), "reject_reason"
-    ).agg(F.count(F.lit(1)).alias("rejected"))
+    """Rejects -> rejected messages per closed window and reason.
+
+    Windows close under the watermark of all messages (Silver and rejects).
+    """
+    rejects = _messages_with_watermark(spark, layout, delay).where(
+        F.col("reject_reason").isNotNull()
+    )
+    counted = rejects.groupBy(window_of().alias("window"), "reject_reason").agg(
+        F.count(F.lit(1)).alias("rejected")
+    )
     out = counted.select(F.col("window.start").alias("window_start"), "reject_reason", "rejected")
     return _start(out, layout.table("reject_counts"), layout.checkpoint("reject_counts"), **trigger)
 
