@@ -1,0 +1,17 @@
+"""Small inputs are spread over all cores; large ones are left alone."""
+
+from cellpulse.sources.tables import spread_over_cores
+
+
+def test_many_splits_are_left_as_they_are(spark):
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread_over_cores(df, "id") is df
+
+
+def test_few_splits_are_spread_on_the_key(spark):
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(0, 1000, numPartitions=1)
+    spread = spread_over_cores(df, "id")
+    assert spread.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in spread.collect()) == list(range(1000))
