@@ -140,3 +140,15 @@ def test_event_time_reads_the_offset(spark):
     a, b = sorted(df.collect(), key=lambda r: r["message_id"])
     assert str(a["event_time"]) == "2023-12-31 18:30:00"
     assert str(b["event_time"]) == "2024-01-01 01:30:00.123456"
+
+
+def test_flags_are_judged_each_on_its_own(spark):
+    df = V.validation_flags(V.parse(V.decode(messages_df(spark, [
+        event_text({"packet_loss": -5, "signal_strength_dbm": -250, "latency_ms": math.inf,
+                    "timestamp": "yesterday"}),
+    ]))))
+    row = df.first()
+    assert not row["malformed"] and not row["missing_field"]
+    assert row["negative_value"] and row["out_of_range"] and row["non_finite"] and row["bad_timestamp"]
+    reasons = V.reject_reasons(messages_df(spark, [event_text({"packet_loss": -5, "signal_strength_dbm": -250})]))
+    assert reasons.first()["reject_reason"] == "negative_value"
