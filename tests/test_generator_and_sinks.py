@@ -176,3 +176,11 @@ def test_messages_with_same_id_are_copies(spark):
     payload = '{"event_id": "x"}'
     df = messages_df(spark, [payload, payload])
     assert V.decode_messages(df).count() == 2
+
+
+def test_dimension_ids_do_not_truncate(spark):
+    towers = G.tower_dimension(spark, n=1200, seed=3).orderBy("tower_index").collect()
+    assert towers[0]["tower_id"] == "BTS001" and towers[-1]["tower_id"] == "BTS1200"
+    assert len({t["tower_id"] for t in towers}) == 1200
+    subs = G.subscriber_dimension(spark, n=1_000_001).orderBy(F.desc("subscriber_index")).first()
+    assert subs["subscriber_id"] == "SUB1000001"
