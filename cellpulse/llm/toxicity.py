@@ -175,10 +175,19 @@ class ToxicityModel:
         vote, evidence = self.index.vote(term, weight)
         return float(1 / (1 + np.exp(-(self.slope * vote + self.shift)))), evidence.tolist()
 
+    def scores(self, batch: pa.RecordBatch) -> list[tuple[float, list[int]]]:
+        """Score and nearest examples of each text of a batch."""
+        row, at = _known(batch, self.terms)
+        return [self.score(*v) for v in _vectors(row, at, self.idf, batch.num_rows)]
+
+    def clean(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows whose texts are more likely clean than toxic."""
+        for batch in slices(batches):
+            yield batch.filter(pa.array([score < 0.5 for score, _ in self.scores(batch)], pa.bool_()))
+
     def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            row, at = _known(batch, self.terms)
-            found = [self.score(*v) for v in _vectors(row, at, self.idf, batch.num_rows)]
+            found = self.scores(batch)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
                  pa.array([e for _, e in found], pa.list_(pa.int64()))],
@@ -248,3 +257,9 @@ def score_documents(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT
     """
     model = fit(documents, labels, fit_rows)
     return documents.select("doc_id", "text").mapInArrow(model, "doc_id long, score double, evidence array<long>")
+
+
+def drop_toxic(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
+    """``documents``, with all columns, without those scored 0.5 or more."""
+    model = fit(documents, labels, fit_rows)
+    return documents.mapInArrow(model.clean, documents.schema)
