@@ -12,11 +12,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.repeats import (
-    DEALT, by_document, choose_anchors, covered, deal_all, flat, lists, marked, repeated, spans_by_document, with_found,
+    DEALT, by_document, choose_anchors, covered, deal_all, flat, lists, marked, repeated, spans_by_document, with_finds, with_found,
 )
 from cellpulse.llm.suffix_order import equal_groups, sort_words, suffix_order
 from cellpulse.llm.words import byte_hashes, mix, slices, text_buffers
@@ -81,11 +82,11 @@ def _deal_strings(held: list[tuple], shards: int) -> Iterator[pa.RecordBatch]:
     shard = (mix(np.where(copy, doc.view(np.uint64), key)) % np.uint64(shards)).astype(np.int64) + copy * shards
     order = np.lexsort((whole, shard))
     edge = np.append(_changes(shard[order]), len(order))
-    sent = []
+    sent, press = [], zstandard.ZstdCompressor(level=3)
     for a, b in zip(edge[:-1], edge[1:]):
         rows = order[a:b]
         known = copy[rows[0]]
-        sent.append(b"" if known else data[_ranges(begin[rows], size[rows])].tobytes())
+        sent.append(b"" if known else press.compress(data[_ranges(begin[rows], size[rows])].tobytes()))
     yield pa.RecordBatch.from_arrays(
         [pa.array(shard[order[edge[:-1]]].astype(np.int32)), lists(doc[order], edge), lists(place[order], edge),
          lists(size[order], edge), pa.array(sent, pa.binary())],
@@ -101,7 +102,7 @@ def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
 def _suspects(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
-        for batch in slices(batches):
+        for batch in slices(with_finds(batches)):
             offsets, data = text_buffers(batch.column("text"))
             row, start, anchor, key, hashes = _windows(offsets, data)
             at = _changes(anchor)
@@ -126,7 +127,7 @@ def _later_copies(shards: int):
         doc, place, size = (flat(group.column(c)) for c in ("docs", "places", "sizes"))
         if group.column("shard")[0].as_py() >= shards:
             return by_document(doc, place << 32 | size)
-        raw = np.frombuffer(b"".join(group.column("bytes").to_pylist()), np.uint8)
+        raw = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, group.column("bytes").to_pylist())), np.uint8)
         string = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
         begin = np.cumsum(size + 1) - size - 1
         text = np.zeros(len(string), np.uint16)
@@ -175,7 +176,7 @@ def remove_later_copies(documents: DataFrame) -> DataFrame:
     shards = int(size // ANCHOR_SHARD_BYTES + 1)
     anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards), found)
     shards = int(size // STRING_SHARD_BYTES + 1)
-    strings = with_found(texts, anchors).where("found is not null").mapInArrow(_suspects(shards), STRINGS)
+    strings = with_found(texts, anchors).mapInArrow(_suspects(shards), STRINGS)
     spans = strings.groupBy("shard").applyInArrow(_later_copies(shards), found)
     return with_found(texts, spans).mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

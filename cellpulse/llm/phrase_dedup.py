@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.repeats import DEALT, choose_anchors, covered, deal_all, marked, repeated, with_found
+from cellpulse.llm.repeats import DEALT, choose_anchors, covered, deal_all, marked, repeated, with_finds, with_found
 from cellpulse.llm.words import RangeHash, Words, mix, slices, split_words, text_buffers
 
 WINDOW = 35
@@ -97,7 +97,7 @@ def _anchors(shards: int):
 
 def _suspects(shards: int):
     def entries(batches):
-        for batch in slices(batches):
+        for batch in slices(with_finds(batches)):
             words = split_words(*text_buffers(batch.column("text")))
             start, _, key = _windows(words)
             row = words.text[start]
@@ -138,7 +138,7 @@ def remove_repeated_phrases(documents: DataFrame) -> DataFrame:
     shards = int(size // SHARD_BYTES + 1)
     found = "doc_id long, found array<long>"
     anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards), found)
-    suspects = with_found(texts, anchors).where("found is not null").mapInArrow(_suspects(shards), DEALT)
+    suspects = with_found(texts, anchors).mapInArrow(_suspects(shards), DEALT)
     spans = suspects.groupBy("shard").applyInArrow(repeated(shards, WINDOW), found)
     return with_found(texts, spans).mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept string")
 

@@ -147,12 +147,20 @@ def covered(size: int, spans: list[int]) -> np.ndarray:
 def with_found(texts: DataFrame, found: DataFrame) -> DataFrame:
     """``texts`` with all that was found for each document; NULL if nothing was.
 
-    Both uses of this join in one job share a single shuffle of the texts.
+    Both uses of this join in one job share a single shuffle of the texts, as
+    long as neither is filtered in the plan: tasks skip rows without finds
+    themselves (``with_finds``).
     """
     gathered = found.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
     return texts.join(gathered.hint("shuffle_hash"), "doc_id", "left")
 
 
+def with_finds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Only the rows for which something was found."""
+    for batch in batches:
+        yield batch.filter(batch.column("found").is_valid())
+
+
 def marked(batch: pa.RecordBatch, row: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Which ``(row, key)`` pairs are in the batch's ``found`` lists."""
     column = batch.column("found")
