@@ -122,12 +122,28 @@ def _suspects(shards: int):
     return run
 
 
+def _once(doc, place, size, raw) -> tuple[pa.Table, tuple, np.ndarray]:
+    """Each string in its smallest doc_id only; whole copies in others go at once."""
+    begin = np.cumsum(size) - size
+    whole = byte_hashes(raw).of(begin, begin + size)
+    order = np.lexsort((doc, whole))
+    new = np.zeros(len(doc), bool)
+    new[_changes(whole[order])] = True
+    first = doc[order][np.maximum.accumulate(np.where(new, np.arange(len(doc)), 0))]
+    copy = np.zeros(len(doc), bool)
+    copy[order] = doc[order] > first
+    own = ~copy
+    copies = by_document(doc[copy], place[copy] << 32 | size[copy])
+    return copies, (doc[own], place[own], size[own]), raw[np.repeat(own, size)]
+
+
 def _later_copies(shards: int):
     def run(group: pa.Table) -> pa.Table:
         doc, place, size = (flat(group.column(c)) for c in ("docs", "places", "sizes"))
         if group.column("shard")[0].as_py() >= shards:
             return by_document(doc, place << 32 | size)
         raw = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, group.column("bytes").to_pylist())), np.uint8)
+        copies, (doc, place, size), raw = _once(doc, place, size, raw)
         string = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
         begin = np.cumsum(size + 1) - size - 1
         text = np.zeros(len(string), np.uint16)
@@ -136,12 +152,13 @@ def _later_copies(shards: int):
         at = suffix_order(text, words)
         at = at[at + WINDOW <= (begin + size)[string[at]]]
         if not len(at):
-            return by_document(doc[:0], place[:0])
+            return copies
         first = equal_groups(text, words, at, WINDOW)
         owner = doc[string[at]]
         least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(at))))
         later = at[owner > least]
-        return spans_by_document(doc[string[later]], place[string[later]] + later - begin[string[later]], WINDOW)
+        found = spans_by_document(doc[string[later]], place[string[later]] + later - begin[string[later]], WINDOW)
+        return pa.concat_tables([copies, found])
 
     return run
 

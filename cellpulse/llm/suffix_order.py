@@ -64,7 +64,7 @@ def sort_sampled(words: np.ndarray, at: np.ndarray) -> np.ndarray:
     tied = np.arange(len(at))
     for i in range(WORDS if len(at) else 0):
         key = words[at[tied] + WORD * i]
-        order = np.lexsort((key, group[tied]))
+        order = np.lexsort((key, group[tied])) if i else np.argsort(key, kind="stable")
         at[tied], key = at[tied][order], key[order]
         new = np.append(True, (key[1:] != key[:-1]) | (group[tied][1:] != group[tied][:-1]))
         group[tied] = tied[np.maximum.accumulate(np.where(new, np.arange(len(tied)), 0))]
