@@ -13,7 +13,8 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ SCHEMA = "part int, chunk int, n_ids long, planes array<binary>, doc_ids array<l
 # never join characters across such a place, so pieces encode alike anywhere.
 _PIECE = re.compile(r"[ \n]+[^ \n]*|[^ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
-_KNOWN_PIECES = 200_000
+_KNOWN_PIECES = 600_000  # about 150 MB; further pieces are encoded each time
 
 
 class Encoder:
@@ -46,7 +47,8 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         splitter = self.tokenizer.pre_tokenizer
         self.by_piece = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(splitter)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # a piece without its first space, if it has one
+        self.odd: dict[str, bytes] = {}  # pieces taken as they are
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -56,14 +58,29 @@ class Encoder:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if not self.by_piece or _OTHER_SPACE.search(text):
             return self._encode([text])[0]
-        pieces = _PIECE.findall(text)
-        new = list({p for p in pieces if p not in self.known})
+        spaced = text.replace("\n", " \n")
+        if "  " in spaced or "\n\n" in text:
+            return self._join(self.odd, _PIECE.findall(text), lambda piece: piece)
+        first, *rest = spaced.split(" ")
+        rest = self._join(self.known, rest, lambda piece: piece if piece[:1] == "\n" else " " + piece)
+        return (self._join(self.odd, [first], lambda piece: piece) if first else b"") + rest
+
+    def _join(self, known: dict[str, bytes], pieces: list[str], whole: Callable[[str], str]) -> bytes:
+        """The ids of all pieces; ``whole`` gives a piece as it stands in the text."""
+        new = [p for p in set(pieces) if p not in known]
         if new:
-            if len(self.known) > _KNOWN_PIECES:
-                self.known.clear()
-                new = list(set(pieces))
-            self.known.update(zip(new, self._encode(new)))
-        return b"".join(map(self.known.__getitem__, pieces))
+            found = dict(zip(new, self._encode([whole(p) for p in new])))
+            if len(known) < _KNOWN_PIECES:
+                known.update(found)
+            else:
+                return b"".join([known.get(p) or found.get(p, b"") for p in pieces])
+        return b"".join(map(known.__getitem__, pieces))
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder per worker process, so that tasks share what it knows."""
+    return Encoder(path)
 
 
 def to_planes(ids: np.ndarray) -> list[bytes]:
@@ -95,11 +112,11 @@ def _chunks(path: str, end_id: int):
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, chunk, held, docs, parts = Encoder(path), 0, 0, [], []
+        encode, chunk, held, docs, parts = encoder(path), 0, 0, [], []
         for batch in slices(batches):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 docs.append(doc_id)
-                parts.append(encoder.ids(text or "") + end)
+                parts.append(encode.ids(text or "") + end)
                 held += len(parts[-1]) // 4
                 if held >= CHUNK_IDS:
                     yield row(chunk, docs, parts)
