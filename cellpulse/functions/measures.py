@@ -2,11 +2,10 @@
 
 A floating-point sum depends on the order rows are added, so two runs (or
 two engines) can disagree in the last bit and round a mean that sits on a
-half-hundredth differently.  Metrics are therefore summed as exact integers
-of micro-units (``x * 1e6`` rounded, summed as BIGINT), which is exact for
-values with up to six decimals and is mergeable, so partial aggregation
-still happens map-side.  If a group overflows BIGINT or holds a value that
-cannot be scaled (huge or non-finite), the plain double sum is used instead.
+half-hundredth differently.  Metrics are therefore summed as decimals with
+twelve places, exactly and mergeably, so partial aggregation still happens
+map-side.  Only values of 1e15 and more, which no decimal sum could hold, and
+non-finite ones are added as doubles.
 """
 
 from __future__ import annotations
@@ -27,22 +26,16 @@ KPI_METRICS = (
 )
 KPI_COLUMNS = ("event_count",) + tuple(out for _, out in KPI_METRICS)
 
-_SCALE = 1_000_000.0
-
-
-def _micros(col: Column) -> Column:
-    return F.rint(col * _SCALE).try_cast("bigint")
+_LARGEST = 1e15
 
 
 def exact_sum(col: str | Column) -> Column:
     """Order-independent sum of a double column (aggregate expression)."""
     c = F.col(col) if isinstance(col, str) else col
-    scaled = _micros(c)
-    exact = F.try_sum(scaled)
-    usable = (F.count(scaled) == F.count(c)) & exact.isNotNull()
-    return F.when(F.count(c) == 0, F.lit(None).cast("double")).when(
-        usable, exact / _SCALE
-    ).otherwise(F.sum(c))
+    usual = F.abs(c) < _LARGEST
+    exact = F.sum(F.when(usual, c.cast("decimal(38,12)"))).cast("double")
+    beyond = F.sum(F.when(~usual, c))
+    return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
 
 
 def exact_mean(col: str | Column) -> Column:

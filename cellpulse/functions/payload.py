@@ -62,6 +62,8 @@ JSON_OPTIONS = {
 _EXTRA_INFINITY_STRINGS = r'"(\+INF|\+Infinity|-INF)"'
 # Bare number tokens Spark's reader accepts but strict JSON (extended only by
 # NaN, Infinity and -Infinity) does not; a text using one is not an object.
+# String literals, whose content is no token.
+_STRINGS = r'"(?:[^"\\]++|\\.)*+"'
 _EXTRA_BARE_TOKENS = r"[:\[,]\s*(\+Infinity|[+-]NaN|[+-]?INF)\s*[,}\]]"
 
 
@@ -90,13 +92,27 @@ def _ends_with_the_object(text: Column) -> Column:
     return F.when(F.instr(text, "]") > 0, wrapped["v"].isNotNull()).otherwise(F.lit(True))
 
 
+# A metric key that occurs twice, anywhere in the text.
+_REPEATED_METRIC = rf'(?s)"({"|".join(METRIC_FIELDS)})"\s*:.*"\1"\s*:'
+
+
+def _last_is_no_number(text: Column, name: str) -> Column:
+    """Whether the last value of key ``name`` is a boolean, object, array or plain string.
+
+    Spark's reader keeps an earlier value of a repeated key when the last one
+    does not convert; by the rule above the field is then NULL.
+    """
+    key = rf'"{name}"\s*:'
+    return text.rlike(rf'(?s){key}(?!.*{key})\s*(?:[tf\[{{]|"(?!(?:NaN|-?Infinity)"))')
+
+
 def payload_fields(parsed: Column, text: Column) -> list[Column]:
     """``is_object`` and the eleven fields, from ``payload_array(text)``."""
     one = F.get(parsed, 0)
     maybe_odd = (F.instr(text, "INF") > 0) | (F.instr(text, "+Infinity") > 0) | (
         F.instr(text, "NaN") > 0
     )
-    odd_token = F.when(maybe_odd, text.rlike(_EXTRA_BARE_TOKENS)).otherwise(F.lit(False))
+    odd_token = F.when(maybe_odd, F.regexp_replace(text, _STRINGS, '""').rlike(_EXTRA_BARE_TOKENS)).otherwise(F.lit(False))
     is_object = (
         text.isNotNull()
         & parsed.isNotNull()
@@ -105,6 +121,7 @@ def payload_fields(parsed: Column, text: Column) -> list[Column]:
         & ~odd_token
         & _ends_with_the_object(text)
     )
+    repeated = text.rlike(_REPEATED_METRIC)
     fields = [is_object.alias("is_object")]
     for name in PAYLOAD_FIELDS:
         value = F.when(is_object, one[name])
@@ -114,6 +131,7 @@ def payload_fields(parsed: Column, text: Column) -> list[Column]:
                 F.abs(value) == float("inf"),
                 F.when(~spelled_oddly, value),
             ).otherwise(value)
+            value = F.when(~(repeated & _last_is_no_number(text, name)), value)
         fields.append(value.alias(name))
     return fields
 

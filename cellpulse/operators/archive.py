@@ -38,83 +38,74 @@ def _digest(line: str = "line"):
     return F.unhex(F.sha2(F.col(line), 256))
 
 
-def mark_repeats(lines: DataFrame) -> DataFrame:
-    """Add ``repeated``: the line equals the previous line of the same file.
+def repeated_lines(archive: DataFrame) -> DataFrame:
+    """``(file_name, line_no)`` of lines equal to the previous line of their file.
 
     Lines are compared by their SHA-256 digest, so the self-join shuffles a
-    32-byte digest per line instead of the line itself.  ``lines`` must hold
-    ``file_name``, ``line_no`` and ``_digest``.
+    32-byte digest per line instead of the line itself, and parses nothing.
     """
-    previous = lines.select(
-        F.col("file_name").alias("_prev_file"),
-        (F.col("line_no") + 1).alias("_prev_next_no"),
-        F.col("_digest").alias("_prev_digest"),
-    )
-    joined = lines.join(
-        previous,
-        (F.col("file_name") == F.col("_prev_file")) & (F.col("line_no") == F.col("_prev_next_no")),
-        "left",
-    )
-    return joined.select(
-        *lines.columns,
-        F.coalesce(F.col("_digest") == F.col("_prev_digest"), F.lit(False)).alias("repeated"),
-    )
+    lines = archive.select("file_name", "line_no", _digest().alias("digest"))
+    previous = lines.withColumn("line_no", F.col("line_no") + 1)
+    return lines.join(previous, ["file_name", "line_no", "digest"], "left_semi").drop("digest")
 
 
 def judge_lines(archive: DataFrame) -> DataFrame:
-    """Each archive line parsed and judged as a message text, with its digest."""
-    return judge(parse(archive.select("*", _digest().alias("_digest")), text="line"), text="line")
+    """Each archive line parsed and judged as a message text."""
+    return judge(parse(archive, text="line"), text="line")
 
 
 def archive_file_audit(archive: DataFrame) -> DataFrame:
     """Per archive file: its window, lines, blanks, valid, rejected and repeated lines."""
     blank = F.col("line").rlike(r"^\s*\z")
-    narrow = judge_lines(archive).select(
-        "file_name", "line_no", "_digest", blank.alias("_blank"), "reject_reason"
-    )
-    judged = mark_repeats(narrow)
-    blank = F.col("_blank")
-    per_file = judged.groupBy("file_name").agg(
+    per_file = judge_lines(archive).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(blank).alias("blank_lines"),
         F.count_if(F.col("reject_reason").isNull()).alias("valid_lines"),
         F.count_if(~blank & F.col("reject_reason").isNotNull()).alias("rejected_lines"),
-        F.count_if("repeated").alias("repeated_lines"),
     )
-    return per_file.select(
+    repeats = repeated_lines(archive).groupBy("file_name").agg(F.count(F.lit(1)).alias("_repeats"))
+    return per_file.join(repeats, "file_name", "left").select(
         "file_name",
         *file_window(),
         "lines",
         "blank_lines",
         "valid_lines",
         "rejected_lines",
-        "repeated_lines",
+        F.coalesce("_repeats", F.lit(0)).cast("bigint").alias("repeated_lines"),
     )
 
 
 PLACE_COLUMNS = ("file_name", "line_no", "window_start", "window_end")
 
 
-def replay_archive(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(silver, rejects)`` rebuilt from archive lines, repeats written once.
+def judge_archive(archive: DataFrame) -> DataFrame:
+    """Archive lines judged, repeats left out, with the window of their file.
+
+    Store the result before ``split_replay``, so that each line is parsed once.
+    """
+    judged = judge_lines(archive).join(repeated_lines(archive), ["file_name", "line_no"], "left_anti")
+    return judged.select(
+        "file_name", "line_no", *file_window(), *[c for c in VALID_COLUMNS if c not in ("message_id", "publish_ts")],
+        CLOCK_LOCAL, CLOCK_EVENT_TIME, "reject_reason",
+        F.when(F.col("reject_reason").isNotNull(), F.col("line")).alias("raw_text"),
+    )
+
+
+def split_replay(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(silver, rejects)`` rebuilt from judged archive lines.
 
     Silver rows carry the window of their file (``window_start``,
     ``window_end``) and their place (``file_name``, ``line_no``); an archive
     line has no broker ``message_id`` or ``publish_ts``, so those are NULL.
     """
-    judged = judge_lines(archive).drop("data", "text")
-    placed = mark_repeats(judged).where(~F.col("repeated")).select("*", *file_window())
-    valid = placed.where(F.col("reject_reason").isNull()).select(
-        *PLACE_COLUMNS,
+    valid = judged.where(F.col("reject_reason").isNull()).select(
+        "*",
         F.lit(None).cast("bigint").alias("message_id"),
         F.lit(None).cast("timestamp").alias("publish_ts"),
-        *[c for c in VALID_COLUMNS if c not in ("message_id", "publish_ts")],
-        CLOCK_LOCAL,
-        CLOCK_EVENT_TIME,
     )
-    silver = enrich(valid, keep=PLACE_COLUMNS)
-    rejects = placed.where(F.col("reject_reason").isNotNull()).select(
-        *PLACE_COLUMNS, "reject_reason", F.col("line").alias("raw_text")
+    silver = enrich(valid.drop("reject_reason", "raw_text"), keep=PLACE_COLUMNS)
+    rejects = judged.where(F.col("reject_reason").isNotNull()).select(
+        *PLACE_COLUMNS, "reject_reason", "raw_text"
     )
     return silver, rejects
 

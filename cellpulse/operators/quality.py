@@ -159,7 +159,7 @@ def unknown_payload_keys(messages: DataFrame) -> DataFrame:
     has_token = (F.instr(text, "NaN") > 0) | (F.instr(text, "Infinity") > 0)
     listable = F.when(
         has_token,
-        F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,}\]])", "$10$3"),
+        F.regexp_replace(text, r"([:\[,]\s*)-?(NaN|Infinity)(?=\s*[,}\]])", "$10"),
     ).otherwise(text)
     keys = F.array_distinct(F.json_object_keys(listable))
     unknown = F.filter(keys, lambda k: ~F.array_contains(known, k))
@@ -177,61 +177,41 @@ def late_messages(
     """Messages that arrive after the watermark has closed their 60-second window.
 
     ``positioned`` holds messages with ``file_path`` and ``row_index`` (their
-    arrival order within a file).  The watermark at a row is the largest
-    earlier ``publish_ts`` of the same file minus ``delay_seconds``.  It is
-    a running maximum computed as a two-level prefix scan, so no task holds
-    more than ``chunk_rows`` rows of one file: the maximum of each chunk of
-    rows is aggregated, a window over the few chunk rows per file gives the
-    maximum of all earlier chunks, and a window inside each chunk supplies
-    the rest.  A redelivery repeats the publish time of an earlier row, so it
-    never moves the maximum; it is only left out of the result.  Validity
-    is judged map-side, so only a flag, not the payload, is shuffled.
+    arrival order within a file).  Only the first delivery of a message counts,
+    over all files.  The watermark at a counted row is the largest ``publish_ts``
+    of the counted rows before it in its file, minus ``delay_seconds``.  It is a
+    running maximum computed as a two-level prefix scan, so no task holds more
+    than ``chunk_rows`` rows of one file.  Payloads are read again and judged
+    for the late messages alone.
     """
-    rows = judged_messages(positioned).select(
-        "message_id",
-        "publish_ts",
-        "file_path",
-        "row_index",
-        F.col("reject_reason").isNull().alias("is_valid"),
-        F.floor(F.col("row_index") / chunk_rows).alias("_chunk"),
+    place = F.min(F.struct("file_path", "row_index")).alias("_first")
+    rows = positioned.groupBy("message_id").agg(place, F.min("publish_ts").alias("publish_ts")).select(
+        "message_id", "publish_ts", "_first.*",
+        F.floor(F.col("_first.row_index") / chunk_rows).alias("_chunk"),
     )
-    chunk_max = rows.groupBy("file_path", "_chunk").agg(F.max("publish_ts").alias("_chunk_max"))
     before = Window.partitionBy("file_path").orderBy("_chunk").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    prefix = chunk_max.select(
-        F.col("file_path").alias("_p_file"),
-        F.col("_chunk").alias("_p_chunk"),
-        F.max("_chunk_max").over(before).alias("_earlier_chunks_max"),
+    earlier = rows.groupBy("file_path", "_chunk").agg(F.max("publish_ts").alias("_max")).select(
+        "file_path", "_chunk", F.max("_max").over(before).alias("_earlier_chunks_max")
     )
     in_chunk = Window.partitionBy("file_path", "_chunk").orderBy("row_index").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    running = rows.select(
-        "*", F.max("publish_ts").over(in_chunk).alias("_in_chunk_max")
-    ).join(
-        prefix,
-        (F.col("file_path") == F.col("_p_file")) & (F.col("_chunk") == F.col("_p_chunk")),
-        "left",
+    running = rows.withColumn("_in_chunk_max", F.max("publish_ts").over(in_chunk)).join(
+        earlier, ["file_path", "_chunk"]
     )
     seen_max = F.greatest("_earlier_chunks_max", "_in_chunk_max")
     w = window_of()
-    candidates = running.select(
-        "message_id",
-        "publish_ts",
-        "is_valid",
+    late = running.select(
         "file_path",
         "row_index",
         w["start"].alias("window_start"),
         w["end"].alias("window_end"),
         (seen_max - F.expr(f"INTERVAL {int(delay_seconds)} SECONDS")).alias("watermark"),
     ).where(F.col("window_end") <= F.col("watermark"))
-    # A later delivery of a message already seen is a redelivery: skip it.
-    first_seen = positioned.groupBy("message_id").agg(
-        F.min(F.struct("file_path", "row_index")).alias("_first")
-    )
-    firsts = candidates.join(first_seen, "message_id").where(
-        (F.col("_first.file_path") == F.col("file_path"))
-        & (F.col("_first.row_index") == F.col("row_index"))
+    judged = judged_messages(positioned.join(late, ["file_path", "row_index"]))
+    return judged.select(
+        "message_id", "publish_ts", "window_start", "watermark",
+        F.col("reject_reason").isNull().alias("is_valid"),
     )
-    return firsts.select("message_id", "publish_ts", "window_start", "watermark", "is_valid")

@@ -100,14 +100,19 @@ def synthetic_events(
 ) -> DataFrame:
     """One clean event per ``(message_id, publish_ts)`` row of ``ids``.
 
-    Tower and subscriber are uniform over dimensions of ``n_towers`` and
-    ``n_subscribers`` rows (made by rule unless given, indexed from 0); the
-    dimensions are joined by index, a broadcast whenever the planner sees
+    Tower and subscriber are uniform over the given dimensions, indexed from 0,
+    or over ``n_towers`` and ``n_subscribers`` rows made by rule; the dimensions are joined by index, a broadcast whenever the planner sees
     they are small.
     """
     spark = ids.sparkSession
-    towers = towers if towers is not None else tower_dimension(spark, n_towers, seed)
-    subscribers = subscribers if subscribers is not None else subscriber_dimension(spark, n_subscribers)
+    if towers is None:
+        towers = tower_dimension(spark, n_towers, seed)
+    else:
+        n_towers = towers.count()
+    if subscribers is None:
+        subscribers = subscriber_dimension(spark, n_subscribers)
+    else:
+        n_subscribers = subscribers.count()
     mid = F.col("message_id")
     base = ids.select(
         "message_id",

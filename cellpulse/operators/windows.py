@@ -41,9 +41,23 @@ def tumbling_windows(valid: DataFrame, length: str = WINDOW) -> DataFrame:
 
 
 def window_kpi(silver: DataFrame, keys: list[Column | str], length: str = WINDOW) -> DataFrame:
-    """The seven measures per publish window and ``keys``."""
+    """The seven measures per publish window and ``keys``.
+
+    ``silver`` may hold rejected messages too, told by their ``reject_reason`` and
+    with NULL keys, so that a stream's watermark sees every message.  Their
+    groups are dropped after the aggregation; a filter before it would be moved
+    below the watermark.
+    """
+    if "reject_reason" in silver.columns:
+        mixed = silver.groupBy(window_of("publish_ts", length).alias("window"), *keys).agg(
+            *kpi_aggregates(), F.count("reject_reason").alias("_rejected")
+        )
+        return _window_columns(mixed.where("_rejected = 0").drop("_rejected"))
     grouped = silver.groupBy(window_of("publish_ts", length).alias("window"), *keys)
-    out = grouped.agg(*kpi_aggregates())
+    return _window_columns(grouped.agg(*kpi_aggregates()))
+
+
+def _window_columns(out: DataFrame) -> DataFrame:
     names = [c for c in out.columns if c != "window" and c not in KPI_COLUMNS]
     return out.select(
         F.col("window.start").alias("window_start"),

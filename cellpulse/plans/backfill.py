@@ -1,39 +1,45 @@
 """Batch backfill of the whole medallion flow over stored messages.
 
-The same transforms as the streaming flow, run as batch jobs chained
-through the tables they write (which also cuts lineage between steps).
-Every window counts, the last one included, and no message is late.
-Tables are partitioned by UTC date and written with dynamic partition
-overwrite: a rerun over the same input replaces exactly the dates it
-covers, so it leaves the same tables and never duplicates rows.
+The same transforms as the streaming flow, run as batch jobs chained through
+the tables they write.  Every window counts, the last one included, and no
+message is late.  Messages are merged by ``message_id``: those a table already
+holds stay, new ones are added, so parts of a day can be filled in one after
+another and a rerun, or a run after a crash, changes nothing twice.  Gold
+tables are made anew from all Silver rows of the dates that were touched.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.functions.timestamps import CLOCK_EVENT_TIME, CLOCK_LOCAL, utc_date
-from cellpulse.operators.validation import (
-    VALID_COLUMNS,
-    decode,
-    judge,
-    parse,
-    unique_messages,
-    valid_rows,
-)
 from cellpulse.operators.enrich import enrich
+from cellpulse.operators.validation import VALID_COLUMNS, decode, judge, parse, unique_messages, valid_rows
 from cellpulse.operators.windows import time_kpi, tower_kpi
+from cellpulse.storage import new_run_folder
 from cellpulse.streaming.medallion import (
     Layout,
     bronze_frame,
     gold_events_frame,
+    layer_schema,
     table_counts,
+    with_window_date,
 )
 
 
-def _overwrite_dates(df: DataFrame, path: str, partition: str = "publish_date") -> None:
+def _append(df: DataFrame, path: str) -> None:
+    df.write.mode("append").partitionBy("publish_date").parquet(path)
+
+
+def _held(spark: SparkSession, layout: Layout, name: str, dates: list) -> DataFrame:
+    """Rows of a table for ``dates``; the table is made if it does not exist yet."""
+    schema = layer_schema(spark, name)
+    _append(spark.createDataFrame([], schema), layout.table(name))
+    return spark.read.schema(schema).parquet(layout.table(name)).where(F.col("publish_date").isin(dates))
+
+
+def _replace_dates(df: DataFrame, path: str, partition: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -43,36 +49,35 @@ def _overwrite_dates(df: DataFrame, path: str, partition: str = "publish_date")
 
 
 def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFrame:
-    """Write Bronze, rejects, Silver, Gold events and both KPI tables; return row counts."""
-    _overwrite_dates(bronze_frame(unique_messages(messages)), layout.table("bronze"))
-    bronze = spark.read.parquet(layout.table("bronze"))
+    """Merge messages into Bronze, rejects, Silver, Gold events and both KPI tables.
+
+    Returns the row count of each table.
+    """
+    arrived = bronze_frame(messages)
+    dates = [r[0] for r in arrived.select("publish_date").distinct().collect()]  # one row a day
+    known = _held(spark, layout, "bronze", dates).select("message_id")
+    _append(unique_messages(arrived.join(known, "message_id", "left_anti").select(arrived.columns)), layout.table("bronze"))
 
-    # Parse once for both outputs, keeping only narrow typed columns (the raw
-    # text only for rejected rows), so the cached frame is a fraction of Bronze.
-    judged = judge(parse(decode(bronze)))
-    narrow = judged.select(
-        *VALID_COLUMNS,
-        CLOCK_LOCAL,
-        CLOCK_EVENT_TIME,
-        "publish_date",
-        "reject_reason",
+    # Judge once what neither Silver nor the rejects hold yet; both read the result.
+    refined = _held(spark, layout, "silver", dates).select("message_id").unionByName(
+        _held(spark, layout, "rejects", dates).select("message_id")
+    )
+    new = _held(spark, layout, "bronze", dates).join(refined, "message_id", "left_anti")
+    judged = judge(parse(decode(new))).select(
+        *VALID_COLUMNS, CLOCK_LOCAL, CLOCK_EVENT_TIME, "publish_date", "reject_reason",
         F.when(F.col("reject_reason").isNotNull(), F.col("text")).alias("raw_text"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        silver = enrich(valid_rows(narrow, keep_clock=True)).withColumn(
-            "publish_date", utc_date(F.col("publish_ts"))
-        )
-        rejects = narrow.where(F.col("reject_reason").isNotNull()).select(
-            "message_id", "publish_ts", "reject_reason", "raw_text", "publish_date"
-        )
-        _overwrite_dates(silver, layout.table("silver"))
-        _overwrite_dates(rejects, layout.table("rejects"))
-    finally:
-        narrow.unpersist()
+    )
+    path = new_run_folder(spark, "judged-messages")
+    judged.write.parquet(path)
+    judged = spark.read.schema(judged.schema).parquet(path)
+    silver = enrich(valid_rows(judged, keep_clock=True)).withColumn("publish_date", utc_date(F.col("publish_ts")))
+    _append(silver, layout.table("silver"))
+    _append(judged.where(F.col("reject_reason").isNotNull()).select(
+        "message_id", "publish_ts", "reject_reason", "raw_text", "publish_date"
+    ), layout.table("rejects"))
 
-    silver = spark.read.parquet(layout.table("silver"))
-    _overwrite_dates(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"))
-    for name, kpi in (("gold_tower_kpi", tower_kpi(silver)), ("gold_time_kpi", time_kpi(silver))):
-        _overwrite_dates(kpi.withColumn("window_date", utc_date(F.col("window_start"))),
-                         layout.table(name), "window_date")
+    silver = _held(spark, layout, "silver", dates)
+    _replace_dates(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"), "publish_date")
+    _replace_dates(with_window_date(tower_kpi(silver)), layout.table("gold_tower_kpi"), "window_date")
+    _replace_dates(with_window_date(time_kpi(silver)), layout.table("gold_time_kpi"), "window_date")
     return table_counts(spark, layout)

@@ -24,7 +24,6 @@ from cellpulse.sources.tables import (
     read_messages,
     read_messages_in_arrival_order,
     read_registry,
-    spread_over_cores,
     table_path,
 )
 from cellpulse.storage import new_run_folder
@@ -32,7 +31,7 @@ from cellpulse.streaming import medallion as M
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_over_cores(read_messages(spark, tables_dir), "message_id")
+    return read_messages(spark, tables_dir)
 
 
 def _silver(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
@@ -295,8 +294,13 @@ def unknown_payload_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages arriving after their window closed under a 60-second watermark."""
-    positioned = spread_over_cores(read_messages_in_arrival_order(spark, tables_dir), "message_id")
-    return quality.late_messages(positioned)
+    return quality.late_messages(read_messages_in_arrival_order(spark, tables_dir))
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back under its own schema."""
+    df.write.mode("append").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 # -- archive --------------------------------------------------------------
@@ -309,12 +313,10 @@ def archive_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver and tower KPIs rebuilt from the text archive; returns the KPI rows."""
     root = new_run_folder(spark, "archive_replay")
-    silver, rejects = A.replay_archive(read_archive(spark, tables_dir))
-    silver.write.mode("append").parquet(f"{root}/silver")
-    rejects.write.mode("append").parquet(f"{root}/rejects")
-    replayed = spark.read.parquet(f"{root}/silver")
-    A.replayed_tower_kpi(replayed).write.mode("append").parquet(f"{root}/tower_kpi")
-    return spark.read.parquet(f"{root}/tower_kpi")
+    judged = _stored(A.judge_archive(read_archive(spark, tables_dir)), f"{root}/judged")
+    silver, rejects = A.split_replay(judged)
+    _stored(rejects, f"{root}/rejects")
+    return _stored(A.replayed_tower_kpi(_stored(silver, f"{root}/silver")), f"{root}/tower_kpi")
 
 
 # -- generator ------------------------------------------------------------
@@ -396,7 +398,7 @@ def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Bronze table written by the message stream, read back."""
     layout = M.Layout(new_run_folder(spark, "bronze_ingest"))
     M.start_bronze(spark, table_path(tables_dir, MESSAGES), layout).awaitTermination()
-    return spark.read.parquet(layout.table("bronze")).select(
+    return M.read_layer(spark, layout, "bronze").select(
         "message_id", "publish_ts", "data", "publish_date"
     )
 
@@ -407,25 +409,25 @@ def silver_refine(spark: SparkSession, tables_dir: str) -> DataFrame:
     M.start_bronze(spark, table_path(tables_dir, MESSAGES), layout).awaitTermination()
     for q in M.start_refine(spark, layout):
         q.awaitTermination()
-    return spark.read.parquet(layout.table("silver")).select(*SILVER_COLUMNS)
+    return M.read_layer(spark, layout, "silver").select(*SILVER_COLUMNS)
 
 
 def gold_events_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Gold event table appended from streamed Silver, read back."""
     layout = _streamed(spark, tables_dir, "gold_events_load")
-    return spark.read.parquet(layout.table("gold_events")).select(*M.GOLD_EVENT_COLUMNS)
+    return M.read_layer(spark, layout, "gold_events").select(*M.GOLD_EVENT_COLUMNS)
 
 
 def tower_kpi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Gold tower KPI table appended by the stream, read back."""
     layout = _streamed(spark, tables_dir, "tower_kpi_stream")
-    return spark.read.parquet(layout.table("gold_tower_kpi"))
+    return M.read_layer(spark, layout, "gold_tower_kpi")
 
 
 def time_kpi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Gold time KPI table appended by the stream, read back."""
     layout = _streamed(spark, tables_dir, "time_kpi_stream")
-    return spark.read.parquet(layout.table("gold_time_kpi"))
+    return M.read_layer(spark, layout, "gold_time_kpi")
 
 
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -435,15 +437,17 @@ def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     for q in M.start_refine(spark, layout):
         q.awaitTermination()
     M.start_reject_counts(spark, layout).awaitTermination()
-    return spark.read.parquet(layout.table("reject_counts"))
+    return M.read_layer(spark, layout, "reject_counts")
 
 
 def stream_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per closed window, messages in, Silver rows and rejects, from the stream."""
     layout = M.Layout(new_run_folder(spark, "stream_layer_counts"))
     M.start_bronze(spark, table_path(tables_dir, MESSAGES), layout).awaitTermination()
+    for q in M.start_refine(spark, layout):
+        q.awaitTermination()
     M.start_layer_counts(spark, layout).awaitTermination()
-    return spark.read.parquet(layout.table("layer_counts"))
+    return M.read_layer(spark, layout, "layer_counts")
 
 
 def stream_poor_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -453,11 +457,11 @@ def stream_poor_quality_alerts(spark: SparkSession, tables_dir: str) -> DataFram
     for q in M.start_refine(spark, layout):
         q.awaitTermination()
     M.start_poor_quality_alerts(spark, layout).awaitTermination()
-    return spark.read.parquet(layout.table("poor_quality_alerts"))
+    return M.read_layer(spark, layout, "poor_quality_alerts")
 
 
 def stream_abnormal_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Abnormal tower flags emitted as windows close, from the stream."""
     layout = _streamed(spark, tables_dir, "stream_abnormal_towers")
     M.start_abnormal_towers(spark, layout).awaitTermination()
-    return spark.read.parquet(layout.table("abnormal_towers"))
+    return M.read_layer(spark, layout, "abnormal_towers")

@@ -118,26 +118,3 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
-
-
-def spread_over_cores(df: DataFrame, key: str | None = None) -> DataFrame:
-    """``df`` spread over all cores when its scan yields fewer tasks than cores.
-
-    Parsing payloads is CPU-bound.  A small table stored as a few Parquet row
-    groups gives only a few scan tasks, leaving most cores idle, so it is
-    re-spread first.  A large table already has many more splits than the
-    cluster has cores and is left as it is, without an extra shuffle.
-
-    With ``key`` the rows are hash-partitioned on it (no sort is needed to
-    make a retry deterministic, unlike round-robin); spreading messages on
-    ``message_id`` also puts copies of a message together, so the later
-    de-duplication needs no shuffle of its own.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # no RDD view of the plan in this kind of session
-        return df
-    if splits >= cores:
-        return df
-    return df.repartition(cores, key) if key else df.repartition(cores)

@@ -2,12 +2,11 @@
 
 ::
 
-    messages -> bronze -+-> rejects --------------------> reject counts
+    messages -> bronze -+-> rejects -+------------------> reject counts, layer counts
                         +-> silver -+-> gold events
                         |           +-> gold tower KPI -> abnormal towers
                         |           +-> gold time KPI
                         |           +-> poor-quality alerts
-                        +-> layer counts
 
 Each arrow into a table is one streaming query with its own checkpoint and
 an exactly-once file sink, chained through the tables it writes.  Reading a
@@ -22,9 +21,12 @@ already closed window are late and dropped from the aggregates only; they
 still reach Bronze, Silver and Gold events.  Aggregation state is bounded by
 the watermark.
 
-Broker redeliveries are removed at Bronze with a state keyed by
-``message_id`` and bounded by ``redelivery_horizon`` of arrival time, so no
-message, however late its publish time, is ever dropped from Bronze.
+Broker redeliveries are removed at Bronze with a state that holds every
+``message_id`` seen, so a message is stored once however late a copy comes.
+That state grows with the messages: keep it in the RocksDB state store (see
+``cellpulse.settings``), which holds it on disk.
+
+Tables are partitioned by UTC date; read them with ``read_layer``.
 """
 
 from __future__ import annotations
@@ -48,7 +50,6 @@ from cellpulse.operators.windows import TIME_KEYS, window_kpi, window_of
 from cellpulse.sources.tables import MESSAGE_SCHEMA, stream_messages
 
 DELAY = "60 seconds"
-REDELIVERY_HORIZON = "24 hours"
 
 GOLD_EVENT_COLUMNS = (
     "event_id", "subscriber_id", "tower_id", "province", "technology",
@@ -141,6 +142,41 @@ def rejects_schema(spark: SparkSession) -> T.StructType:
     return refined_frames(bronze_frame(_empty_messages(spark)))[1].schema
 
 
+_PARTITIONS = {"gold_events": "publish_date", "gold_tower_kpi": "window_date", "gold_time_kpi": "window_date"}
+
+
+def layer_schema(spark: SparkSession, name: str) -> T.StructType:
+    """The declared columns of a written table, its partition date last."""
+    bronze = bronze_frame(_empty_messages(spark))
+    silver, rejects = refined_frames(bronze)
+    frames = {
+        "bronze": lambda: bronze,
+        "silver": lambda: silver,
+        "rejects": lambda: rejects,
+        "gold_events": lambda: gold_events_frame(silver, keep=("publish_date",)),
+        "gold_tower_kpi": lambda: with_window_date(window_kpi(silver, ["tower_id"])),
+        "gold_time_kpi": lambda: with_window_date(window_kpi(silver, list(TIME_KEYS))),
+        "reject_counts": lambda: spark.createDataFrame(
+            [], "window_start timestamp, reject_reason string, rejected bigint"),
+        "layer_counts": lambda: spark.createDataFrame(
+            [], "window_start timestamp, bronze bigint, silver bigint, rejected bigint"),
+        "poor_quality_alerts": lambda: alerts_from_counts(spark.createDataFrame(
+            [], "window struct<start:timestamp,end:timestamp>, tower_id string, event_count bigint, poor_events bigint"), 1, 0.5),
+        "abnormal_towers": lambda: spark.createDataFrame([], ABNORMAL_SCHEMA),
+    }
+    return frames[name]().schema
+
+
+def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """A written table under its declared schema; it may still be empty.
+
+    The dates that Gold tables are partitioned by are not among their columns;
+    filters on ``publish_date`` or ``window_date`` need ``spark.read`` on the table.
+    """
+    table = spark.read.schema(layer_schema(spark, name)).parquet(layout.table(name))
+    return table.drop(_PARTITIONS[name]) if name in _PARTITIONS else table
+
+
 def _read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.readStream.schema(schema).parquet(path)
 
@@ -148,17 +184,10 @@ def _read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 # -- the queries --------------------------------------------------------------
 
 def start_bronze(spark: SparkSession, source: str, layout: Layout,
-                 redelivery_horizon: str = REDELIVERY_HORIZON,
                  max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
     """Messages -> Bronze, verbatim, once per ``message_id``, by ``publish_date``."""
     messages = stream_messages(spark, source, max_files_per_trigger)
-    unique = (
-        messages.withColumn("_arrival", F.current_timestamp())
-        .withWatermark("_arrival", redelivery_horizon)
-        .dropDuplicatesWithinWatermark(["message_id"])
-        .drop("_arrival")
-    )
-    return _start(bronze_frame(unique), layout.table("bronze"), layout.checkpoint("bronze"),
+    return _start(bronze_frame(messages.dropDuplicates(["message_id"])), layout.table("bronze"), layout.checkpoint("bronze"),
                   ("publish_date",), **trigger)
 
 
@@ -175,8 +204,8 @@ def start_refine(spark: SparkSession, layout: Layout, **trigger) -> list[Streami
 def start_gold_events(spark: SparkSession, layout: Layout, **trigger) -> StreamingQuery:
     """Silver -> Gold events under the declared 21-column schema."""
     silver = _read_stream(spark, layout.table("silver"), silver_schema(spark))
-    return _start(gold_events_frame(silver), layout.table("gold_events"),
-                  layout.checkpoint("gold_events"), **trigger)
+    return _start(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"),
+                  layout.checkpoint("gold_events"), ("publish_date",), **trigger)
 
 
 def _messages_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
@@ -196,30 +225,31 @@ def _messages_with_watermark(spark: SparkSession, layout: Layout, delay: str) ->
     return both.withWatermark("publish_ts", delay)
 
 
-def _silver_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
-    """Silver rows, under the watermark of all messages."""
-    watermarked = _messages_with_watermark(spark, layout, delay)
-    return watermarked.where(F.col("reject_reason").isNull())
+def with_window_date(kpi: DataFrame) -> DataFrame:
+    """KPI rows with the UTC date their table is partitioned by."""
+    return kpi.withColumn("window_date", utc_date(F.col("window_start")))
 
 
 def start_tower_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold tower KPI, each closed window appended once."""
-    kpi = window_kpi(_silver_with_watermark(spark, layout, delay), ["tower_id"])
-    return _start(kpi, layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"), **trigger)
+    kpi = window_kpi(_messages_with_watermark(spark, layout, delay), ["tower_id"])
+    return _start(with_window_date(kpi), layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"),
+                  ("window_date",), **trigger)
 
 
 def start_time_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold time KPI, each closed window appended once."""
-    kpi = window_kpi(_silver_with_watermark(spark, layout, delay), list(TIME_KEYS))
-    return _start(kpi, layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"), **trigger)
+    kpi = window_kpi(_messages_with_watermark(spark, layout, delay), list(TIME_KEYS))
+    return _start(with_window_date(kpi), layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"),
+                  ("window_date",), **trigger)
 
 
 def start_poor_quality_alerts(spark: SparkSession, layout: Layout, delay: str = DELAY,
                               min_events: int = 10, threshold: float = 0.5, **trigger) -> StreamingQuery:
     """Silver -> poor-quality alerts as each window closes."""
-    silver = _silver_with_watermark(spark, layout, delay)
-    counted = silver.groupBy(window_of().alias("window"), "tower_id").agg(
-        F.count(F.lit(1)).alias("event_count"),
+    messages = _messages_with_watermark(spark, layout, delay)
+    counted = messages.groupBy(window_of().alias("window"), "tower_id").agg(
+        F.count_if(F.col("reject_reason").isNull()).alias("event_count"),
         F.count_if(F.col("network_quality") == "Poor").alias("poor_events"),
     )
     alerts = alerts_from_counts(counted, min_events, threshold)
@@ -232,25 +262,21 @@ def start_reject_counts(spark: SparkSession, layout: Layout, delay: str = DELAY,
 
     Windows close under the watermark of all messages (Silver and rejects).
     """
-    rejects = _messages_with_watermark(spark, layout, delay).where(
-        F.col("reject_reason").isNotNull()
-    )
-    counted = rejects.groupBy(window_of().alias("window"), "reject_reason").agg(
-        F.count(F.lit(1)).alias("rejected")
-    )
+    messages = _messages_with_watermark(spark, layout, delay)
+    counted = messages.groupBy(window_of().alias("window"), "reject_reason").agg(
+        F.count("reject_reason").alias("rejected")
+    ).where("rejected > 0")
     out = counted.select(F.col("window.start").alias("window_start"), "reject_reason", "rejected")
     return _start(out, layout.table("reject_counts"), layout.checkpoint("reject_counts"), **trigger)
 
 
 def start_layer_counts(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
-    """Bronze -> per closed window: messages in, Silver rows and rejects.
+    """Silver and rejects -> per closed window: messages in, Silver rows and rejects.
 
-    Each message is judged once and counted in all three columns or, when
-    late, in none, so ``bronze = silver + rejected`` always holds.
+    Every message is in one of the two tables, and counted in its column and in
+    ``bronze`` or, when late, in neither, so ``bronze = silver + rejected`` holds.
     """
-    bronze = _read_stream(spark, layout.table("bronze"), bronze_schema(spark))
-    judged = judge(parse(decode(bronze))).select("publish_ts", "reject_reason")
-    counts = reconcile_layers(judged.withWatermark("publish_ts", delay)).select(
+    counts = reconcile_layers(_messages_with_watermark(spark, layout, delay)).select(
         "window_start", "bronze", "silver", "rejected"
     )
     return _start(counts, layout.table("layer_counts"), layout.checkpoint("layer_counts"), **trigger)
@@ -312,8 +338,7 @@ def start_abnormal_towers(spark: SparkSession, layout: Layout, lookback: int = 1
     Reads the append-only tower KPI table, whose rows reach a tower in window
     order, and keeps each tower's recent values as checkpointed state.
     """
-    kpi_schema = spark.read.parquet(layout.table("gold_tower_kpi")).schema
-    kpi = _read_stream(spark, layout.table("gold_tower_kpi"), kpi_schema).select(
+    kpi = _read_stream(spark, layout.table("gold_tower_kpi"), layer_schema(spark, "gold_tower_kpi")).select(
         "window_start", "tower_id", "avg_latency_ms", "avg_packet_loss"
     )
     flags = kpi.groupBy("tower_id").applyInPandasWithState(
@@ -356,7 +381,7 @@ def table_counts(spark: SparkSession, layout: Layout, tables=MEDALLION_TABLES) -
     """``(table_name, rows)`` of the written tables (each read through its commit log)."""
     counts = None
     for name in tables:
-        one = spark.read.parquet(layout.table(name)).agg(F.count(F.lit(1)).alias("rows")).select(
+        one = read_layer(spark, layout, name).agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("table_name"), "rows"
         )
         counts = one if counts is None else counts.unionByName(one)

@@ -38,24 +38,24 @@ def test_windows_close_once_and_late_rows_drop(spark):
     source, layout = f"{root}/source", M.Layout(f"{root}/flow")
     _write_batch(spark, source, [(0, 0), (0, 59), (1, 0)], 1)
     _run(spark, source, layout)
-    kpi = spark.read.parquet(layout.table("gold_tower_kpi")).collect()
+    kpi = M.read_layer(spark, layout, "gold_tower_kpi").collect()
     assert [(r["window_start"].minute, r["event_count"]) for r in kpi] == [(0, 2)]
 
     _write_batch(spark, source, [(0, 30), (1, 30), (2, 5)], 4)
     _run(spark, source, layout)
-    kpi = sorted(spark.read.parquet(layout.table("gold_tower_kpi")).collect(),
+    kpi = sorted(M.read_layer(spark, layout, "gold_tower_kpi").collect(),
                  key=lambda r: r["window_start"])
     assert [(r["window_start"].minute, r["event_count"]) for r in kpi] == [(0, 2), (1, 2)]
     # the late 00:30 message still reaches Bronze and Silver
-    assert spark.read.parquet(layout.table("bronze")).count() == 6
-    assert spark.read.parquet(layout.table("silver")).count() == 6
-    counts = spark.read.parquet(layout.table("layer_counts")).collect()
+    assert M.read_layer(spark, layout, "bronze").count() == 6
+    assert M.read_layer(spark, layout, "silver").count() == 6
+    counts = M.read_layer(spark, layout, "layer_counts").collect()
     assert all(r["bronze"] == r["silver"] + r["rejected"] for r in counts)
 
     # a restart with no new input adds nothing
     _run(spark, source, layout)
-    assert spark.read.parquet(layout.table("gold_tower_kpi")).count() == 2
-    assert spark.read.parquet(layout.table("bronze")).count() == 6
+    assert M.read_layer(spark, layout, "gold_tower_kpi").count() == 2
+    assert M.read_layer(spark, layout, "bronze").count() == 6
 
 
 def test_redelivery_is_stored_once_and_repeated_event_ids_count_twice(spark):
@@ -68,10 +68,10 @@ def test_redelivery_is_stored_once_and_repeated_event_ids_count_twice(spark):
             (3, ts + dt.timedelta(minutes=5), later), (4, ts + dt.timedelta(minutes=5), b"not json")]
     spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{source}/a")
     _run(spark, source, layout)
-    assert spark.read.parquet(layout.table("bronze")).count() == 4
-    kpi = spark.read.parquet(layout.table("gold_tower_kpi")).collect()
+    assert M.read_layer(spark, layout, "bronze").count() == 4
+    kpi = M.read_layer(spark, layout, "gold_tower_kpi").collect()
     assert [r["event_count"] for r in kpi] == [2]
-    assert spark.read.parquet(layout.table("rejects")).count() == 1
+    assert M.read_layer(spark, layout, "rejects").count() == 1
 
 
 def test_stream_equals_batch_on_closed_windows(spark, sf0001):
@@ -131,7 +131,7 @@ def test_abnormal_tower_state_survives_restart(spark):
     M.start_abnormal_towers(spark, layout).awaitTermination()
     M.start_abnormal_towers(spark, layout).awaitTermination()  # no new rows: nothing added
 
-    got = [(r["window_start"], r["metric"]) for r in spark.read.parquet(layout.table("abnormal_towers")).collect()]
+    got = [(r["window_start"], r["metric"]) for r in M.read_layer(spark, layout, "abnormal_towers").collect()]
     expected = [(r["window_start"], r["metric"])
                 for r in abnormal_towers(spark.createDataFrame(rows, schema)).collect()]
     assert sorted(got) == sorted(expected)
