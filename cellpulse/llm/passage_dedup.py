@@ -25,7 +25,7 @@ from cellpulse.llm.words import byte_hashes, mix, slices, text_buffers
 WINDOW = 50
 GRAM = 24  # bytes of an anchor
 ANCHOR_SHARD_BYTES = 48 << 20  # text per shard of anchors, about
-STRING_SHARD_BYTES = 8 << 20  # text per shard of suspect strings, about
+STRING_SHARD_BYTES = 3 << 20  # text per shard of suspect strings, about
 STRING_BYTES = 8 << 20  # suspect strings a task gathers before it deals them out
 STRINGS = "shard int, docs array<long>, places array<long>, sizes array<long>, bytes binary"
 
@@ -147,7 +147,10 @@ def _later_copies(shards: int):
         string = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
         begin = np.cumsum(size + 1) - size - 1
         text = np.zeros(len(string), np.uint16)
-        text[np.delete(np.arange(len(string)), begin + size)] = raw.astype(np.uint16) + 1
+        inside = np.ones(len(string), bool)
+        inside[begin + size] = False
+        text[inside] = raw.astype(np.uint16) + np.uint16(1)
+        del raw, inside
         words = sort_words(text)
         at = suffix_order(text, words)
         at = at[at + WINDOW <= (begin + size)[string[at]]]
