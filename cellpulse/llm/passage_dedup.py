@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.repeats import (
-    DEALT, by_document, choose_anchors, covered, deal_all, flat, lists, marked, repeated, spans_by_document, with_finds, with_found,
+    BUCKET_BYTES, DEALT, FOUND, by_bucket, choose_anchors, covered, deal_all, flat, lists, map_with_found, marked, merged_spans,
+    ranges, repeated, with_finds,
 )
 from cellpulse.llm.suffix_order import equal_groups, sort_words, suffix_order
 from cellpulse.llm.words import byte_hashes, mix, slices, text_buffers
@@ -86,7 +87,7 @@ def _deal_strings(held: list[tuple], shards: int) -> Iterator[pa.RecordBatch]:
     for a, b in zip(edge[:-1], edge[1:]):
         rows = order[a:b]
         known = copy[rows[0]]
-        sent.append(b"" if known else press.compress(data[_ranges(begin[rows], size[rows])].tobytes()))
+        sent.append(b"" if known else press.compress(data[ranges(begin[rows], size[rows])].tobytes()))
     yield pa.RecordBatch.from_arrays(
         [pa.array(shard[order[edge[:-1]]].astype(np.int32)), lists(doc[order], edge), lists(place[order], edge),
          lists(size[order], edge), pa.array(sent, pa.binary())],
@@ -94,11 +95,6 @@ def _deal_strings(held: list[tuple], shards: int) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """All positions of the given ranges, one range after another."""
-    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
-
-
 def _suspects(shards: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, count = [], 0
@@ -111,7 +107,7 @@ def _suspects(shards: int):
             at, last = at[hit], last[hit]
             begin, end = start[at], start[last] + WINDOW
             size = end - begin
-            held.append((batch.column("doc_id").to_numpy()[row[at]], begin - offsets[row[at]], size, key[at], hashes.of(begin, end), data[_ranges(begin, size)]))
+            held.append((batch.column("doc_id").to_numpy()[row[at]], begin - offsets[row[at]], size, key[at], hashes.of(begin, end), data[ranges(begin, size)]))
             count += int(size.sum())
             if count >= STRING_BYTES:
                 yield from _deal_strings(held, shards)
@@ -122,7 +118,7 @@ def _suspects(shards: int):
     return run
 
 
-def _once(doc, place, size, raw) -> tuple[pa.Table, tuple, np.ndarray]:
+def _once(doc, place, size, raw) -> tuple[tuple, tuple, np.ndarray]:
     """Each string in its smallest doc_id only; whole copies in others go at once."""
     begin = np.cumsum(size) - size
     whole = byte_hashes(raw).of(begin, begin + size)
@@ -133,15 +129,15 @@ def _once(doc, place, size, raw) -> tuple[pa.Table, tuple, np.ndarray]:
     copy = np.zeros(len(doc), bool)
     copy[order] = doc[order] > first
     own = ~copy
-    copies = by_document(doc[copy], place[copy] << 32 | size[copy])
+    copies = doc[copy], place[copy] << 32 | size[copy]
     return copies, (doc[own], place[own], size[own]), raw[np.repeat(own, size)]
 
 
-def _later_copies(shards: int):
+def _later_copies(shards: int, buckets: int):
     def run(group: pa.Table) -> pa.Table:
         doc, place, size = (flat(group.column(c)) for c in ("docs", "places", "sizes"))
         if group.column("shard")[0].as_py() >= shards:
-            return by_document(doc, place << 32 | size)
+            return by_bucket(doc, place << 32 | size, buckets)
         raw = np.frombuffer(b"".join(map(zstandard.ZstdDecompressor().decompress, group.column("bytes").to_pylist())), np.uint8)
         copies, (doc, place, size), raw = _once(doc, place, size, raw)
         string = np.repeat(np.arange(len(size), dtype=np.int32), size + 1)
@@ -155,13 +151,13 @@ def _later_copies(shards: int):
         at = suffix_order(text, words)
         at = at[at + WINDOW <= (begin + size)[string[at]]]
         if not len(at):
-            return copies
+            return by_bucket(*copies, buckets)
         first = equal_groups(text, words, at, WINDOW)
         owner = doc[string[at]]
         least = np.repeat(np.minimum.reduceat(owner, first), np.diff(np.append(first, len(at))))
         later = at[owner > least]
-        found = spans_by_document(doc[string[later]], place[string[later]] + later - begin[string[later]], WINDOW)
-        return pa.concat_tables([copies, found])
+        found = merged_spans(doc[string[later]], place[string[later]] + later - begin[string[later]], WINDOW)
+        return by_bucket(*map(np.concatenate, zip(copies, found)), buckets)
 
     return run
 
@@ -192,13 +188,14 @@ def remove_later_copies(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    found = "doc_id long, found array<long>"
+    buckets = int(size // BUCKET_BYTES + 1)
     shards = int(size // ANCHOR_SHARD_BYTES + 1)
-    anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards), found)
+    anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards, buckets), FOUND)
     shards = int(size // STRING_SHARD_BYTES + 1)
-    strings = with_found(texts, anchors).mapInArrow(_suspects(shards), STRINGS)
-    spans = strings.groupBy("shard").applyInArrow(_later_copies(shards), found)
-    return with_found(texts, spans).mapInArrow(_kept, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    strings = map_with_found(texts, anchors, buckets, _suspects(shards), STRINGS)
+    spans = strings.groupBy("shard").applyInArrow(_later_copies(shards, buckets), FOUND)
+    kept = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    return map_with_found(texts, spans, buckets, _kept, kept)
 
 
 def passage_digests(documents: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellpulse.llm.repeats import DEALT, choose_anchors, covered, deal_all, marked, repeated, with_finds, with_found
+from cellpulse.llm.repeats import (
+    BUCKET_BYTES, DEALT, FOUND, choose_anchors, covered, deal_all, map_with_found, marked, repeated, with_finds,
+)
 from cellpulse.llm.words import RangeHash, Words, mix, slices, split_words, text_buffers
 
 WINDOW = 35
@@ -136,11 +138,11 @@ def remove_repeated_phrases(documents: DataFrame) -> DataFrame:
     texts = documents.select("doc_id", "text")
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES + 1)
-    found = "doc_id long, found array<long>"
-    anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards), found)
-    suspects = with_found(texts, anchors).mapInArrow(_suspects(shards), DEALT)
-    spans = suspects.groupBy("shard").applyInArrow(repeated(shards, WINDOW), found)
-    return with_found(texts, spans).mapInArrow(_kept, "doc_id long, n_words long, n_removed long, kept string")
+    buckets = int(size // BUCKET_BYTES + 1)
+    anchors = texts.mapInArrow(_anchors(shards), DEALT).groupBy("shard").applyInArrow(repeated(shards, buckets), FOUND)
+    suspects = map_with_found(texts, anchors, buckets, _suspects(shards), DEALT)
+    spans = suspects.groupBy("shard").applyInArrow(repeated(shards, buckets, WINDOW), FOUND)
+    return map_with_found(texts, spans, buckets, _kept, "doc_id long, n_words long, n_removed long, kept string")
 
 
 def phrase_digests(documents: DataFrame) -> DataFrame:

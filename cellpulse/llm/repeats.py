@@ -16,13 +16,16 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellpulse.llm.words import mix
 
 ENTRIES = 2 << 20  # entries a task gathers before it deals them out
+BUCKET_BYTES = 8 << 20  # text per bucket of documents, about
 DEALT = "shard int, docs array<long>, keys array<long>, places array<long>"
+FOUND = "bucket int, docs array<long>, found array<long>"
 
 
 def sliding_min(x: np.ndarray, width: int) -> np.ndarray:
@@ -96,19 +99,30 @@ def _joined(held: list[tuple]) -> list:
     return [None if part[0] is None else np.concatenate(part) for part in zip(*held)]
 
 
-def by_document(doc: np.ndarray, value: np.ndarray) -> pa.Table:
-    """One row per document with the list of its values."""
-    order = np.lexsort((value, doc))
-    doc, value = doc[order], value[order]
-    at = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])) if len(doc) else np.zeros(0, np.int64)
-    return pa.table({"doc_id": pa.array(doc[at], pa.int64()), "found": lists(value, np.append(at, len(doc)))})
+def bucket_of(doc, buckets: int):
+    """The bucket of a document id, for a NumPy array or a Spark column alike."""
+    if isinstance(doc, np.ndarray):
+        low, high = doc & 0xFFFFFFFF, doc >> 32 & 0xFFFFFFFF
+        return (((low ^ high) * 1640531527 >> 20) % buckets).astype(np.int32)
+    low, high = doc.bitwiseAND(0xFFFFFFFF), F.shiftright(doc, 32).bitwiseAND(0xFFFFFFFF)
+    return (F.shiftright(low.bitwiseXOR(high) * F.lit(1640531527).cast("long"), 20) % buckets).cast("int")
+
+
+def by_bucket(doc: np.ndarray, value: np.ndarray, buckets: int) -> pa.Table:
+    """One row per bucket of documents, with pairs of a document and a value."""
+    bucket = bucket_of(doc, buckets)
+    order = np.lexsort((value, doc, bucket))
+    bucket = bucket[order]
+    at = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(doc) else np.zeros(0, np.int64)
+    first = np.append(at, len(doc))
+    return pa.table({"bucket": pa.array(bucket[at], pa.int32()), "docs": lists(doc[order], first), "found": lists(value[order], first)})
 
 
 def flat(column: pa.ChunkedArray) -> np.ndarray:
     return np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0, np.int64)])
 
 
-def repeated(shards: int, length: int | None = None) -> Callable[[pa.Table], pa.Table]:
+def repeated(shards: int, buckets: int, length: int | None = None) -> Callable[[pa.Table], pa.Table]:
     """For one shard, the repeated entries: their keys, or the spans at their places."""
 
     def run(group: pa.Table) -> pa.Table:
@@ -119,20 +133,20 @@ def repeated(shards: int, length: int | None = None) -> Callable[[pa.Table], pa.
             same = key[order][1:] == key[order][:-1]
             again[order] = np.append(False, same) | np.append(same, False)
         if length is None:
-            return by_document(doc[again], key[again])
-        return spans_by_document(doc[again], flat(group.column("places"))[again], length)
+            return by_bucket(doc[again], key[again], buckets)
+        return by_bucket(*merged_spans(doc[again], flat(group.column("places"))[again], length), buckets)
 
     return run
 
 
-def spans_by_document(doc: np.ndarray, start: np.ndarray, length: int) -> pa.Table:
-    """Merge windows of ``length`` units into spans, written as start << 32 | length."""
+def merged_spans(doc: np.ndarray, start: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Merge windows of ``length`` units into spans: documents, and start << 32 | length."""
     order = np.lexsort((start, doc))
     doc, start = doc[order], start[order]
     new = np.append(True, (doc[1:] != doc[:-1]) | (start[1:] > start[:-1] + length)) if len(doc) else np.zeros(0, bool)
     at = np.flatnonzero(new)
     last = start[np.append(at[1:], len(doc)) - 1] if len(at) else start[:0]
-    return by_document(doc[at], start[at] << 32 | (last - start[at] + length))
+    return doc[at], start[at] << 32 | (last - start[at] + length)
 
 
 def covered(size: int, spans: list[int]) -> np.ndarray:
@@ -144,28 +158,47 @@ def covered(size: int, spans: list[int]) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def with_found(texts: DataFrame, found: DataFrame) -> DataFrame:
-    """``texts`` with all that was found for each document; NULL if nothing was.
+def map_with_found(
+    texts: DataFrame, found: DataFrame, buckets: int, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Apply ``run`` to the texts of each bucket, with all that was found for each document.
 
-    Both uses of this join in one job share a single shuffle of the texts, as
-    long as neither is filtered in the plan: tasks skip rows without finds
-    themselves (``with_finds``).
+    What a shard found travels as one row per bucket, not per document, and meets
+    the bucket's texts there.  Both uses in one job share a single shuffle of the texts.
     """
-    gathered = found.groupBy("doc_id").agg(F.flatten(F.collect_list("found")).alias("found"))
-    return texts.join(gathered.hint("shuffle_hash"), "doc_id", "left")
+
+    def group(own: pa.Table, packs: pa.Table) -> pa.Table:
+        doc, value = flat(packs.column("docs")), flat(packs.column("found"))
+        order = np.argsort(doc, kind="stable")
+        doc, value = doc[order], value[order]
+        ids = own.column("doc_id").to_numpy()
+        begin = np.searchsorted(doc, ids)
+        size = np.searchsorted(doc, ids, "right") - begin
+        column = lists(value[ranges(begin, size)], np.append(0, np.cumsum(size)))
+        joined = pa.table({"doc_id": own.column("doc_id"), "text": own.column("text"), "found": column})
+        made = list(run(iter(joined.to_batches())))
+        return pa.Table.from_batches(made) if made else pa.table({})
+
+    keyed = texts.select(bucket_of(F.col("doc_id"), buckets).alias("bucket"), "doc_id", "text")
+    return keyed.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInArrow(group, schema)
+
+
+def ranges(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """All positions of the given ranges, one range after another."""
+    return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
 
 def with_finds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only the rows for which something was found."""
     for batch in batches:
-        yield batch.filter(batch.column("found").is_valid())
+        yield batch.filter(pc.greater(batch.column("found").value_lengths(), 0))
 
 
 def marked(batch: pa.RecordBatch, row: np.ndarray, key: np.ndarray) -> np.ndarray:
     """Which ``(row, key)`` pairs are in the batch's ``found`` lists."""
     column = batch.column("found")
     held = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    owner = np.repeat(np.arange(len(column)), column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    owner = np.repeat(np.arange(len(column)), column.value_lengths().to_numpy(zero_copy_only=False))
     wanted = np.unique(mix(held + mix(owner.astype(np.uint64))))
     asked = mix(key + mix(row.astype(np.uint64)))
     at = np.minimum(np.searchsorted(wanted, asked), max(len(wanted) - 1, 0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from cellpulse.llm import (
     components, decontamination, jaccard_join, mixing, nearest_vectors, passage_dedup, personal_data, phrase_dedup,
-    sharding, suffix_order, token_files, toxicity,
+    repeats, sharding, suffix_order, token_files, toxicity,
 )
 from cellpulse.storage import new_run_folder
 
@@ -106,6 +106,22 @@ def test_repeated_phrases_go_everywhere(documents, nothing, texts):
     assert phrase_dedup.phrase_digests(nothing).count() == 0
 
 
+def test_many_shards_and_buckets_change_nothing(documents, monkeypatch):
+    jobs = passage_dedup.passage_digests, phrase_dedup.phrase_digests
+    few = [_by_id(job(documents)) for job in jobs]
+    for module, size in ((passage_dedup, "ANCHOR_SHARD_BYTES"), (passage_dedup, "STRING_SHARD_BYTES"), (phrase_dedup, "SHARD_BYTES")):
+        monkeypatch.setattr(module, size, 20_000)
+        monkeypatch.setattr(module, "BUCKET_BYTES", 10_000)
+    assert [_by_id(job(documents)) for job in jobs] == few
+
+
+def test_buckets_are_the_same_in_tasks_and_plans(spark):
+    ids = [0, 1, 7, -1, -(1 << 63), (1 << 63) - 1, 123456789012345, *range(0, 5000, 100)]
+    rows = spark.createDataFrame([(i,) for i in ids], "doc_id long").select("doc_id", repeats.bucket_of(F.col("doc_id"), 37).alias("b")).collect()
+    assert [r.b for r in rows] == repeats.bucket_of(np.array([r.doc_id for r in rows]), 37).tolist()
+    assert len({r.b for r in rows}) > 20
+
+
 def _sets(texts, k=3):
     out = {}
     for i, t in texts.items():
