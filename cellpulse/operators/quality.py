@@ -12,7 +12,7 @@ from cellpulse.functions.timestamps import (
     timestamp_form,
     with_payload_clock,
 )
-from cellpulse.functions.measures import share
+from cellpulse.functions.measures import KPI_COLUMNS, KPI_METRICS, exact_sum, kpi_aggregates, share
 from cellpulse.operators.validation import (
     REJECT_REASONS,
     decode,
@@ -215,3 +215,26 @@ def late_messages(
         "message_id", "publish_ts", "window_start", "watermark",
         F.col("reject_reason").isNull().alias("is_valid"),
     )
+
+
+def tower_kpi_late_corrections(silver: DataFrame, late: DataFrame) -> DataFrame:
+    """What late messages add to the tower KPIs, per closed window and tower.
+
+    ``late`` is the result of ``late_messages``.  The ``late_`` sums are what a
+    stream that drops late messages lacks; the KPI columns cover all events.
+    """
+    marks = late.where("is_valid").select("message_id", F.lit(True).alias("_late"))
+    marked = silver.join(marks, "message_id", "left")
+    w = F.col("window")
+    return marked.groupBy(window_of().alias("window"), "tower_id").agg(
+        F.count("_late").alias("late_event_count"),
+        *[exact_sum(F.when(F.col("_late"), F.col(m))).alias(f"late_{m}") for m, _ in KPI_METRICS],
+        *kpi_aggregates(),
+    ).where(F.col("late_event_count") > 0).select(
+        w["start"].alias("window_start"),
+        w["end"].alias("window_end"),
+        "tower_id",
+        "late_event_count",
+        *[f"late_{m}" for m, _ in KPI_METRICS],
+        *KPI_COLUMNS,
+    )

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.functions.measures import kpi_aggregates
+from cellpulse.functions.measures import exact_mean, kpi_aggregates
+from cellpulse.functions.rounding import round_half_even
 from cellpulse.functions.text import province_key, technology_key
 from cellpulse.functions.timestamps import utc_date
 
@@ -182,3 +183,46 @@ def unregistered_towers(silver: DataFrame, registry: DataFrame) -> DataFrame:
     )
     known = registry.select("tower_id").distinct()
     return towers.join(known, "tower_id", "left_anti")
+
+
+def registry_change_impact(silver: DataFrame, registry: DataFrame) -> DataFrame:
+    """Each tower's performance under a registry version against the version before it.
+
+    Events are summed per tower and version in force; every change then compares
+    two neighbouring rows.  Changes without events on either side are left out.
+    """
+    metrics = ("latency_ms", "packet_loss", "total_throughput")
+    versions = registry_intervals(registry)
+    in_force = (
+        (F.col("tower_id") == F.col("_reg_tower_id"))
+        & (F.col("publish_ts") >= F.col("_valid_from"))
+        & (F.col("_valid_to").isNull() | (F.col("publish_ts") < F.col("_valid_to")))
+    )
+    measured = silver.join(versions.select("_reg_tower_id", "_valid_from", "_valid_to"), in_force).groupBy(
+        "tower_id", F.col("_valid_from").alias("valid_from")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        *[round_half_even(exact_mean(m), 2).alias(f"avg_{m}") for m in metrics],
+    )
+    rows = registry_versions(registry).join(measured, ["tower_id", "valid_from"], "left").fillna(0, ["events"])
+    by_start = Window.partitionBy("tower_id").orderBy("valid_from")
+
+    def earlier(col: str) -> Column:
+        return F.lag(col).over(by_start)
+
+    changes = rows.select(
+        "tower_id",
+        "valid_from",
+        earlier("province").alias("old_province"),
+        F.col("province").alias("new_province"),
+        earlier("technology").alias("old_technology"),
+        F.col("technology").alias("new_technology"),
+        earlier("events").alias("events_before"),
+        F.col("events").alias("events_after"),
+        *[
+            column.alias(f"avg_{m}_{side}")
+            for m in metrics
+            for side, column in (("before", earlier(f"avg_{m}")), ("after", F.col(f"avg_{m}")))
+        ],
+    )
+    return changes.where(F.col("events_before") + F.col("events_after") > 0)

@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.measures import exact_mean, exact_sum, kpi_aggregates, share
 from cellpulse.functions.rounding import round_half_even
+from cellpulse.functions.text import technology_key
 from cellpulse.functions.timestamps import (
     floor_to_grain,
     hour_at_offset,
     seconds_between,
     utc_date,
 )
-from cellpulse.operators.enrich import PEAK_HOURS
-from cellpulse.operators.windows import window_of
+from cellpulse.operators.enrich import PEAK_HOURS, QUALITY_CLASSES as QUALITY_LIMITS
+from cellpulse.operators.windows import WINDOW, window_of
 
 QUALITY_CLASSES = ("Excellent", "Good", "Poor")
 SIGNAL_LEVELS = ("Excellent", "Good", "Poor")
@@ -312,3 +313,84 @@ def abnormal_towers(
         "baseline_stddev",
         ((F.col("value") - F.col("baseline_mean")) / F.col("baseline_stddev")).alias("z_score"),
     )
+
+
+def poor_quality_causes(silver: DataFrame) -> DataFrame:
+    """Per UTC publish date and tower, which limits of Good quality its Poor events miss.
+
+    The ``only_`` columns count events that miss this limit alone, and so would be
+    Good or better if it were mended.
+    """
+    _, min_download, max_latency, max_loss = QUALITY_LIMITS[-1]
+    misses = {
+        "low_download": F.col("download_mb") < min_download,
+        "high_latency": F.col("latency_ms") > max_latency,
+        "high_loss": F.col("packet_loss") > max_loss,
+    }
+    judged = silver.select(
+        utc_date(F.col("publish_ts")).alias("publish_date"),
+        "tower_id",
+        *[missed.alias(name) for name, missed in misses.items()],
+    )
+    missed = sum(F.col(name).cast("int") for name in misses)
+    return judged.where(missed > 0).groupBy("publish_date", "tower_id").agg(
+        F.count(F.lit(1)).alias("poor_events"),
+        *[F.count_if(F.col(name)).alias(name) for name in misses],
+        *[F.count_if(F.col(name) & (missed == 1)).alias(f"only_{name}") for name in misses],
+    )
+
+
+def tower_peer_benchmark(silver: DataFrame) -> DataFrame:
+    """Each tower's means against those of all events with the same technology and signal.
+
+    Events are first summed per tower, technology and signal level, so the
+    comparison only sees a few rows per tower.
+    """
+    metrics = ("latency_ms", "packet_loss", "total_throughput")
+    summed = silver.groupBy(
+        "tower_id", technology_key(F.col("technology")).alias("technology_key"), "signal_level"
+    ).agg(F.count(F.lit(1)).alias("_events"), *[exact_sum(m).alias(m) for m in metrics])
+    peers = Window.partitionBy("technology_key", "signal_level")
+    expected = summed.select(
+        "*",
+        *[
+            (F.col("_events") * (F.sum(m).over(peers) / F.sum("_events").over(peers))).alias(f"_{m}")
+            for m in metrics
+        ],
+    )
+    events = F.sum("_events")
+    return expected.groupBy("tower_id").agg(
+        events.alias("event_count"),
+        *[
+            (F.sum(source) / events).alias(f"{name}_{m}")
+            for m in metrics
+            for name, source in (("avg", m), ("expected", f"_{m}"))
+        ],
+    )
+
+
+def tower_incidents(abnormal: DataFrame, alerts: DataFrame, max_gap_minutes: int = 10) -> DataFrame:
+    """Flagged tower windows joined to incidents, with how often each kind was flagged.
+
+    ``abnormal`` and ``alerts`` are the results of ``abnormal_towers`` and
+    ``poor_quality_alerts``.  A flagged window belongs to the incident before it
+    when it starts at most ``max_gap_minutes`` after that one's last window.
+    """
+    kinds = ("latency", "packet_loss", "poor_quality")
+    flags = abnormal.select("tower_id", "window_start", "metric").unionByName(
+        alerts.select("tower_id", "window_start", F.lit("poor_quality").alias("metric"))
+    )
+    flagged = flags.groupBy("tower_id", "window_start").agg(
+        *[F.count_if(F.col("metric") == k).alias(f"{k}_flags") for k in kinds]
+    )
+    by_time = Window.partitionBy("tower_id").orderBy("window_start")
+    pause = seconds_between(F.col("window_start"), F.lag("window_start").over(by_time))
+    numbered = flagged.withColumn(
+        "_opens", F.coalesce(pause > max_gap_minutes * 60, F.lit(True)).cast("int")
+    ).withColumn("_incident", F.sum("_opens").over(by_time))
+    return numbered.groupBy("tower_id", "_incident").agg(
+        F.min("window_start").alias("incident_start"),
+        (F.max("window_start") + F.expr(f"INTERVAL {WINDOW}")).alias("incident_end"),
+        F.count(F.lit(1)).alias("flagged_windows"),
+        *[F.sum(f"{k}_flags").alias(f"{k}_flags") for k in kinds],
+    ).drop("_incident")

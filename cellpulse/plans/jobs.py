@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.operators import archive as A
-from cellpulse.operators import audience, quality, registry, reports, synthetic, windows
+from cellpulse.operators import audience, forecast, mobility, quality, registry, reports, synthetic, windows
 from cellpulse.operators import validation as V
 from cellpulse.operators.enrich import SILVER_COLUMNS, silver_events as silver_of
 from cellpulse.plans.backfill import backfill
@@ -154,6 +154,15 @@ def unregistered_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def registry_change_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tower's performance before and after a registry change."""
+    return registry.registry_change_impact(
+        _silver(spark, tables_dir, "publish_ts", "tower_id", "latency_ms", "packet_loss", "total_throughput"),
+        read_registry(spark, tables_dir),
+    )
+
+
+
 # -- reports --------------------------------------------------------------
 
 def tower_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -255,6 +264,44 @@ def latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audience.latency_quantiles(_silver(spark, tables_dir, "tower_id", "publish_ts", "latency_ms"))
 
 
+def poor_quality_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and tower, which metrics keep its events from Good quality."""
+    return reports.poor_quality_causes(
+        _silver(spark, tables_dir, "publish_ts", "tower_id", "download_mb", "latency_ms", "packet_loss")
+    )
+
+
+def tower_peer_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tower against all events of the same technology and signal level."""
+    return reports.tower_peer_benchmark(_silver(
+        spark, tables_dir, "tower_id", "technology", "signal_level", "latency_ms", "packet_loss", "total_throughput"
+    ))
+
+
+def tower_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents of towers, joined from abnormal and poor-quality minutes."""
+    silver = _stored(
+        _silver(spark, tables_dir, *KPI_INPUT, "tower_id", "network_quality"), new_run_folder(spark, "tower_incidents")
+    )
+    return reports.tower_incidents(
+        reports.abnormal_towers(windows.tower_kpi(silver)), reports.poor_quality_alerts(silver)
+    )
+
+
+def tower_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected events per tower for each hour of the next day."""
+    hourly = forecast.hourly_traffic(_silver(spark, tables_dir, "publish_ts", "tower_id"))
+    return forecast.tower_traffic_forecast(_stored(hourly, new_run_folder(spark, "tower_traffic_forecast")))
+
+
+def subscriber_tower_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subscriber and day, the towers seen in order and the tower changes."""
+    return mobility.subscriber_tower_handover(
+        _silver(spark, tables_dir, "subscriber_id", "event_id", "event_time", "publish_ts", "tower_id")
+    )
+
+
+
 # -- data quality ---------------------------------------------------------
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +344,14 @@ def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.late_messages(read_messages_in_arrival_order(spark, tables_dir))
 
 
+def tower_kpi_late_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per closed window and tower, what late messages add to the KPIs."""
+    return quality.tower_kpi_late_corrections(
+        _silver(spark, tables_dir, *KPI_INPUT, "tower_id"), late_messages(spark, tables_dir)
+    )
+
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
     """``df`` written to ``path`` and read back under its own schema."""
     df.write.mode("append").parquet(path)
