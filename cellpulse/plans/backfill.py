@@ -5,7 +5,9 @@ the tables they write.  Every window counts, the last one included, and no
 message is late.  Messages are merged by ``message_id``: those a table already
 holds stay, new ones are added, so parts of a day can be filled in one after
 another and a rerun, or a run after a crash, changes nothing twice.  Gold
-tables are made anew from all Silver rows of the dates that were touched.
+tables are made anew from all Silver rows of the dates that were touched, as a
+new revision of those dates.  No stored file is ever replaced or removed; earlier
+revisions may be deleted by whoever owns the tables.
 """
 
 from __future__ import annotations
@@ -19,11 +21,13 @@ from cellpulse.operators.validation import VALID_COLUMNS, decode, judge, parse,
 from cellpulse.operators.windows import time_kpi, tower_kpi
 from cellpulse.storage import new_run_folder
 from cellpulse.streaming.medallion import (
+    GOLD_DATES,
     Layout,
     bronze_frame,
     gold_events_frame,
     layer_schema,
     table_counts,
+    with_revision,
     with_window_date,
 )
 
@@ -39,13 +43,15 @@ def _held(spark: SparkSession, layout: Layout, name: str, dates: list) -> DataFr
     return spark.read.schema(schema).parquet(layout.table(name)).where(F.col("publish_date").isin(dates))
 
 
-def _replace_dates(df: DataFrame, path: str, partition: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition)
-        .parquet(path)
-    )
+def _revise(df: DataFrame, layout: Layout, name: str, dates: list) -> None:
+    """Write a Gold table's rows of ``dates`` as their next revision."""
+    spark, date, path = df.sparkSession, GOLD_DATES[name], layout.table(name)
+    schema = layer_schema(spark, name)
+    spark.createDataFrame([], schema).write.mode("append").partitionBy(date, "revision").parquet(path)
+    held = spark.read.schema(schema).parquet(path).where(F.col(date).isin(dates))
+    last = held.agg(F.max("revision")).first()[0]
+    revised = with_revision(df, 0 if last is None else last + 1)
+    revised.write.mode("append").partitionBy(date, "revision").parquet(path)
 
 
 def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFrame:
@@ -77,7 +83,7 @@ def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFr
     ), layout.table("rejects"))
 
     silver = _held(spark, layout, "silver", dates)
-    _replace_dates(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"), "publish_date")
-    _replace_dates(with_window_date(tower_kpi(silver)), layout.table("gold_tower_kpi"), "window_date")
-    _replace_dates(with_window_date(time_kpi(silver)), layout.table("gold_time_kpi"), "window_date")
+    _revise(gold_events_frame(silver, keep=("publish_date",)), layout, "gold_events", dates)
+    _revise(with_window_date(tower_kpi(silver)), layout, "gold_tower_kpi", dates)
+    _revise(with_window_date(time_kpi(silver)), layout, "gold_time_kpi", dates)
     return table_counts(spark, layout)

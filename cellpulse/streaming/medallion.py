@@ -142,11 +142,18 @@ def rejects_schema(spark: SparkSession) -> T.StructType:
     return refined_frames(bronze_frame(_empty_messages(spark)))[1].schema
 
 
-_PARTITIONS = {"gold_events": "publish_date", "gold_tower_kpi": "window_date", "gold_time_kpi": "window_date"}
+# Gold tables lie by date and, within it, by revision: a date that is computed
+# anew is written beside its earlier rows, and readers take the latest revision.
+GOLD_DATES = {"gold_events": "publish_date", "gold_tower_kpi": "window_date", "gold_time_kpi": "window_date"}
+
+
+def with_revision(gold: DataFrame, revision: int = 0) -> DataFrame:
+    """Gold rows marked with the revision of their date; streams write the first, 0."""
+    return gold.withColumn("revision", F.lit(revision))
 
 
 def layer_schema(spark: SparkSession, name: str) -> T.StructType:
-    """The declared columns of a written table, its partition date last."""
+    """The declared columns of a written table, those it is partitioned by last."""
     bronze = bronze_frame(_empty_messages(spark))
     silver, rejects = refined_frames(bronze)
     frames = {
@@ -164,17 +171,27 @@ def layer_schema(spark: SparkSession, name: str) -> T.StructType:
             [], "window struct<start:timestamp,end:timestamp>, tower_id string, event_count bigint, poor_events bigint"), 1, 0.5),
         "abnormal_towers": lambda: spark.createDataFrame([], ABNORMAL_SCHEMA),
     }
-    return frames[name]().schema
+    frame = frames[name]()
+    return (with_revision(frame) if name in GOLD_DATES else frame).schema
 
 
 def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """A written table under its declared schema; it may still be empty.
 
-    The dates that Gold tables are partitioned by are not among their columns;
-    filters on ``publish_date`` or ``window_date`` need ``spark.read`` on the table.
+    Of a Gold table, each date's latest revision is read.  Dates and revisions
+    are not among its columns; filters on ``publish_date`` or ``window_date``
+    need ``latest_revisions`` on the table.
     """
     table = spark.read.schema(layer_schema(spark, name)).parquet(layout.table(name))
-    return table.drop(_PARTITIONS[name]) if name in _PARTITIONS else table
+    if name not in GOLD_DATES:
+        return table
+    return latest_revisions(table, GOLD_DATES[name]).drop(GOLD_DATES[name], "revision")
+
+
+def latest_revisions(gold: DataFrame, date: str) -> DataFrame:
+    """The rows of each date's latest revision; the side sent to all tasks has one row a date."""
+    latest = gold.groupBy(date).agg(F.max("revision").alias("revision"))
+    return gold.join(F.broadcast(latest), [date, "revision"], "left_semi")
 
 
 def _read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -204,8 +221,8 @@ def start_refine(spark: SparkSession, layout: Layout, **trigger) -> list[Streami
 def start_gold_events(spark: SparkSession, layout: Layout, **trigger) -> StreamingQuery:
     """Silver -> Gold events under the declared 21-column schema."""
     silver = _read_stream(spark, layout.table("silver"), silver_schema(spark))
-    return _start(gold_events_frame(silver, keep=("publish_date",)), layout.table("gold_events"),
-                  layout.checkpoint("gold_events"), ("publish_date",), **trigger)
+    return _start(with_revision(gold_events_frame(silver, keep=("publish_date",))), layout.table("gold_events"),
+                  layout.checkpoint("gold_events"), ("publish_date", "revision"), **trigger)
 
 
 def _messages_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
@@ -233,15 +250,15 @@ def with_window_date(kpi: DataFrame) -> DataFrame:
 def start_tower_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold tower KPI, each closed window appended once."""
     kpi = window_kpi(_messages_with_watermark(spark, layout, delay), ["tower_id"])
-    return _start(with_window_date(kpi), layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"),
-                  ("window_date",), **trigger)
+    return _start(with_revision(with_window_date(kpi)), layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"),
+                  ("window_date", "revision"), **trigger)
 
 
 def start_time_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold time KPI, each closed window appended once."""
     kpi = window_kpi(_messages_with_watermark(spark, layout, delay), list(TIME_KEYS))
-    return _start(with_window_date(kpi), layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"),
-                  ("window_date",), **trigger)
+    return _start(with_revision(with_window_date(kpi)), layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"),
+                  ("window_date", "revision"), **trigger)
 
 
 def start_poor_quality_alerts(spark: SparkSession, layout: Layout, delay: str = DELAY,
