@@ -29,11 +29,16 @@ KPI_COLUMNS = ("event_count",) + tuple(out for _, out in KPI_METRICS)
 _LARGEST = 1e15
 
 
+def usual_decimal(c: Column) -> Column:
+    """A double as an exactly summable decimal; NULL for values too large to be one."""
+    return F.when(F.abs(c) < _LARGEST, c.cast("decimal(38,12)"))
+
+
 def exact_sum(col: str | Column) -> Column:
     """Order-independent sum of a double column (aggregate expression)."""
     c = F.col(col) if isinstance(col, str) else col
     usual = F.abs(c) < _LARGEST
-    exact = F.sum(F.when(usual, c.cast("decimal(38,12)"))).cast("double")
+    exact = F.sum(usual_decimal(c)).cast("double")
     beyond = F.sum(F.when(~usual, c))
     return F.when(beyond.isNull(), exact).otherwise(F.coalesce(exact, F.lit(0.0)) + beyond)
 

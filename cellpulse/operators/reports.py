@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellpulse.functions.measures import exact_mean, exact_sum, kpi_aggregates, share
+from cellpulse.functions.measures import exact_mean, exact_sum, kpi_aggregates, share, usual_decimal
 from cellpulse.functions.rounding import round_half_even
 from cellpulse.functions.text import technology_key
 from cellpulse.functions.timestamps import (
@@ -141,29 +141,29 @@ def alerts_from_counts(counted: DataFrame, min_events: int, threshold: float) ->
 def worst_towers_daily(silver: DataFrame, k: int = 10, min_events: int = 30) -> DataFrame:
     """Each UTC publish day, the ``k`` qualifying towers with the highest mean latency.
 
-    Ranking uses the exact mean (micro-unit sum over count, as a decimal), so
+    Ranking uses the exact mean (decimal sum over count), so
     equal means tie exactly and fall back to ``tower_id``.  The rank window
     is per day over one row per tower, so it stays small.
     """
-    micros = F.rint(F.col("latency_ms") * 1_000_000.0).try_cast("bigint")
+    latency = usual_decimal(F.col("latency_ms"))
     daily = silver.groupBy(
         utc_date(F.col("publish_ts")).alias("publish_date"), "tower_id"
     ).agg(
         F.count(F.lit(1)).alias("event_count"),
         exact_mean("latency_ms").alias("_mean"),
-        F.try_sum(micros).alias("_micros"),
-        F.count(micros).alias("_scaled"),
+        F.sum(latency).alias("_sum"),
+        F.count(latency).alias("_usual"),
     ).where(F.col("event_count") >= min_events)
     exact_key = F.when(
-        F.col("_scaled") == F.col("event_count"),
-        F.col("_micros").cast("decimal(38,0)") / F.col("event_count").cast("decimal(38,0)"),
+        F.col("_usual") == F.col("event_count"),
+        F.col("_sum") / F.col("event_count").cast("decimal(20,0)"),
     )
     ranked = daily.select(
         "*",
         F.row_number()
         .over(
             Window.partitionBy("publish_date").orderBy(
-                # A NULL key means the micro-unit sum overflowed: a huge mean.
+                # A NULL key means a value beyond exact decimals: a huge mean.
                 exact_key.desc_nulls_first(),
                 F.col("_mean").desc(),
                 F.col("tower_id").asc(),
