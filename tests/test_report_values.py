@@ -9,7 +9,7 @@ import pytest
 
 from cellpulse.operators import reports
 from cellpulse.plans import jobs
-from cellpulse.sources.tables import read_registry
+from cellpulse.sources.tables import read_messages, read_registry
 from tests.brute_force import METRICS, rounding_accepts
 
 MEASURES = METRICS + ("total_throughput",)
@@ -107,3 +107,29 @@ def test_worst_towers_rank_by_exact_means(spark):
     frame = spark.createDataFrame(rows, "publish_ts timestamp, tower_id string, latency_ms double")
     got = reports.worst_towers_daily(frame, k=3, min_events=3).orderBy("rank").collect()
     assert [tuple(r)[1:] for r in got] == [(1, "D", 3, 7.0), (2, "C", 3, 7.0), (3, "A", 4, 0.1)]
+
+
+def test_registry_provinces_hold_every_labelled_event(spark, sf0001, silver):
+    history = _grouped(jobs.tower_registry_history(spark, sf0001).collect(), lambda r: r.tower_id)
+    want = defaultdict(list)
+    for r in silver:
+        for v in history[r["tower_id"]]:
+            if v.valid_from <= r["publish_ts"] and (v.valid_to is None or r["publish_ts"] < v.valid_to):
+                want[r["publish_ts"].date(), v.province and _plain(v.province)].append(r)
+    got = {(r.publish_date, r.province_key): r for r in jobs.registry_province_kpi(spark, sf0001).collect() if r.province_key is not None}
+    assert got.keys() == {k for k in want if k[1] is not None}
+    for group, r in got.items():
+        assert r.event_count == len(want[group])
+        assert rounding_accepts(r.avg_latency_ms, sum(Fraction(x["latency_ms"]) for x in want[group]) / len(want[group]))
+
+
+def test_streamed_layers_hold_the_batch_rows(spark, sf0001, silver):
+    messages = {r.message_id: (r.publish_ts, bytes(r.data)) for r in read_messages(spark, sf0001).collect()}
+    bronze = jobs.bronze_ingest(spark, sf0001).collect()
+    assert len(bronze) == len(messages) and {r.message_id: (r.publish_ts, bytes(r.data)) for r in bronze} == messages
+    refined = jobs.silver_refine(spark, sf0001).collect()
+    assert len(refined) == len(silver) and {r.message_id: r.asDict() for r in refined} == {r["message_id"]: r for r in silver}
+    events = jobs.gold_events_load(spark, sf0001).collect()
+    columns = [c for c in events[0].asDict() if c != "timestamp"]
+    want = sorted(repr([r[c] for c in columns] + [r["event_time"]]) for r in silver)
+    assert sorted(repr([r[c] for c in columns] + [r["timestamp"]]) for r in events) == want
