@@ -2,8 +2,8 @@
 
 Token counts per source, language and topic are raked: each margin in turn is
 scaled to its target shares until all three hold.  The factors give every
-document a probability, and a hash of its id decides, so a rerun draws the
-same sample.
+document a weight: the copies expected of it in a sample of the wanted size.
+A hash of its id rounds the weight up or down, so a rerun draws the same sample.
 """
 
 from __future__ import annotations
@@ -66,15 +66,17 @@ def mix_documents(
     targets: Mapping[str, Mapping[str, float]] | None = None,
     topic: Column | None = None,
     seed: int = 7,
+    tokens: float | None = None,
 ) -> DataFrame:
-    """Every document with its probability and whether it was drawn.
+    """Every document with its weight and how many copies of it were drawn.
 
-    Returns ``(doc_id, source, lang, topic, n_tokens, probability, sampled)``.
+    Returns ``(doc_id, source, lang, topic, n_tokens, weight, copies)``.
     ``targets`` maps a margin to shares by category; a margin without targets
     gets tempered shares.  Beyond the ``CATEGORIES`` largest, the categories of
-    a margin are pooled as "(rest)" and share one factor.  The most wanted
-    combination has probability 1, so the expected tokens meet the targets
-    exactly.  Tokens are words between white space; a NULL or empty text has
+    a margin are pooled as "(rest)" and share one factor.  The sample holds
+    ``tokens`` tokens in expectation, by default as many as the documents; a
+    document of weight 2.3 is drawn two or three times, so a rare combination
+    that is much wanted takes nothing from the others.  Tokens are words between white space; a NULL or empty text has
     none and does not move the mix.  A NULL category is "(none)".  Repeated
     rows share their fate; other columns are ignored; an empty table gives none.
     """
@@ -92,9 +94,9 @@ def mix_documents(
     counted = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).where("n > 0").persist()
     for margin in MARGINS:
         top = counted.groupBy(margin).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), margin).limit(CATEGORIES).collect()
-        tokens = {r[margin]: float(r["n"]) for r in top}
+        have = {r[margin]: float(r["n"]) for r in top}
         goal = dict(targets.get(margin) or {})
-        names.append(sorted({*tokens, *goal} - {REST}) + [REST])
+        names.append(sorted({*have, *goal} - {REST}) + [REST])
         wanted.append(goal)
     pooled = [
         F.when(F.col(m).isin(n[:-1]), F.col(m)).otherwise(REST).alias(m) for m, n in zip(MARGINS, names)
@@ -114,16 +116,18 @@ def mix_documents(
     for axis, share in enumerate(shares):
         factors[axis] = np.where((share == 0) & (cells.sum() > 0) & bool(wanted[axis]), 0.0, factors[axis])
     product = factors[0][:, None, None] * factors[1][None, :, None] * factors[2][None, None, :]
-    greatest = float(product[cells > 0].max(initial=0)) or 1.0
+    drawn = float((cells * product).sum())
+    wanted_tokens = float(cells.sum()) if tokens is None else float(tokens)
 
-    chance = F.lit(1.0 / greatest)
+    weight = F.lit(wanted_tokens / drawn if drawn else 1.0)
     out = rows
     for margin, name, factor in zip(MARGINS, names, factors):
         table = spark.createDataFrame(list(zip(name, factor.tolist())), f"_{margin} string, _{margin}_factor double")
         key = F.when(F.col(margin).isin(name[:-1]), F.col(margin)).otherwise(REST)
         out = out.join(F.broadcast(table), key == F.col(f"_{margin}"), "left")
-        chance = chance * F.coalesce(f"_{margin}_factor", F.lit(1.0))
+        weight = weight * F.coalesce(f"_{margin}_factor", F.lit(1.0))
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
-    return out.withColumn("probability", F.least(chance, F.lit(1.0))).select(
-        "doc_id", *MARGINS, "n_tokens", "probability", (draw < F.col("probability")).alias("sampled")
+    whole = F.floor("weight")
+    return out.withColumn("weight", weight).select(
+        "doc_id", *MARGINS, "n_tokens", "weight", (whole + (draw < F.col("weight") - whole).cast("long")).alias("copies")
     )

@@ -33,9 +33,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents to the target shares of source, language and topic."""
-    drawn = mixing.mix_documents(docs).where("sampled").select("doc_id")
-    return docs.join(drawn, "doc_id", "left_semi").select(docs.columns)
+    """Sample documents to the target shares of source, language and topic; wanted ones may come several times."""
+    drawn = mixing.mix_documents(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    repeated = docs.join(drawn, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies")))
+    return repeated.select(docs.columns)
 
 
 def as_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

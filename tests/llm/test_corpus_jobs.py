@@ -205,14 +205,34 @@ def test_mix_meets_target_shares(spark, documents, nothing):
     rows = [(i, "w " * 10, "en" if i % 3 else "de", "a" if i % 2 else "b") for i in range(4000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
     mix = mixing.mix_documents(docs, {"lang": {"en": 0.5, "de": 0.5}, "source": {"a": 0.4, "b": 0.6}})
-    expected = {r[0]: r[1] for r in mix.groupBy("lang").agg(F.sum(F.col("probability") * F.col("n_tokens"))).collect()}
+    expected = {r[0]: r[1] for r in mix.groupBy("lang").agg(F.sum(F.col("weight") * F.col("n_tokens"))).collect()}
     assert expected["en"] == pytest.approx(expected["de"])
-    drawn = mix.where("sampled").agg(F.avg((F.col("source") == "a").cast("int"))).first()[0]
+    drawn = mix.agg(F.sum(F.when(F.col("source") == "a", F.col("copies"))) / F.sum("copies")).first()[0]
     assert abs(drawn - 0.4) < 0.05
     assert mixing.mix_documents(documents).count() == documents.count()
     assert mixing.mix_documents(nothing).count() == 0
 
 
+def test_a_rare_document_takes_nothing_from_the_others(spark):
+    rows = [(i, "w " * 10, "en", "a") for i in range(3000)]
+    rare = [(3000, "w " * 10, "de", "b")]
+    docs = spark.createDataFrame(rows + rare, "doc_id long, text string, lang string, source string")
+    mix = mixing.mix_documents(docs)
+    common = mix.where("lang = 'en'").agg(F.min("weight"), F.sum(F.least("copies", F.lit(1)))).first()
+    assert common[0] > 0.99 and common[1] > 2950
+    assert mix.where("lang = 'de'").first().copies >= 1
+    half = mixing.mix_documents(docs, tokens=15000).agg(F.sum(F.col("weight") * F.col("n_tokens"))).first()[0]
+    assert half == pytest.approx(15000)
+
+
+def test_wanted_documents_come_several_times(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    copies = {r.doc_id: r.copies for r in mixing.mix_documents(docs).collect() if r.copies}
+    mixed = corpus_pipeline.mixed(spark, docs, sf0001)
+    assert mixed.columns == docs.columns and max(copies.values()) > 1
+    assert Counter(r.doc_id for r in mixed.select("doc_id").collect()) == copies
+
+
 def test_confirmed_spans_match_the_plain_patterns(spark, nothing):
     # Made-up addresses and numbers.
     texts = [None, "", "é a.b@c.de_x@y.org, 10.0.0.256 and 1.2.3.4.5.6.7.8", "4539 1488 0343 6467 or 4539148803436468",
