@@ -1,8 +1,8 @@
 """Mixing documents to target shares of tokens by iterative proportional fitting.
 
 Token counts per source, language and topic are raked: each margin in turn is
-scaled to its target shares until all three hold.  The factors give every
-document a weight: the copies expected of it in a sample of the wanted size.
+scaled to its target shares until all three hold.  This gives every document
+a weight: the copies expected of it in a sample of the wanted size.
 A hash of its id rounds the weight up or down, so a rerun draws the same sample.
 """
 
@@ -14,10 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellpulse.llm.tables import keep
+
 MARGINS = ("source", "lang", "topic")
-CATEGORIES = 1000  # largest categories of a margin with a target of their own
 TEMPER = 0.9  # default targets are shares to this power: small categories gain
-REST = "(rest)"
+LOCAL_CELLS = 100_000  # combinations weighted in the driver; more are weighted by Spark jobs
+ROUNDS = 200
+SETTLED = 1e-9
 NONE = "(none)"
 
 
@@ -33,32 +36,84 @@ def text_form(text: Column) -> Column:
     )
 
 
-def tempered(tokens: Mapping[str, float]) -> dict[str, float]:
-    """Target shares that lift small categories a little."""
-    total = sum(tokens.values()) or 1.0
-    raised = {k: (v / total) ** TEMPER for k, v in tokens.items() if v > 0}
-    return {k: v / sum(raised.values()) for k, v in raised.items()}
+def _listed(cells: DataFrame, margin: str, shares: Mapping[str, float]) -> dict[str, float]:
+    """The wanted shares of categories that have tokens, scaled to a sum of 1."""
+    if not shares:
+        return {}
+    wanted = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in shares.items() if v > 0], f"{margin} string, share double")
+    found = cells.where("n > 0").select(margin).distinct().join(wanted, margin).collect()
+    total = sum(r.share for r in found)
+    return {r[margin]: r.share / total for r in found}
 
 
-def rake(cells: np.ndarray, targets: list[np.ndarray], rounds: int = 200) -> list[np.ndarray]:
-    """A factor per category of each margin, so that scaled cells meet all targets.
+def rake(categories: list[np.ndarray], tokens: np.ndarray, goals: list[dict[str, float]]) -> np.ndarray:
+    """A weight per combination, so that weighted tokens meet the shares of all margins.
 
-    ``cells`` holds tokens by source, language and topic.  A category without
-    tokens keeps factor 1.  If no scaling can meet all targets, the last
-    margin's hold exactly and the others as nearly as the rounds bring them.
+    ``categories`` has the combinations' names in each margin.  A margin without
+    goal gets tempered shares; categories that a goal leaves out get weight 0.
+    If no weights can meet all shares, the last margin's hold exactly and the
+    others as nearly as the rounds bring them.
     """
-    factors = [np.ones(n) for n in cells.shape]
-    for _ in range(rounds):
-        change = 0.0
-        for axis, target in enumerate(targets):
-            scaled = cells * factors[0][:, None, None] * factors[1][None, :, None] * factors[2][None, None, :]
-            now = scaled.sum(axis=tuple(a for a in range(3) if a != axis))
-            step = np.where((now > 0) & (target > 0), target * cells.sum() / np.where(now > 0, now, 1), 1.0)
-            factors[axis] *= step
-            change = max(change, float(np.abs(step - 1).max(initial=0)))
-        if change < 1e-9:
+    total, margins = tokens.sum(), []
+    for names, goal in zip(categories, goals):
+        name, code = np.unique(names, return_inverse=True)
+        have = np.bincount(code, tokens, minlength=len(name))
+        raised = np.where(have > 0, have, np.nan) ** TEMPER
+        share = np.array([goal.get(k, 0.0) for k in name]) if goal else raised / np.nansum(raised)
+        margins.append((code, share))
+    weight = np.ones(len(tokens))
+    for _ in range(ROUNDS):
+        before = weight
+        for code, share in margins:
+            now = np.bincount(code, tokens * weight, minlength=len(share))
+            step = np.where(now > 0, share * total / np.where(now > 0, now, 1), 1.0)
+            weight = weight * np.where(share == 0, 0.0, step)[code]
+        if np.all(np.abs(weight - before) <= SETTLED * (1 + before)):
+            break
+    return weight
+
+
+def rake_spread(cells: DataFrame, goals: list[dict[str, float]]) -> DataFrame:
+    """What ``rake`` does, for more combinations than one machine should hold."""
+    spark, shares = cells.sparkSession, []
+    total = float(cells.agg(F.sum("n")).first()[0])
+    for margin, goal in zip(MARGINS, goals):
+        have = cells.groupBy(margin).agg(F.sum("n").alias("have"))
+        if goal:
+            wanted = spark.createDataFrame(list(goal.items()), f"{margin} string, share double")
+            share = have.join(wanted, margin, "left").select(margin, F.coalesce("share", F.lit(0.0)).alias("share"))
+        else:
+            raised = have.select(margin, F.when(F.col("have") > 0, F.pow("have", F.lit(TEMPER))).alias("raised"))
+            share = raised.select(margin, (F.col("raised") / (raised.agg(F.sum("raised")).first()[0] or 1.0)).alias("share"))
+        shares.append(keep(share, "mix-shares"))
+    now, share = F.col("now"), F.col("share")
+    step = F.when(share == 0, 0.0).when(now > 0, share * total / now).otherwise(1.0)
+    cells = cells.select(*MARGINS, "n", F.lit(1.0).alias("before"), F.lit(1.0).alias("weight"))
+    for _ in range(ROUNDS):
+        cells = cells.withColumn("before", F.col("weight"))
+        for margin, wanted in zip(MARGINS, shares):
+            sums = cells.groupBy(margin).agg(F.sum(F.col("n") * F.col("weight")).alias("now")).join(wanted, margin)
+            moved = cells.join(sums, margin).withColumn("weight", F.col("weight") * step)
+            cells = keep(moved.select(*MARGINS, "n", "before", "weight"), "mix-cells")
+        if cells.where(F.abs(F.col("weight") - F.col("before")) > SETTLED * (1 + F.col("before"))).isEmpty():
             break
-    return factors
+    return cells.select(*MARGINS, "n", "weight")
+
+
+def _weights(cells: DataFrame, goals: list[dict[str, float]], wanted_tokens: float | None) -> DataFrame:
+    """``cells`` with a weight each, scaled to the wanted number of tokens."""
+    few = sorted(tuple(r) for r in cells.limit(LOCAL_CELLS + 1).collect())
+    if len(few) > LOCAL_CELLS:
+        spread = rake_spread(keep(cells, "mix-cells"), goals)
+        have, drawn = spread.agg(F.sum("n"), F.sum(F.col("n") * F.col("weight"))).first()
+        scale = (have if wanted_tokens is None else wanted_tokens) / drawn if drawn else 1.0
+        return spread.select(*MARGINS, (F.col("weight") * scale).alias("weight"))
+    tokens = np.array([r[3] for r in few], float)
+    weight = rake([np.array([r[i] for r in few], object) for i in range(3)], tokens, goals)
+    drawn = (tokens * weight).sum()
+    weight *= (tokens.sum() if wanted_tokens is None else wanted_tokens) / drawn if drawn else 1.0
+    rows = [(*r[:3], w) for r, w in zip(few, weight.tolist())]
+    return F.broadcast(cells.sparkSession.createDataFrame(rows, "source string, lang string, topic string, weight double"))
 
 
 def mix_documents(
@@ -72,8 +127,8 @@ def mix_documents(
 
     Returns ``(doc_id, source, lang, topic, n_tokens, weight, copies)``.
     ``targets`` maps a margin to shares by category; a margin without targets
-    gets tempered shares.  Beyond the ``CATEGORIES`` largest, the categories of
-    a margin are pooled as "(rest)" and share one factor.  The sample holds
+    gets tempered shares.  Every category has a target of its own,
+    however many there are.  The sample holds
     ``tokens`` tokens in expectation, by default as many as the documents; a
     document of weight 2.3 is drawn two or three times, so a rare combination
     that is much wanted takes nothing from the others.  Tokens are words between white space; a NULL or empty text has
@@ -89,45 +144,11 @@ def mix_documents(
         (text_form(text) if topic is None else F.coalesce(topic, F.lit(NONE))).alias("topic"),
         F.coalesce(F.size(F.filter(F.split(text, r"\s+"), lambda w: w != "")), F.lit(0)).cast("long").alias("n_tokens"),
     )
-    spark = documents.sparkSession
-    names, wanted = [], []
-    counted = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).where("n > 0").persist()
-    for margin in MARGINS:
-        top = counted.groupBy(margin).agg(F.sum("n").alias("n")).orderBy(F.desc("n"), margin).limit(CATEGORIES).collect()
-        have = {r[margin]: float(r["n"]) for r in top}
-        goal = dict(targets.get(margin) or {})
-        names.append(sorted({*have, *goal} - {REST}) + [REST])
-        wanted.append(goal)
-    pooled = [
-        F.when(F.col(m).isin(n[:-1]), F.col(m)).otherwise(REST).alias(m) for m, n in zip(MARGINS, names)
-    ]
-    cells = np.zeros([len(n) for n in names])
-    place = [{name: i for i, name in enumerate(n)} for n in names]
-    for r in counted.select(*pooled, "n").groupBy(*MARGINS).agg(F.sum("n").alias("n")).toLocalIterator():
-        cells[tuple(p[r[m]] for p, m in zip(place, MARGINS))] = r["n"]
-    counted.unpersist()
-    shares = []
-    for axis, (name, goal) in enumerate(zip(names, wanted)):
-        have = cells.sum(axis=tuple(a for a in range(3) if a != axis))
-        goal = {k: v for k, v in goal.items() if k in name and have[name.index(k)] > 0} or tempered(dict(zip(name, have)))
-        share = np.array([goal.get(n, 0.0) for n in name])
-        shares.append(share / share.sum() if share.sum() else share)
-    factors = rake(cells, shares)
-    for axis, share in enumerate(shares):
-        factors[axis] = np.where((share == 0) & (cells.sum() > 0) & bool(wanted[axis]), 0.0, factors[axis])
-    product = factors[0][:, None, None] * factors[1][None, :, None] * factors[2][None, None, :]
-    drawn = float((cells * product).sum())
-    wanted_tokens = float(cells.sum()) if tokens is None else float(tokens)
-
-    weight = F.lit(wanted_tokens / drawn if drawn else 1.0)
-    out = rows
-    for margin, name, factor in zip(MARGINS, names, factors):
-        table = spark.createDataFrame(list(zip(name, factor.tolist())), f"_{margin} string, _{margin}_factor double")
-        key = F.when(F.col(margin).isin(name[:-1]), F.col(margin)).otherwise(REST)
-        out = out.join(F.broadcast(table), key == F.col(f"_{margin}"), "left")
-        weight = weight * F.coalesce(f"_{margin}_factor", F.lit(1.0))
+    cells = rows.groupBy(*MARGINS).agg(F.sum("n_tokens").alias("n")).persist()
+    weights = _weights(cells, [_listed(cells, m, targets.get(m) or {}) for m in MARGINS], tokens)
+    cells.unpersist()
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     whole = F.floor("weight")
-    return out.withColumn("weight", weight).select(
+    return rows.join(weights, list(MARGINS)).select(
         "doc_id", *MARGINS, "n_tokens", "weight", (whole + (draw < F.col("weight") - whole).cast("long")).alias("copies")
     )

@@ -221,10 +221,29 @@ def test_a_rare_document_takes_nothing_from_the_others(spark):
     common = mix.where("lang = 'en'").agg(F.min("weight"), F.sum(F.least("copies", F.lit(1)))).first()
     assert common[0] > 0.99 and common[1] > 2950
     assert mix.where("lang = 'de'").first().copies >= 1
+    mix = mixing.mix_documents(docs, {"lang": {"en": 0.5, "de": 0.5}})  # no weights meet this and the sources' targets
+    assert abs(mix.where("lang = 'de'").first().copies - 1500) <= 1
     half = mixing.mix_documents(docs, tokens=15000).agg(F.sum(F.col("weight") * F.col("n_tokens"))).first()[0]
     assert half == pytest.approx(15000)
 
 
+def test_every_small_source_has_its_own_target(spark, monkeypatch):
+    # Made-up sources: 1500 small ones of two sizes and a large one.
+    rows = [(i, "w " * (10 if i % 2 else 40), "de" if i % 3 else "en", f"s{i // 2 % 1500}") for i in range(6000)]
+    rows += [(i, "w " * 20, "en" if i % 4 else "de", "large") for i in range(6000, 9000)] + [(9000, "", "fr", "s1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    wanted = {"source": {f"s{i}": 1 + i % 3 for i in range(1500)} | {"large": 1500}}
+    total = sum(wanted["source"].values())
+    mix = mixing.mix_documents(docs, wanted).persist()
+    tokens = mix.agg(F.sum("n_tokens")).first()[0]
+    got = dict(mix.groupBy("source").agg(F.sum(F.col("weight") * F.col("n_tokens"))).collect())
+    assert got == {k: pytest.approx(v / total * tokens, rel=1e-6) for k, v in wanted["source"].items()}
+    few = [{r.doc_id: r.weight for r in mixing.mix_documents(docs, t).collect()} for t in (wanted, {"lang": {"de": 1}})]
+    monkeypatch.setattr(mixing, "LOCAL_CELLS", 10)
+    many = [{r.doc_id: r.weight for r in mixing.mix_documents(docs, t).collect()} for t in (wanted, {"lang": {"de": 1}})]
+    assert many == [pytest.approx(f, rel=1e-6) for f in few] and len(few[0]) == len(rows)
+
+
 def test_wanted_documents_come_several_times(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     copies = {r.doc_id: r.copies for r in mixing.mix_documents(docs).collect() if r.copies}
