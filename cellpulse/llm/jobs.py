@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellpulse.llm import (
-    decontamination, jaccard_join, mixing, nearest_vectors, passage_dedup, personal_data, phrase_dedup, sharding,
+    collocations, decontamination, infill, jaccard_join, license_scan, mixing, nearest_vectors, passage_dedup, personal_data, phrase_dedup, sharding,
     token_files, toxicity,
 )
 from cellpulse.storage import new_run_folder
@@ -88,3 +88,34 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose 3-word shingles agree to 90 percent."""
     return jaccard_join.similar_documents(_table(spark, tables_dir, "documents"), percent=90, shingle=3)
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most stand together."""
+    return collocations.collocations(_table(spark, tables_dir, "documents"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which license phrases and notices each document holds."""
+    found = license_scan.scan_licenses(_table(spark, tables_dir, "documents"))
+    phrases = F.filter("matches", lambda m: m["exact"])
+    words = F.transform(phrases, lambda m: m["word"])
+
+    def labels(matches):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(matches, lambda m: m["label"]))), ",")
+
+    return found.select(
+        "doc_id", "n_words", F.size(phrases).cast("long").alias("n_base"), F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("matches")).alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["share"])), F.lit(0.0)).alias("score"),
+    )
+
+
+def infill_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reorder every document for fill-in-the-middle training; digests of the samples and of the restored texts."""
+    made = infill.fill_in_middle(_table(spark, tables_dir, "documents"))
+    restored = infill.restore(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
