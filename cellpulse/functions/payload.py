@@ -19,7 +19,8 @@ into a struct of ``is_object`` plus the eleven typed fields, with one
   or an array gives NULL.  Spark also reads the strings ``"+INF"``,
   ``"+Infinity"`` and ``"-INF"`` as infinities; those are turned back into
   NULL here.
-* A repeated key keeps its last value; unknown keys are ignored.
+* A repeated key keeps its last value; unknown keys, and keys inside nested
+  objects, are ignored.
 """
 
 from __future__ import annotations
@@ -94,16 +95,33 @@ def _ends_with_the_object(text: Column) -> Column:
 
 # A metric key that occurs twice, anywhere in the text.
 _REPEATED_METRIC = rf'(?s)"({"|".join(METRIC_FIELDS)})"\s*:.*"\1"\s*:'
+# Any string literal; of its content, only metric names and spelled-out numbers are kept.
+_TOLD_APART = "|".join(METRIC_FIELDS) + r"|NaN|[+-]?Infinity|[+-]INF"
+_LITERAL = rf'"(?:({_TOLD_APART})(?=")|(?:[^"\\]++|\\.)*+)"'
+_DEEPEST = 1000  # levels that the JSON reader accepts
 
 
-def _last_is_no_number(text: Column, name: str) -> Column:
+def _top_level(text: Column) -> Column:
+    """An object's own keys and values; each object or array among the values becomes ``~``.
+
+    Brackets that hold no others are replaced again and again, from the inside out.
+    """
+    flat = F.regexp_replace(F.regexp_replace(text, _LITERAL, '"$1"'), r"^\s*\{|\}\s*\z", "")
+    opened = F.length(flat) - F.length(F.translate(flat, "{[", ""))
+    return F.aggregate(
+        F.sequence(F.lit(0), F.least(opened, F.lit(_DEEPEST))), flat,
+        lambda rest, _: F.regexp_replace(rest, r"[\[{][^\[\]{}]*[\]}]", "~"),
+    )
+
+
+def _last_is_no_number(flat: Column, name: str) -> Column:
     """Whether the last value of key ``name`` is a boolean, object, array or plain string.
 
     Spark's reader keeps an earlier value of a repeated key when the last one
     does not convert; by the rule above the field is then NULL.
     """
     key = rf'"{name}"\s*:'
-    return text.rlike(rf'(?s){key}(?!.*{key})\s*(?:[tf\[{{]|"(?!(?:NaN|-?Infinity)"))')
+    return flat.rlike(rf'(?s){key}(?!.*{key})\s*(?:[tf~]|"(?!(?:NaN|-?Infinity)"))')
 
 
 def payload_fields(parsed: Column, text: Column) -> list[Column]:
@@ -126,12 +144,12 @@ def payload_fields(parsed: Column, text: Column) -> list[Column]:
     for name in PAYLOAD_FIELDS:
         value = F.when(is_object, one[name])
         if name in METRIC_FIELDS:
-            spelled_oddly = text.rlike(rf'"{name}"\s*:\s*{_EXTRA_INFINITY_STRINGS}')
+            spelled_oddly = _top_level(text).rlike(rf'"{name}"\s*:\s*{_EXTRA_INFINITY_STRINGS}')
             value = F.when(
                 F.abs(value) == float("inf"),
                 F.when(~spelled_oddly, value),
             ).otherwise(value)
-            value = F.when(~(repeated & _last_is_no_number(text, name)), value)
+            value = F.when(~F.when(repeated, _last_is_no_number(_top_level(text), name)).otherwise(F.lit(False)), value)
         fields.append(value.alias(name))
     return fields
 
