@@ -1,57 +1,73 @@
-"""Batch backfill of the whole medallion flow over stored messages.
-
-The same transforms as the streaming flow, run as batch jobs chained through
-the tables they write.  Every window counts, the last one included, and no
-message is late.  Messages are merged by ``message_id``: those a table already
-holds stay, new ones are added, so parts of a day can be filled in one after
-another and a rerun, or a run after a crash, changes nothing twice.  Gold
-tables are made anew from all Silver rows of the dates that were touched, as a
-new revision of those dates.  No stored file is ever replaced or removed; earlier
-revisions may be deleted by whoever owns the tables.
+"""Batch backfills into the tables of the medallion flow.
+
+The same transforms as the streaming flow, run as batch jobs.  A backfill adds
+what the tables do not hold yet, whether the stream or an earlier backfill wrote
+it: new messages, and the KPI rows of their dates that now cover more events,
+late messages and the last window included.  So parts of a day can be filled in
+one after another, and a rerun adds nothing.
+
+Each backfill writes to a folder of its own and is then named in one small file
+that all readers follow: they see all its tables or, after a crash, none.  No
+stored file is ever replaced or removed.  Run one backfill at a time, between runs
+of the stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellpulse.functions.timestamps import CLOCK_EVENT_TIME, CLOCK_LOCAL, utc_date
-from cellpulse.operators.enrich import enrich
-from cellpulse.operators.validation import VALID_COLUMNS, decode, judge, parse, unique_messages, valid_rows
-from cellpulse.operators.windows import time_kpi, tower_kpi
-from cellpulse.storage import new_run_folder
+from cellpulse.functions.measures import kpi_aggregates
+from cellpulse.functions.timestamps import utc_date
+from cellpulse.operators.archive import judge_archive, split_replay
+from cellpulse.operators.validation import unique_messages
+from cellpulse.operators.windows import window_kpi
 from cellpulse.streaming.medallion import (
-    GOLD_DATES,
+    KPI_KEYS,
+    PARTITIONS,
     Layout,
     bronze_frame,
-    gold_events_frame,
-    layer_schema,
+    commit_backfill,
+    committed_backfills,
+    gold_events_rows,
+    judged_frame,
+    new_backfill,
+    read_layer,
+    silver_of,
     table_counts,
-    with_revision,
+    table_parts,
     with_window_date,
 )
 
+_PLACE = ("file_name", "line_no")
+
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").partitionBy("publish_date").parquet(path)
+def _write(df: DataFrame, layout: Layout, run: str, name: str) -> DataFrame:
+    """``df`` as a table of this backfill, read back."""
+    path = layout.backfilled(run, name)
+    df.write.partitionBy(*PARTITIONS[name]).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _held(spark: SparkSession, layout: Layout, name: str, dates: list) -> DataFrame:
-    """Rows of a table for ``dates``; the table is made if it does not exist yet."""
-    schema = layer_schema(spark, name)
-    _append(spark.createDataFrame([], schema), layout.table(name))
-    return spark.read.schema(schema).parquet(layout.table(name)).where(F.col("publish_date").isin(dates))
+def _side_by_side(jobs: list[Callable[[], object]]) -> None:
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        for done in [pool.submit(job) for job in jobs]:
+            done.result()
 
 
-def _revise(df: DataFrame, layout: Layout, name: str, dates: list) -> None:
-    """Write a Gold table's rows of ``dates`` as their next revision."""
-    spark, date, path = df.sparkSession, GOLD_DATES[name], layout.table(name)
-    schema = layer_schema(spark, name)
-    spark.createDataFrame([], schema).write.mode("append").partitionBy(date, "revision").parquet(path)
-    held = spark.read.schema(schema).parquet(path).where(F.col(date).isin(dates))
-    last = held.agg(F.max("revision")).first()[0]
-    revised = with_revision(df, 0 if last is None else last + 1)
-    revised.write.mode("append").partitionBy(date, "revision").parquet(path)
+def _fuller(kpi: DataFrame, held: DataFrame | None, name: str) -> DataFrame:
+    """KPI rows that cover more events than those held for the same window and key."""
+    if held is None:
+        return kpi
+    keys = ("window_start", *KPI_KEYS[name])
+    held = held.select(*[F.col(k).alias(f"_{k}") for k in keys], F.col("event_count").alias("_events"))
+    same = F.col("event_count") <= F.col("_events")
+    for key in keys:
+        same = same & (F.col(key) == F.col(f"_{key}"))
+    return kpi.join(held, same, "left_anti")
 
 
 def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFrame:
@@ -59,31 +75,62 @@ def backfill(spark: SparkSession, messages: DataFrame, layout: Layout) -> DataFr
 
     Returns the row count of each table.
     """
+    run = new_backfill("messages")
     arrived = bronze_frame(messages)
     dates = [r[0] for r in arrived.select("publish_date").distinct().collect()]  # one row a day
-    known = _held(spark, layout, "bronze", dates).select("message_id")
-    _append(unique_messages(arrived.join(known, "message_id", "left_anti").select(arrived.columns)), layout.table("bronze"))
-
-    # Judge once what neither Silver nor the rejects hold yet; both read the result.
-    refined = _held(spark, layout, "silver", dates).select("message_id").unionByName(
-        _held(spark, layout, "rejects", dates).select("message_id")
-    )
-    new = _held(spark, layout, "bronze", dates).join(refined, "message_id", "left_anti")
-    judged = judge(parse(decode(new))).select(
-        *VALID_COLUMNS, CLOCK_LOCAL, CLOCK_EVENT_TIME, "publish_date", "reject_reason",
-        F.when(F.col("reject_reason").isNotNull(), F.col("text")).alias("raw_text"),
-    )
-    path = new_run_folder(spark, "judged-messages")
+    known = [t for t in table_parts(spark, layout, "bronze") if t is not None]
+    for table in known:
+        ids = table.where(F.col("publish_date").isin(dates)).select("message_id")
+        arrived = arrived.join(ids, "message_id", "left_anti").select(arrived.columns)
+    bronze = _write(unique_messages(arrived), layout, run, "bronze")
+    new = silver_of(_write(judged_frame(bronze), layout, run, "judged"))
+    silver = new
+    if known:
+        silver = new.unionByName(read_layer(spark, layout, "silver").where(F.col("publish_date").isin(dates)))
+
+    def write_kpi(name: str) -> Callable[[], object]:
+        kpi = with_window_date(window_kpi(silver, list(KPI_KEYS[name])))
+        held = read_layer(spark, layout, name) if known else None
+        return lambda: _write(_fuller(kpi, held, name), layout, run, name)
+
+    _side_by_side([lambda: _write(gold_events_rows(new), layout, run, "gold_events"), *map(write_kpi, KPI_KEYS)])
+    commit_backfill(spark, layout, run)
+    return table_counts(spark, layout)
+
+
+def backfill_archive(spark: SparkSession, archive: DataFrame, layout: Layout) -> None:
+    """Merge lines of the text archive into the same tables.
+
+    A line has no message id and no publish time, only the window of its file; its
+    date is that of the window.  Lines are told apart by file name and line number.
+    KPI rows of a window show only while no message falls in it.  Bring all files of
+    a window in one backfill.
+    """
+    held = committed_backfills(spark, layout, "archive")
+    for run in held:
+        known = spark.read.parquet(layout.backfilled(run, "bronze")).select(*_PLACE)
+        archive = archive.join(known, list(_PLACE), "left_anti").select(archive.columns)
+    run = new_backfill("archive")
+    judged = judge_archive(archive).withColumn("outcome", F.when(F.col("reject_reason").isNull(), "silver").otherwise("rejects"))
+    date = utc_date(F.col("window_start")).alias("publish_date")
+    ids = F.lit(None).cast("bigint").alias("message_id"), F.lit(None).cast("timestamp").alias("publish_ts")
+    path = layout.backfilled(run, "judged-lines")
     judged.write.parquet(path)
     judged = spark.read.schema(judged.schema).parquet(path)
-    silver = enrich(valid_rows(judged, keep_clock=True)).withColumn("publish_date", utc_date(F.col("publish_ts")))
-    _append(silver, layout.table("silver"))
-    _append(judged.where(F.col("reject_reason").isNotNull()).select(
-        "message_id", "publish_ts", "reject_reason", "raw_text", "publish_date"
-    ), layout.table("rejects"))
-
-    silver = _held(spark, layout, "silver", dates)
-    _revise(gold_events_frame(silver, keep=("publish_date",)), layout, "gold_events", dates)
-    _revise(with_window_date(tower_kpi(silver)), layout, "gold_tower_kpi", dates)
-    _revise(with_window_date(time_kpi(silver)), layout, "gold_time_kpi", dates)
-    return table_counts(spark, layout)
+    silver, rejects = split_replay(judged)
+    lines = archive.join(judged.select(*_PLACE, "window_start"), list(_PLACE)).select(
+        *ids, F.col("line").cast("binary").alias("data"), *_PLACE, date)
+    silver = silver.select("*", date, F.lit("silver").alias("outcome"))
+    rejects = rejects.select(*ids, *_PLACE, "window_start", "window_end", "reject_reason", "raw_text", date, F.lit("rejects").alias("outcome"))
+
+    def write_kpi(name: str) -> Callable[[], object]:
+        kpi = silver.groupBy("window_start", "window_end", *KPI_KEYS[name]).agg(*kpi_aggregates())
+        return lambda: _write(with_window_date(kpi), layout, run, name)
+
+    _side_by_side([
+        lambda: _write(lines, layout, run, "bronze"),
+        lambda: _write(silver.unionByName(rejects, allowMissingColumns=True), layout, run, "judged"),
+        lambda: _write(gold_events_rows(silver), layout, run, "gold_events"),
+        *map(write_kpi, KPI_KEYS),
+    ])
+    commit_backfill(spark, layout, run)

@@ -9,14 +9,18 @@ what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellpulse.functions.timestamps import utc_date
 from cellpulse.operators import archive as A
 from cellpulse.operators import audience, forecast, mobility, quality, registry, reports, synthetic, windows
 from cellpulse.operators import validation as V
 from cellpulse.operators.enrich import SILVER_COLUMNS, silver_events as silver_of
-from cellpulse.plans.backfill import backfill
+from cellpulse.plans.backfill import backfill, backfill_archive
+from cellpulse.plans.named_tables import gold_summary, publish_gold
 from cellpulse.sources import sinks
 from cellpulse.sources.tables import (
     MESSAGES,
@@ -27,6 +31,7 @@ from cellpulse.sources.tables import (
     table_path,
 )
 from cellpulse.storage import new_run_folder
+from cellpulse.streaming import archives
 from cellpulse.streaming import medallion as M
 
 
@@ -520,3 +525,37 @@ def stream_abnormal_towers(spark: SparkSession, tables_dir: str) -> DataFrame:
     layout = _streamed(spark, tables_dir, "stream_abnormal_towers")
     M.start_abnormal_towers(spark, layout).awaitTermination()
     return M.read_layer(spark, layout, "abnormal_towers")
+
+
+def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tower KPIs of stream, message backfill and older text archive as one history."""
+    layout = _streamed(spark, tables_dir, "kpi_history")
+    backfill(spark, read_messages(spark, tables_dir), layout)
+    backfill_archive(spark, read_archive(spark, tables_dir), layout)
+    keys = ("window_start", "window_end", "tower_id", "source")
+    history = M.kpi_history(spark, layout, "gold_tower_kpi")
+    return history.select(*keys, *[c for c in history.columns if c not in keys])
+
+
+def gold_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold published under table names: first without late messages, then their dates anew."""
+    root = new_run_folder(spark, "gold_named_tables")
+    silver = _stored(_silver(spark, tables_dir), f"{root}/silver")
+    late = _stored(late_messages(spark, tables_dir).where("is_valid").select("message_id", "publish_ts"), f"{root}/late")
+    database = f"gold_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{root}/{database}'")
+    publish_gold(silver.join(late, "message_id", "left_anti").select(silver.columns), database)
+    dates = [r[0] for r in late.select(utc_date(F.col("publish_ts"))).distinct().collect()]  # one row a day
+    publish_gold(silver.where(utc_date(F.col("publish_ts")).isin(dates)), database)
+    return gold_summary(spark, database)
+
+
+def stream_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stream archived as text by publish window; messages and lines per window."""
+    layout = M.Layout(new_run_folder(spark, "stream_archives"))
+    M.start_bronze(spark, table_path(tables_dir, MESSAGES), layout).awaitTermination()
+    for query in M.start_refine(spark, layout):
+        query.awaitTermination()
+    for query in archives.start_archives(spark, layout):
+        query.awaitTermination()
+    return archives.archive_counts(spark, layout)

@@ -2,11 +2,14 @@
 
 ::
 
-    messages -> bronze -+-> rejects -+------------------> reject counts, layer counts
-                        +-> silver -+-> gold events
-                        |           +-> gold tower KPI -> abnormal towers
-                        |           +-> gold time KPI
-                        |           +-> poor-quality alerts
+    messages -> bronze -> judged -+-> gold events
+                                  +-> gold tower KPI -> abnormal towers
+                                  +-> gold time KPI
+                                  +-> poor-quality alerts, reject counts, layer counts
+
+The judged table holds every message once parsed: Silver rows and rejects are
+its two ``outcome`` partitions, so both come from one parse, and one watermark
+over it covers every message, valid or not.
 
 Each arrow into a table is one streaming query with its own checkpoint and
 an exactly-once file sink, chained through the tables it writes.  Reading a
@@ -26,26 +29,30 @@ Broker redeliveries are removed at Bronze with a state that holds every
 That state grows with the messages: keep it in the RocksDB state store (see
 ``cellpulse.settings``), which holds it on disk.
 
-Tables are partitioned by UTC date; read them with ``read_layer``.
+Backfills add to the same tables (``cellpulse.plans.backfill``).  Tables are
+partitioned by UTC date; read them with ``read_layer``, which joins both parts.
 """
 
 from __future__ import annotations
 
+import math
+import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cellpulse.functions.timestamps import utc_date
-from cellpulse.operators.enrich import enrich
+from cellpulse.functions.timestamps import CLOCK_EVENT_TIME, CLOCK_LOCAL, utc_date
+from cellpulse.operators.enrich import SILVER_COLUMNS, enrich
 from cellpulse.operators.quality import reconcile_layers
 from cellpulse.operators.reports import alerts_from_counts
-from cellpulse.operators.validation import decode, judge, parse, valid_rows
+from cellpulse.operators.validation import VALID_COLUMNS, decode, judge, parse
 from cellpulse.operators.windows import TIME_KEYS, window_kpi, window_of
 from cellpulse.sources.tables import MESSAGE_SCHEMA, stream_messages
 
@@ -72,6 +79,14 @@ class Layout:
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
+    @property
+    def committed(self) -> str:
+        """Names of the backfills that readers may see, one small file each."""
+        return f"{self.root}/backfills/committed"
+
+    def backfilled(self, run: str, name: str) -> str:
+        return f"{self.root}/backfills/{run}/{name}"
+
 
 def _start(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = (),
            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
@@ -105,17 +120,31 @@ def bronze_frame(messages: DataFrame) -> DataFrame:
     )
 
 
-def refined_frames(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(silver, rejects)`` of a Bronze frame (batch or stream), one parse each."""
+_IDS = ("message_id", "publish_ts")
+
+
+def judged_frame(bronze: DataFrame) -> DataFrame:
+    """Every Bronze message parsed once: its Silver columns, or why it is rejected and its text."""
     judged = judge(parse(decode(bronze)))
-    silver = enrich(valid_rows(judged, keep_clock=True)).withColumn(
-        "publish_date", utc_date(F.col("publish_ts"))
+    valid = F.col("reject_reason").isNull()
+    fields = [c for c in (*VALID_COLUMNS, CLOCK_LOCAL, CLOCK_EVENT_TIME) if c not in _IDS]
+    known = judged.select(
+        *_IDS, *[F.when(valid, F.col(c)).alias(c) for c in fields], "reject_reason", F.when(~valid, F.col("text")).alias("raw_text")
     )
-    rejects = judged.where(F.col("reject_reason").isNotNull()).select(
-        "message_id", "publish_ts", "reject_reason", F.col("text").alias("raw_text"),
-        utc_date(F.col("publish_ts")).alias("publish_date"),
+    return enrich(known, keep=("reject_reason", "raw_text")).select(
+        *_IDS, *[F.when(valid, F.col(c)).alias(c) for c in SILVER_COLUMNS if c not in _IDS], "reject_reason", "raw_text",
+        utc_date(F.col("publish_ts")).alias("publish_date"), F.when(valid, "silver").otherwise("rejects").alias("outcome"),
     )
-    return silver, rejects
+
+
+def silver_of(judged: DataFrame) -> DataFrame:
+    """The Silver rows of a judged table."""
+    return judged.where("outcome = 'silver'").select(*SILVER_COLUMNS, "publish_date")
+
+
+def rejects_of(judged: DataFrame) -> DataFrame:
+    """The rejected messages of a judged table, with the first rule they fail."""
+    return judged.where("outcome = 'rejects'").select(*_IDS, "reject_reason", "raw_text", "publish_date")
 
 
 def gold_events_frame(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -130,39 +159,42 @@ def gold_events_frame(silver: DataFrame, keep: tuple[str, ...] = ()) -> DataFram
     )
 
 
-def bronze_schema(spark: SparkSession) -> T.StructType:
-    return bronze_frame(_empty_messages(spark)).schema
-
+# What a table is partitioned by.
+PARTITIONS = {
+    "bronze": ("publish_date",), "judged": ("publish_date", "outcome"), "gold_events": ("publish_date",),
+    "gold_tower_kpi": ("window_date",), "gold_time_kpi": ("window_date",),
+}
+KPI_KEYS = {"gold_tower_kpi": ("tower_id",), "gold_time_kpi": TIME_KEYS}
 
-def silver_schema(spark: SparkSession) -> T.StructType:
-    return refined_frames(bronze_frame(_empty_messages(spark)))[0].schema
 
+def gold_events_rows(silver: DataFrame) -> DataFrame:
+    """Gold events as stored: the declared columns, and the message behind them."""
+    return gold_events_frame(silver, keep=("message_id", "publish_date"))
 
-def rejects_schema(spark: SparkSession) -> T.StructType:
-    return refined_frames(bronze_frame(_empty_messages(spark)))[1].schema
 
+_schemas: dict[str, T.StructType] = {}
 
-# Gold tables lie by date and, within it, by revision: a date that is computed
-# anew is written beside its earlier rows, and readers take the latest revision.
-GOLD_DATES = {"gold_events": "publish_date", "gold_tower_kpi": "window_date", "gold_time_kpi": "window_date"}
 
+def layer_schema(spark: SparkSession, name: str) -> T.StructType:
+    """The declared columns of a written table, those it is partitioned by last.
 
-def with_revision(gold: DataFrame, revision: int = 0) -> DataFrame:
-    """Gold rows marked with the revision of their date; streams write the first, 0."""
-    return gold.withColumn("revision", F.lit(revision))
+    They follow from the transforms, whose analysis takes long, so each is derived once.
+    """
+    if name not in _schemas:
+        _schemas[name] = _derived_schema(spark, name)
+    return _schemas[name]
 
 
-def layer_schema(spark: SparkSession, name: str) -> T.StructType:
-    """The declared columns of a written table, those it is partitioned by last."""
+def _derived_schema(spark: SparkSession, name: str) -> T.StructType:
     bronze = bronze_frame(_empty_messages(spark))
-    silver, rejects = refined_frames(bronze)
+    judged = judged_frame(bronze) if name == "judged" else None if name == "bronze" else spark.createDataFrame(
+        [], layer_schema(spark, "judged"))
     frames = {
         "bronze": lambda: bronze,
-        "silver": lambda: silver,
-        "rejects": lambda: rejects,
-        "gold_events": lambda: gold_events_frame(silver, keep=("publish_date",)),
-        "gold_tower_kpi": lambda: with_window_date(window_kpi(silver, ["tower_id"])),
-        "gold_time_kpi": lambda: with_window_date(window_kpi(silver, list(TIME_KEYS))),
+        "judged": lambda: judged,
+        "gold_events": lambda: gold_events_rows(silver_of(judged)),
+        "gold_tower_kpi": lambda: with_window_date(window_kpi(silver_of(judged), ["tower_id"])),
+        "gold_time_kpi": lambda: with_window_date(window_kpi(silver_of(judged), list(TIME_KEYS))),
         "reject_counts": lambda: spark.createDataFrame(
             [], "window_start timestamp, reject_reason string, rejected bigint"),
         "layer_counts": lambda: spark.createDataFrame(
@@ -171,27 +203,86 @@ def layer_schema(spark: SparkSession, name: str) -> T.StructType:
             [], "window struct<start:timestamp,end:timestamp>, tower_id string, event_count bigint, poor_events bigint"), 1, 0.5),
         "abnormal_towers": lambda: spark.createDataFrame([], ABNORMAL_SCHEMA),
     }
-    frame = frames[name]()
-    return (with_revision(frame) if name in GOLD_DATES else frame).schema
+    return frames[name]().schema
 
 
-def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
-    """A written table under its declared schema; it may still be empty.
+def _stored_or_none(read, *paths: str) -> DataFrame | None:
+    try:
+        return read(*paths)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
-    Of a Gold table, each date's latest revision is read.  Dates and revisions
-    are not among its columns; filters on ``publish_date`` or ``window_date``
-    need ``latest_revisions`` on the table.
-    """
-    table = spark.read.schema(layer_schema(spark, name)).parquet(layout.table(name))
-    if name not in GOLD_DATES:
-        return table
-    return latest_revisions(table, GOLD_DATES[name]).drop(GOLD_DATES[name], "revision")
+
+def committed_backfills(spark: SparkSession, layout: Layout, kind: str = "") -> list[str]:
+    """Names of the finished backfills, a few short strings; ``kind`` starts their names."""
+    runs = _stored_or_none(spark.read.text, layout.committed)
+    return [] if runs is None else sorted(r[0] for r in runs.distinct().collect() if r[0].startswith(kind))
 
 
-def latest_revisions(gold: DataFrame, date: str) -> DataFrame:
-    """The rows of each date's latest revision; the side sent to all tasks has one row a date."""
-    latest = gold.groupBy(date).agg(F.max("revision").alias("revision"))
-    return gold.join(F.broadcast(latest), [date, "revision"], "left_semi")
+def new_backfill(kind: str) -> str:
+    return f"{kind}-{uuid.uuid4().hex[:12]}"
+
+
+def commit_backfill(spark: SparkSession, layout: Layout, run: str) -> None:
+    """Show all tables of a backfill to readers at once: one file, put in place by one rename."""
+    spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(layout.committed)
+
+
+def table_parts(spark: SparkSession, layout: Layout, name: str, kind: str = "") -> tuple[DataFrame | None, DataFrame | None]:
+    """What the stream and what finished backfills wrote to a table; None where there is nothing."""
+    reader = spark.read.schema(layer_schema(spark, name))
+    streamed = _stored_or_none(reader.parquet, layout.table(name))
+    backfilled = None
+    for run in committed_backfills(spark, layout, kind):  # each is read as a table of its own
+        part = reader.parquet(layout.backfilled(run, name))
+        backfilled = part if backfilled is None else backfilled.unionByName(part)
+    return streamed, backfilled
+
+
+def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """A written table under its declared columns, each row once; it may still be empty.
+
+    Stream and backfills may both have brought a message: its copy from the
+    backfill is read.  KPI rows are those of ``kpi_history``.
+    """
+    if name in ("silver", "rejects"):
+        return {"silver": silver_of, "rejects": rejects_of}[name](read_layer(spark, layout, "judged"))
+    if name in KPI_KEYS:
+        return kpi_history(spark, layout, name).drop("source")
+    streamed, backfilled = table_parts(spark, layout, name)
+    if streamed is not None and backfilled is not None:
+        streamed = streamed.join(backfilled.select("message_id"), "message_id", "left_anti").select(streamed.columns)
+        table = streamed.unionByName(backfilled)
+    else:
+        table = next((t for t in (streamed, backfilled) if t is not None), None)
+        if table is None:
+            table = spark.createDataFrame([], layer_schema(spark, name))
+    return table.select(*GOLD_EVENT_COLUMNS) if name == "gold_events" else table
+
+
+def kpi_history(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
+    """The current row of each window and key, and its ``source``: messages or archive.
+
+    Streams and backfills only add rows.  Messages are never taken away from a
+    window, so of several rows the one over the most events is the latest.  A
+    window with any message, valid or not, is taken from messages alone.
+    """
+    keys = ("window_start", "window_end", *KPI_KEYS[name])
+    schema = layer_schema(spark, name)
+    streamed, messages = table_parts(spark, layout, name, "messages")
+    rows = spark.createDataFrame([], schema) if streamed is None else streamed
+    if messages is not None:
+        rest = [c for c in rows.columns if c not in keys]
+        rows = rows.unionByName(messages).groupBy(*keys).agg(
+            F.max_by(F.struct(*rest), "event_count").alias("row")).select(*keys, "row.*")
+    rows = rows.withColumn("source", F.lit("messages"))
+    _, archive = table_parts(spark, layout, name, "archive")
+    if archive is not None:
+        filled = read_layer(spark, layout, "bronze").select(window_of()["start"].alias("window_start")).distinct()
+        rows = rows.unionByName(archive.join(filled, "window_start", "left_anti").withColumn("source", F.lit("archive")))
+    return rows.select(*[c for c in schema.names if c != "window_date"], "source")
 
 
 def _read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -209,37 +300,29 @@ def start_bronze(spark: SparkSession, source: str, layout: Layout,
 
 
 def start_refine(spark: SparkSession, layout: Layout, **trigger) -> list[StreamingQuery]:
-    """Bronze -> Silver and Bronze -> rejects, two queries with their own checkpoints."""
-    bronze = _read_stream(spark, layout.table("bronze"), bronze_schema(spark))
-    silver, rejects = refined_frames(bronze)
-    return [
-        _start(silver, layout.table("silver"), layout.checkpoint("silver"), ("publish_date",), **trigger),
-        _start(rejects, layout.table("rejects"), layout.checkpoint("rejects"), ("publish_date",), **trigger),
-    ]
+    """Bronze -> judged messages: Silver and rejects, from one parse."""
+    bronze = _read_stream(spark, layout.table("bronze"), layer_schema(spark, "bronze"))
+    return [_start(judged_frame(bronze), layout.table("judged"), layout.checkpoint("judged"), PARTITIONS["judged"], **trigger)]
+
+
+def _read_judged(spark: SparkSession, layout: Layout) -> DataFrame:
+    return _read_stream(spark, layout.table("judged"), layer_schema(spark, "judged"))
 
 
 def start_gold_events(spark: SparkSession, layout: Layout, **trigger) -> StreamingQuery:
     """Silver -> Gold events under the declared 21-column schema."""
-    silver = _read_stream(spark, layout.table("silver"), silver_schema(spark))
-    return _start(with_revision(gold_events_frame(silver, keep=("publish_date",))), layout.table("gold_events"),
-                  layout.checkpoint("gold_events"), ("publish_date", "revision"), **trigger)
+    return _start(gold_events_rows(silver_of(_read_judged(spark, layout))), layout.table("gold_events"),
+                  layout.checkpoint("gold_events"), PARTITIONS["gold_events"], **trigger)
 
 
 def _messages_with_watermark(spark: SparkSession, layout: Layout, delay: str) -> DataFrame:
-    """Silver and reject rows as one stream, watermarked on ``publish_ts``.
+    """All judged messages, watermarked on ``publish_ts``.
 
-    Every message is in exactly one of the two tables, so the watermark
-    (largest publish time seen minus ``delay``) covers all messages, valid
-    or not, and windows close at the same point for every output.
+    Silver rows and rejects come in the same order from one table, so no window
+    closes before all its messages are counted, and windows close at the same
+    point for every output.
     """
-    silver = _read_stream(spark, layout.table("silver"), silver_schema(spark))
-    rejects = _read_stream(spark, layout.table("rejects"), rejects_schema(spark)).select(
-        "message_id", "publish_ts", "reject_reason"
-    )
-    both = silver.withColumn("reject_reason", F.lit(None).cast("string")).unionByName(
-        rejects, allowMissingColumns=True
-    )
-    return both.withWatermark("publish_ts", delay)
+    return _read_judged(spark, layout).withWatermark("publish_ts", delay)
 
 
 def with_window_date(kpi: DataFrame) -> DataFrame:
@@ -250,15 +333,15 @@ def with_window_date(kpi: DataFrame) -> DataFrame:
 def start_tower_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold tower KPI, each closed window appended once."""
     kpi = window_kpi(_messages_with_watermark(spark, layout, delay), ["tower_id"])
-    return _start(with_revision(with_window_date(kpi)), layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"),
-                  ("window_date", "revision"), **trigger)
+    return _start(with_window_date(kpi), layout.table("gold_tower_kpi"), layout.checkpoint("gold_tower_kpi"),
+                  PARTITIONS["gold_tower_kpi"], **trigger)
 
 
 def start_time_kpi(spark: SparkSession, layout: Layout, delay: str = DELAY, **trigger) -> StreamingQuery:
     """Silver -> Gold time KPI, each closed window appended once."""
     kpi = window_kpi(_messages_with_watermark(spark, layout, delay), list(TIME_KEYS))
-    return _start(with_revision(with_window_date(kpi)), layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"),
-                  ("window_date", "revision"), **trigger)
+    return _start(with_window_date(kpi), layout.table("gold_time_kpi"), layout.checkpoint("gold_time_kpi"),
+                  PARTITIONS["gold_time_kpi"], **trigger)
 
 
 def start_poor_quality_alerts(spark: SparkSession, layout: Layout, delay: str = DELAY,
@@ -315,6 +398,16 @@ _HISTORY_SCHEMA = T.StructType([
 _ABNORMAL_METRICS = (("latency", "avg_latency_ms"), ("packet_loss", "avg_packet_loss"))
 
 
+def sample_deviation(values: list[float]) -> float:
+    """Standard deviation as Spark's ``stddev`` finds it, value by value; exactly 0 for equal values."""
+    mean = squares = 0.0
+    for n, value in enumerate(values, 1):
+        change = value - mean
+        mean += change / n
+        squares += change * (change - change / n)
+    return math.sqrt(squares / (len(values) - 1)) if len(values) > 1 else math.nan
+
+
 def abnormal_tower_flags(lookback: int, z: float, min_history: int):
     """Per-tower state function: flag each new KPI row against the stored history.
 
@@ -335,9 +428,9 @@ def abnormal_tower_flags(lookback: int, z: float, min_history: int):
             rows["window_start"], rows["avg_latency_ms"], rows["avg_packet_loss"]
         ):
             for name, value in (("latency", lat_v), ("packet_loss", loss_v)):
-                past = pd.Series(history[name], dtype="float64").dropna()
+                past = [v for v in history[name] if v is not None]
                 if len(past) >= min_history and pd.notna(value):
-                    mean, sd = float(past.mean()), float(past.std(ddof=1))
+                    mean, sd = sum(past) / len(past), sample_deviation(past)
                     if sd > 0 and value > mean + z * sd:
                         out.append((window_start, tower_id, name, float(value), mean, sd,
                                     (float(value) - mean) / sd))
@@ -374,8 +467,7 @@ def run_medallion(spark: SparkSession, source: str, layout: Layout, delay: str =
 
     Each query is an ``availableNow`` run: it consumes everything new since
     its checkpoint and stops, so calling this again picks up where it ended.
-    Queries reading the same table run side by side: Silver with rejects,
-    then Gold events with both KPI tables.
+    Gold events and both KPI tables read the same table and are made side by side.
     """
     _run(start_bronze(spark, source, layout, max_files_per_trigger=max_files_per_trigger))
     _run_all(start_refine(spark, layout))

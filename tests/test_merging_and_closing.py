@@ -29,12 +29,12 @@ def test_backfill_by_parts_equals_one_run(spark):
     whole = messages_df(spark, texts, step_seconds=20)
     parts, full = (M.Layout(new_run_folder(spark, "backfill-test")) for _ in range(2))
     backfill(spark, whole.where("message_id <= 5"), parts)
-    files = {f for t in TABLES for f in spark.read.parquet(parts.table(t)).inputFiles()}
+    files = {f for t in TABLES for f in M.read_layer(spark, parts, t).inputFiles()}
     backfill(spark, whole.where("message_id >= 5"), parts)  # message 5 comes again
     backfill(spark, whole, full)
     assert _rows(spark, parts) == _rows(spark, full)
     assert len(_rows(spark, full)["bronze"]) == 12
-    assert files <= {f for t in TABLES for f in spark.read.parquet(parts.table(t)).inputFiles()}  # nothing was removed
+    assert files <= {f for t in TABLES for f in M.read_layer(spark, parts, t).inputFiles()}  # nothing was removed
 
 
 @pytest.mark.parametrize("texts", [[event_text()], ["no object"], []])
