@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.measures import kpi_aggregates
 from cellpulse.functions.timestamps import utc_date
-from cellpulse.operators.archive import judge_archive, split_replay
+from cellpulse.operators.archive import judge_archive, repeated_lines, split_replay
 from cellpulse.operators.validation import unique_messages
 from cellpulse.operators.windows import window_kpi
 from cellpulse.streaming.medallion import (
@@ -106,8 +106,9 @@ def backfill_archive(spark: SparkSession, archive: DataFrame, layout: Layout) ->
     KPI rows of a window show only while no message falls in it.  Bring all files of
     a window in one backfill.
     """
-    held = committed_backfills(spark, layout, "archive")
-    for run in held:
+    # Repeats are judged against all lines, before those already held are left out.
+    archive = archive.join(repeated_lines(archive), list(_PLACE), "left_anti").select(archive.columns)
+    for run in committed_backfills(spark, layout, "archive"):
         known = spark.read.parquet(layout.backfilled(run, "bronze")).select(*_PLACE)
         archive = archive.join(known, list(_PLACE), "left_anti").select(archive.columns)
     run = new_backfill("archive")
