@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from cellpulse.functions.timestamps import utc_date
 from cellpulse.operators import archive as A
-from cellpulse.operators import audience, forecast, mobility, quality, registry, reports, synthetic, windows
+from cellpulse.operators import (
+    audience, forecast, mobility, outages, patterns, quality, registry, reports, summaries, synthetic, windows,
+)
 from cellpulse.operators import validation as V
 from cellpulse.operators.enrich import SILVER_COLUMNS, silver_events as silver_of
 from cellpulse.plans.backfill import backfill, backfill_archive
@@ -31,7 +33,7 @@ from cellpulse.sources.tables import (
     table_path,
 )
 from cellpulse.storage import new_run_folder
-from cellpulse.streaming import archives
+from cellpulse.streaming import archives, revisions
 from cellpulse.streaming import medallion as M
 
 
@@ -299,6 +301,31 @@ def tower_traffic_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.tower_traffic_forecast(_stored(hourly, new_run_folder(spark, "tower_traffic_forecast")))
 
 
+def tower_period_kpi(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tower KPIs of every hour, day and month, from stored minute summaries alone."""
+    path = new_run_folder(spark, "tower_summaries")
+    summaries.add_summaries(_silver(spark, tables_dir, *KPI_INPUT, "tower_id", "subscriber_id"), path)
+    return summaries.tower_period_kpi(summaries.read_summaries(spark, path))
+
+
+def province_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods when two or more towers of a province had incidents at once."""
+    incidents = _stored(tower_incidents(spark, tables_dir), new_run_folder(spark, "province_incidents"))
+    return outages.province_incidents(incidents, read_registry(spark, tables_dir))
+
+
+def tower_change_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours from which on a tower's performance stayed at a new level."""
+    return patterns.tower_change_points(_silver(spark, tables_dir, "publish_ts", "tower_id", *patterns.CHANGE_METRICS))
+
+
+def tower_daily_pattern_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tower hour judged by the same hour of earlier days."""
+    return patterns.tower_daily_pattern_anomalies(
+        _silver(spark, tables_dir, "publish_ts", "tower_id", *patterns.PATTERN_METRICS)
+    )
+
+
 def subscriber_tower_handover(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscriber and day, the towers seen in order and the tower changes."""
     return mobility.subscriber_tower_handover(
@@ -490,6 +517,16 @@ def time_kpi_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.read_layer(spark, layout, "gold_time_kpi")
 
 
+def tower_kpi_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed tower KPIs with late messages counted: the latest revision of each closed window."""
+    layout = M.Layout(new_run_folder(spark, "tower_kpi_revisions"))
+    M.start_bronze(spark, table_path(tables_dir, MESSAGES), layout).awaitTermination()
+    for query in M.start_refine(spark, layout):
+        query.awaitTermination()
+    revisions.start_tower_kpi_revisions(spark, layout).awaitTermination()
+    return revisions.tower_kpi_revisions(spark, layout)
+
+
 def stream_reject_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected messages per closed window and reason, from the stream."""
     layout = M.Layout(new_run_folder(spark, "stream_reject_counts"))

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Broker messages: one row per delivery.
@@ -40,6 +41,18 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
+# Rows as a Kafka source gives them.
+BROKER_SCHEMA = T.StructType(
+    [
+        T.StructField("key", T.BinaryType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+    ]
+)
+
 MESSAGES = "tower_messages"
 ARCHIVE = "bronze_archive"
 REGISTRY = "tower_registry"
@@ -118,3 +131,38 @@ def stream_messages(spark: SparkSession, path: str, max_files_per_trigger: int |
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def stream_broker_rows(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Streaming read of broker rows stored as Parquet under the folder ``path``."""
+    reader = spark.readStream.schema(BROKER_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path)
+
+
+def broker_messages(rows: DataFrame, topic: str, partitions: int) -> DataFrame:
+    """The messages of one topic, numbered by where the broker keeps them.
+
+    ``rows`` has the columns of ``BROKER_SCHEMA``, as ``spark.readStream`` gives
+    them for the format ``kafka``.  ``message_id`` is ``offset * partitions +
+    partition``, so it is unique within the topic and leads back to both.
+    ``partitions`` must stay the same for a deployment: choose the most the
+    topic may ever have.  A higher partition number fails the query.  A NULL
+    value is kept as an empty message.
+    """
+    known = F.when(F.col("partition") < partitions, F.col("partition")).otherwise(
+        F.raise_error(F.lit(f"more than {partitions} partitions in topic {topic}")).cast("int"))
+    return rows.where(F.col("topic") == topic).select(
+        (F.col("offset") * partitions + known).alias("message_id"),
+        F.col("timestamp").alias("publish_ts"),
+        F.coalesce("value", F.lit(b"")).alias("data"),
+    )
+
+
+def broker_position(message_id: str, partitions: int) -> list[Column]:
+    """``partition`` and ``offset`` of the message that ``broker_messages`` numbered."""
+    return [
+        F.pmod(F.col(message_id), F.lit(partitions)).cast("int").alias("partition"),
+        F.expr(f"{message_id} div {partitions}").alias("offset"),
+    ]

@@ -206,7 +206,7 @@ def _derived_schema(spark: SparkSession, name: str) -> T.StructType:
     return frames[name]().schema
 
 
-def _stored_or_none(read, *paths: str) -> DataFrame | None:
+def stored_or_none(read, *paths: str) -> DataFrame | None:
     try:
         return read(*paths)
     except AnalysisException as error:
@@ -217,7 +217,7 @@ def _stored_or_none(read, *paths: str) -> DataFrame | None:
 
 def committed_backfills(spark: SparkSession, layout: Layout, kind: str = "") -> list[str]:
     """Names of the finished backfills, a few short strings; ``kind`` starts their names."""
-    runs = _stored_or_none(spark.read.text, layout.committed)
+    runs = stored_or_none(spark.read.text, layout.committed)
     return [] if runs is None else sorted(r[0] for r in runs.distinct().collect() if r[0].startswith(kind))
 
 
@@ -233,7 +233,7 @@ def commit_backfill(spark: SparkSession, layout: Layout, run: str) -> None:
 def table_parts(spark: SparkSession, layout: Layout, name: str, kind: str = "") -> tuple[DataFrame | None, DataFrame | None]:
     """What the stream and what finished backfills wrote to a table; None where there is nothing."""
     reader = spark.read.schema(layer_schema(spark, name))
-    streamed = _stored_or_none(reader.parquet, layout.table(name))
+    streamed = stored_or_none(reader.parquet, layout.table(name))
     backfilled = None
     for run in committed_backfills(spark, layout, kind):  # each is read as a table of its own
         part = reader.parquet(layout.backfilled(run, name))
@@ -293,8 +293,12 @@ def _read_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def start_bronze(spark: SparkSession, source: str, layout: Layout,
                  max_files_per_trigger: int | None = None, **trigger) -> StreamingQuery:
-    """Messages -> Bronze, verbatim, once per ``message_id``, by ``publish_date``."""
-    messages = stream_messages(spark, source, max_files_per_trigger)
+    """Stored messages -> Bronze, verbatim, once per ``message_id``, by ``publish_date``."""
+    return start_bronze_from(stream_messages(spark, source, max_files_per_trigger), layout, **trigger)
+
+
+def start_bronze_from(messages: DataFrame, layout: Layout, **trigger) -> StreamingQuery:
+    """Any stream of messages -> Bronze, such as a broker's rows through ``broker_messages``."""
     return _start(bronze_frame(messages.dropDuplicates(["message_id"])), layout.table("bronze"), layout.checkpoint("bronze"),
                   ("publish_date",), **trigger)
 
