@@ -1,12 +1,13 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A bounded sample of labelled texts becomes an inverted index in blocks.  For
-every term and block the index knows the greatest weight, so a text's
-greatest possible cosine with any example of a block costs one product; blocks
-that cannot beat the neighbours found so far are skipped, and the nearest
-examples are still exact.  Neighbours vote with their cosine as weight, and
-the votes are calibrated to probabilities on labelled texts kept out of the
-index.
+A bounded sample of labelled texts becomes an inverted index of all their words,
+in blocks.  For every term and block the index knows the greatest weight, which
+bounds a text's cosine with any example of the block; blocks that cannot beat the
+neighbours found so far are skipped, and the nearest examples are still exact.
+A term's weight is its TF-IDF times its chi-squared between the labels: texts of
+equal subject would else be nearest, whatever their tone.  Neighbours vote with
+their cosine as weight, and the votes are calibrated to probabilities on labelled
+texts kept out of the index.
 """
 
 from __future__ import annotations
@@ -21,10 +22,7 @@ from pyspark.sql import functions as F
 from cellpulse.llm.tables import keep
 from cellpulse.llm.words import NOT_LETTERS, mix, slices, split_words, text_buffers
 
-FIT_ROWS = 16384  # labelled texts used at most, drawn by a hash of doc_id
-TERMS = 512  # terms kept at most: those that tell the labels apart best
-LEAST_CHI2 = 40.0  # far above chance, even among millions of terms
-LEAST_TEXTS = 5
+FIT_ROWS = 8192  # labelled texts used at most, drawn by a hash of doc_id
 NEIGHBOURS = 25
 BLOCK = 64  # examples per index block
 
@@ -55,15 +53,16 @@ def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _texts_with(terms: np.ndarray):
+    """Per task, in how many texts each of the terms stands; term -1 counts all texts."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, texts = np.zeros(len(terms), np.int64), 0
         for batch in slices(batches):
             row, at = _known(batch, terms)
             found += np.bincount(_counted(row, at)[1], minlength=len(terms))
             texts += batch.num_rows
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(-1, len(terms))), pa.array(np.append(texts, found))], ["term", "texts"]
-        )
+        seen = np.flatnonzero(found)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(-1, seen)), pa.array(np.append(texts, found[seen]))], ["term", "texts"])
 
     return run
 
@@ -78,14 +77,25 @@ def _known(batch: pa.RecordBatch, terms: np.ndarray) -> tuple[np.ndarray, np.nda
     return words.text[hit], at[hit]
 
 
+def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of the ranges, and how long each range is."""
+    length = end - start
+    return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum()), length
+
+
 class BlockMaxIndex:
-    """Examples as unit vectors; equal vectors are one entry that keeps their votes."""
+    """Examples as unit vectors; equal vectors are one entry that keeps their votes.
+
+    Postings are sorted by term and entry.  Those of one term within one block form
+    a run, which knows its greatest weight.
+    """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, terms: int):
         entries: dict[bytes, int] = {}
         self.total, self.toxic, self.example = [], [], []
         kept = []
-        for (term, weight), label, doc_id in sorted(zip(vectors, labels, ids), key=lambda x: (x[0][0].tolist(), x[2])):
+        # Examples with the same strongest term share blocks, so that blocks differ in their bounds.
+        for (term, weight), label, doc_id in sorted(zip(vectors, labels, ids), key=lambda x: (x[0][0][x[0][1].argmax()], x[2])):
             at = entries.setdefault(term.tobytes() + weight.tobytes(), len(kept))
             if at == len(kept):
                 kept.append((term, weight))
@@ -93,34 +103,37 @@ class BlockMaxIndex:
             self.total[at] += 1
             self.toxic[at] += label
         self.total, self.toxic, self.example = map(np.array, (self.total, self.toxic, self.example))
-        self.terms = terms
-        blocks = -(-len(kept) // BLOCK)
-        self.greatest = np.zeros((terms, blocks))
-        entry = np.repeat(np.arange(len(kept)), [len(t) for t, _ in kept])
+        self.blocks = -(-len(kept) // BLOCK)
+        entry = np.repeat(np.arange(len(kept), dtype=np.int32), [len(t) for t, _ in kept])
         term = np.concatenate([t for t, _ in kept]) if kept else np.zeros(0, np.int64)
         weight = np.concatenate([w for _, w in kept]) if kept else np.zeros(0)
-        np.maximum.at(self.greatest, (term, entry // BLOCK), weight)
-        order = np.argsort(entry // BLOCK * terms + term, kind="stable")
-        self.entry, self.weight = entry[order], weight[order]
-        self.start = np.searchsorted((entry // BLOCK * terms + term)[order], np.arange(blocks * terms + 1))
-
-    def _cosines(self, blocks: np.ndarray, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        lists = (blocks[:, None] * self.terms + term).ravel()
-        length = self.start[lists + 1] - self.start[lists]
-        at = np.repeat(self.start[lists] - np.cumsum(length) + length, length) + np.arange(length.sum())
-        entry, place = np.unique(self.entry[at], return_inverse=True)
-        return entry, np.bincount(place, np.repeat(np.tile(weight, len(blocks)), length) * self.weight[at])
+        order = np.argsort(term, kind="stable")
+        term, self.entry, self.weight = term[order], entry[order], weight[order]
+        run = term * max(self.blocks, 1) + self.entry // BLOCK
+        first = np.flatnonzero(np.diff(run, prepend=-1))
+        self.run_start = np.append(first, len(run))
+        self.run_block = self.entry[first] // BLOCK
+        self.greatest = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
+        self.term_start = np.searchsorted(term[first], np.arange(terms + 1))
+
+    def _cosines(self, runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at, length = _ranges(self.run_start[runs], self.run_start[runs + 1])
+        cosine = np.bincount(self.entry[at], np.repeat(weight, length) * self.weight[at])
+        entry = np.flatnonzero(cosine)
+        return entry, cosine[entry]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries of greatest cosine above 0 and their cosines, nearest first."""
-        bound = weight @ self.greatest[term]
-        order = np.argsort(-bound, kind="stable")
-        order = order[bound[order] > 0]
-        entry, cosine = self._cosines(order[:4], term, weight)
+        runs, length = _ranges(self.term_start[term], self.term_start[term + 1])
+        weight, block = np.repeat(weight, length), self.run_block[runs]
+        bound = np.bincount(block, weight * self.greatest[runs], minlength=self.blocks)
+        early = np.zeros(self.blocks, bool)
+        early[np.argsort(-bound, kind="stable")[:4]] = True
+        entry, cosine = self._cosines(runs[early[block]], weight[early[block]])
         least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
-        rest = order[4:][bound[order[4:]] >= least - 1e-9]
-        if len(rest):
-            more, further = self._cosines(rest, term, weight)
+        rest = (~early & (bound >= least - 1e-9))[block]
+        if rest.any():
+            more, further = self._cosines(runs[rest], weight[rest])
             entry, cosine = np.append(entry, more), np.append(cosine, further)
         best = np.lexsort((entry, -cosine))[:k]
         return entry[best], cosine[best]
@@ -130,27 +143,34 @@ class BlockMaxIndex:
         entry, cosine = self.nearest(term, weight, NEIGHBOURS)
         before = np.cumsum(self.total[entry]) - self.total[entry]
         near = before < NEIGHBOURS
-        entry, cosine = entry[near], cosine[near] ** 4
+        entry, cosine = entry[near], cosine[near]
         # An entry of many equal examples counts as NEIGHBOURS of them at most.
         part = cosine * np.minimum(self.total[entry], NEIGHBOURS)
-        return float((part * self.toxic[entry] / self.total[entry]).sum() / part.sum()), self.example[entry[:3]]
+        return float((part * self.toxic[entry] / self.total[entry]).sum() / max(part.sum(), 1e-300)), self.example[entry[:3]]
 
 
-def _vectors(row: np.ndarray, at: np.ndarray, idf: np.ndarray, rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Unit TF-IDF vectors (term numbers, weights) of all rows."""
-    row, term, count = _counted(row, at)
-    weight = (1 + np.log(count)) * idf[term]
+def _vectors(row: np.ndarray, term: np.ndarray, count: np.ndarray, value: np.ndarray, rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Unit vectors (term numbers, weights) of all rows; ``value`` weighs the terms."""
+    weight = (1 + np.log(count)) * value[term]
     norm = np.sqrt(np.bincount(row, weight**2, minlength=rows))
     weight = np.round(weight / norm[row], 12)
     first = np.searchsorted(row, np.arange(rows + 1))
     return [(term[a:b], weight[a:b]) for a, b in zip(first[:-1], first[1:])]
 
 
+def _telling(term: np.ndarray, label: np.ndarray, terms: int, toxic: int, n: int) -> np.ndarray:
+    """Chi-squared of (term in text, label) over ``n`` texts, for each term; 0 where it tells nothing."""
+    texts = np.bincount(term, minlength=terms).astype(float)
+    hits = np.bincount(term, label, minlength=terms)
+    spread = texts * toxic * (n - texts) * (n - toxic)
+    return np.divide(n * (hits * n - texts * toxic) ** 2, spread, out=np.zeros(terms), where=spread > 0)
+
+
 class ToxicityModel:
     """Index, term weights and calibration; small enough to travel with every task."""
 
-    def __init__(self, terms: np.ndarray, idf: np.ndarray, index: BlockMaxIndex):
-        self.terms, self.idf, self.index = terms, idf, index
+    def __init__(self, terms: np.ndarray, value: np.ndarray, index: BlockMaxIndex):
+        self.terms, self.value, self.index = terms, value, index
         self.slope, self.shift, self.without_terms = 4.0, -2.0, 0.0
 
     def calibrate(self, vectors, labels: np.ndarray) -> None:
@@ -178,7 +198,7 @@ class ToxicityModel:
     def scores(self, batch: pa.RecordBatch) -> list[tuple[float, list[int]]]:
         """Score and nearest examples of each text of a batch."""
         row, at = _known(batch, self.terms)
-        return [self.score(*v) for v in _vectors(row, at, self.idf, batch.num_rows)]
+        return [self.score(*v) for v in _vectors(*_counted(row, at), self.value, batch.num_rows)]
 
     def clean(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows whose texts are more likely clean than toxic."""
@@ -201,46 +221,41 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> To
     Document frequencies are counted over all documents.  NULL labels, and
     labels without a document, are left out.
     """
-    drawn = labels.where("doc_id is not null and label in (0, 1)").select("doc_id", "label").distinct()
-    drawn = drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows)
-    known = keep(
-        documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").mapInArrow(
-            _example_terms, "doc_id long, label int, term long, count long"
-        ),
-        "example-terms",
-    )
+    drawn = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
+    drawn = keep(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "drawn-labels")
+    known = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
+    known = known.mapInArrow(_example_terms, "doc_id long, label int, term long, count long").toArrow()
     ids = {r.doc_id: r.label for r in drawn.collect()}
-    toxic, n = sum(ids.values()), len(ids)
-    # Chi-squared of the table (term in text, label), for each term.
-    a, m = F.col("toxic"), F.col("texts")
-    chi2 = n * F.pow(a * n - m * toxic, 2) / (m * toxic * (n - m) * (n - toxic))
-    terms = np.zeros(0, np.uint64)
-    if 0 < toxic < n:
-        chosen = (
-            known.groupBy("term").agg(F.count("*").cast("double").alias("texts"), F.sum("label").cast("double").alias("toxic"))
-            .where((m >= LEAST_TEXTS) & (m < n)).withColumn("chi2", chi2).where(F.col("chi2") >= LEAST_CHI2)
-            .orderBy(F.desc("chi2"), "term").limit(TERMS).collect()
-        )
-        terms = np.sort(np.array([r.term for r in chosen], np.int64).view(np.uint64))
-    seen = documents.select("text").mapInArrow(_texts_with(terms), "term long, texts long")
-    seen = {r.term: r.texts for r in seen.groupBy("term").agg(F.sum("texts").alias("texts")).collect()}
-    idf = np.array([np.log((1 + seen.get(-1, 0)) / (1 + seen.get(i, 0))) + 1 for i in range(len(terms))])
-
-    wanted = F.broadcast(documents.sparkSession.createDataFrame([(int(t),) for t in terms.view(np.int64)], "term long"))
-    rows = known.join(wanted, "term").select("doc_id", "term", "count").toPandas()
     doc = np.array(sorted(ids), np.int64)
-    times = rows["count"].to_numpy(np.int64)
-    row = np.repeat(np.searchsorted(doc, rows["doc_id"].to_numpy(np.int64)), times)
-    at = np.repeat(np.searchsorted(terms, rows["term"].to_numpy(np.int64).view(np.uint64)), times)
-    vectors = _vectors(row, at, idf, len(doc))
     label = np.array([ids[d] for d in doc.tolist()], np.int64)
+    row = np.searchsorted(doc, known["doc_id"].to_numpy())
+    terms, term = np.unique(known["term"].to_numpy().view(np.uint64), return_inverse=True)
+    count = known["count"].to_numpy()
+
+    filled = np.bincount(row, minlength=len(doc)) > 0
     aside = mix(doc.view(np.uint64)) % np.uint64(4) == 0  # a quarter calibrates the votes
-    filled = np.array([len(t) > 0 for t, _ in vectors], bool)
+    indexed = filled & ~aside
+    own = indexed[row]
+    value = _telling(term[own], label[row[own]], len(terms), int(label[indexed].sum()), int(indexed.sum()))
+    useful = value > 0  # the others add exactly 0 to every cosine
+    number = np.cumsum(useful) - 1
+    terms, value = terms[useful], value[useful]
+    row, term, count = (x[useful[term]] for x in (row, number[term], count))
+
+    seen = documents.select("text").mapInArrow(_texts_with(terms), "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
+    at, texts = seen["term"].to_numpy(), seen["texts"].to_numpy()
+    found = np.zeros(len(terms))
+    found[at[at >= 0]] = texts[at >= 0]
+    value = value * (np.log((1 + texts[at < 0].sum()) / (1 + found)) + 1)
+
+    order = np.lexsort((term, row))
+    vectors = _vectors(row[order], term[order], count[order], value, len(doc))
+    some = np.array([len(t) > 0 for t, _ in vectors], bool)
 
     def pick(rows: np.ndarray):
         return [v for v, r in zip(vectors, rows) if r], label[rows]
 
-    model = ToxicityModel(terms, idf, BlockMaxIndex(*pick(~aside & filled), doc[~aside & filled], len(terms)))
+    model = ToxicityModel(terms, value, BlockMaxIndex(*pick(~aside & some), doc[~aside & some], len(terms)))
     model.calibrate(*pick(aside))
     return model
 

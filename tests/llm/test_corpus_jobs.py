@@ -297,6 +297,21 @@ def test_toxicity_is_learnt_from_words(spark, documents, nothing):
     assert toxicity.score_documents(nothing, labels).count() == 0
 
 
+def test_few_labels_and_rare_words_are_enough(spark):
+    draw = random.Random(8)
+    rows = []  # made-up texts; each insult stands in few of the labelled texts
+    for i in range(120):
+        words = [f"w{draw.randint(0, 900)}" for _ in range(40)]
+        rows.append((i, " ".join(words + draw.sample(["grobian", "flegel", "lump"], 2) * (i % 5 == 0)), int(i % 5 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    twice = table.unionByName(table.where("doc_id < 9"))  # repeated rows score alike
+    got = toxicity.score_documents(twice, table.where("doc_id < 80").select("doc_id", "label")).collect()
+    assert len(got) == 129 and len({(r.doc_id, r.score) for r in got}) == 120
+    score = {r.doc_id: r.score for r in got}
+    toxic, clean = ([score[i] for i, _, y in rows[80:] if y == label] for label in (1, 0))
+    assert min(toxic) > max(clean) and min(toxic) >= 0.5 > max(clean)
+
+
 def test_block_max_index_finds_the_exact_neighbours():
     draw = np.random.default_rng(6)
     vectors = []
