@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -263,6 +264,33 @@ def test_confirmed_spans_match_the_plain_patterns(spark, nothing):
     assert personal_data.personal_spans(nothing).count() == 0
 
 
+def test_numbers_without_country_code_are_selected(spark):
+    draw = random.Random(2)
+    rows, planted = [], {}
+    for i in range(400):  # made-up numbers
+        number = f"({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)}"
+        other = f"{draw.randint(10, 250)}.{draw.randint(10, 250)}.{draw.randint(10, 250)}.{draw.randint(10, 250)} on 2024-05-{draw.randint(10, 28)}"
+        if i % 4 == 0:
+            planted[i] = f"phone:5:{5 + len(number)}"
+            rows.append((i, f"call {number} from {other}"))
+        else:
+            rows.append((i, f"call +1 {number} from {other}"))
+    got = _by_id(personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert all((got[i][3] == 0 and span in got[i][5].split(",")) for i, span in planted.items())
+    assert all(got[i][5].count("phone") == 1 and got[i][5].count(":") == 4 for i in got)
+
+
+def test_spans_of_a_very_long_text(spark):
+    parts = [f"{i % 200}.1.2.{i % 300} é {i}" for i in range(30000)]  # made-up log lines; some are no addresses
+    text = "\n".join(parts)
+    spans = [f"ip:{m.start()}:{m.end()}" for m in re.finditer(r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", text)
+             if all(int(p) <= 255 for p in m.group().split("."))]
+    start = time.monotonic()
+    (row,) = personal_data.personal_spans(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert row.n_ip == len(spans) and row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert time.monotonic() - start < 60
+
+
 def test_nearest_vectors_are_found(spark):
     draw = np.random.default_rng(1)
     x = draw.standard_normal((600, 32)).astype(np.float32)
