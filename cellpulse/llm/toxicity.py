@@ -12,10 +12,12 @@ texts kept out of the index.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,13 +45,13 @@ def _counted(row: np.ndarray, term: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def _example_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per text: its distinct terms in order, and how often each stands there."""
     for batch in slices(batches):
         row, term, count = _term_counts(batch)
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(pa.array(row)), batch.column("label").take(pa.array(row)),
-             pa.array(term.view(np.int64)), pa.array(count.astype(np.int64))],
-            ["doc_id", "label", "term", "count"],
-        )
+        first = pa.array(np.searchsorted(row, np.arange(batch.num_rows + 1)).astype(np.int32))
+        terms = pa.ListArray.from_arrays(first, pa.array(term.view(np.int64)))
+        counts = pa.ListArray.from_arrays(first, pa.array(count.astype(np.int32)))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), terms, counts], ["doc_id", "terms", "counts"])
 
 
 def _texts_with(terms: np.ndarray):
@@ -96,7 +98,7 @@ class BlockMaxIndex:
         kept = []
         # Examples with the same strongest term share blocks, so that blocks differ in their bounds.
         for (term, weight), label, doc_id in sorted(zip(vectors, labels, ids), key=lambda x: (x[0][0][x[0][1].argmax()], x[2])):
-            at = entries.setdefault(term.tobytes() + weight.tobytes(), len(kept))
+            at = entries.setdefault(hashlib.sha256(term.tobytes() + weight.tobytes()).digest(), len(kept))
             if at == len(kept):
                 kept.append((term, weight))
                 self.total.append(0), self.toxic.append(0), self.example.append(doc_id)
@@ -109,7 +111,7 @@ class BlockMaxIndex:
         weight = np.concatenate([w for _, w in kept]) if kept else np.zeros(0)
         order = np.argsort(term, kind="stable")
         term, self.entry, self.weight = term[order], entry[order], weight[order]
-        run = term * max(self.blocks, 1) + self.entry // BLOCK
+        run = term.astype(np.int64) * max(self.blocks, 1) + self.entry // BLOCK
         first = np.flatnonzero(np.diff(run, prepend=-1))
         self.run_start = np.append(first, len(run))
         self.run_block = self.entry[first] // BLOCK
@@ -224,13 +226,17 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> To
     drawn = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = keep(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "drawn-labels")
     known = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
-    known = known.mapInArrow(_example_terms, "doc_id long, label int, term long, count long").toArrow()
+    known = known.mapInArrow(_example_terms, "doc_id long, terms array<long>, counts array<int>").toArrow()
     ids = {r.doc_id: r.label for r in drawn.collect()}
     doc = np.array(sorted(ids), np.int64)
     label = np.array([ids[d] for d in doc.tolist()], np.int64)
-    row = np.searchsorted(doc, known["doc_id"].to_numpy())
-    terms, term = np.unique(known["term"].to_numpy().view(np.uint64), return_inverse=True)
-    count = known["count"].to_numpy()
+    row = np.searchsorted(doc, known["doc_id"].to_numpy()).astype(np.int32)
+    row = np.repeat(row, pc.list_value_length(known["terms"]).to_numpy())
+    count = pc.list_flatten(known["counts"]).to_numpy()
+    term = pc.list_flatten(known["terms"]).to_numpy().view(np.uint64)
+    del known
+    terms = np.unique(term)
+    term = np.searchsorted(terms, term).astype(np.int32)
 
     filled = np.bincount(row, minlength=len(doc)) > 0
     aside = mix(doc.view(np.uint64)) % np.uint64(4) == 0  # a quarter calibrates the votes
