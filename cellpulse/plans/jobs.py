@@ -23,6 +23,7 @@ from cellpulse.operators import validation as V
 from cellpulse.operators.enrich import SILVER_COLUMNS, silver_events as silver_of
 from cellpulse.plans.backfill import backfill, backfill_archive
 from cellpulse.plans.named_tables import gold_summary, publish_gold
+from cellpulse.plans.recovery import recover_rejects
 from cellpulse.sources import sinks
 from cellpulse.sources.tables import (
     MESSAGES,
@@ -574,6 +575,13 @@ def kpi_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.select(*keys, *[c for c in history.columns if c not in keys])
 
 
+def reject_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected messages with undoubted values, moved to stored Silver and Gold events."""
+    layout = M.Layout(new_run_folder(spark, "reject_recovery"))
+    backfill(spark, read_messages(spark, tables_dir), layout)
+    return recover_rejects(spark, layout)
+
+
 def gold_named_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold published under table names: first without late messages, then their dates anew."""
     root = new_run_folder(spark, "gold_named_tables")

@@ -215,7 +215,12 @@ def stored_or_none(read, *paths: str) -> DataFrame | None:
         return None
 
 
-def committed_backfills(spark: SparkSession, layout: Layout, kind: str = "") -> list[str]:
+# Backfills fill every table, from messages or from the text archive; a recovery replaces rejects.
+FILLS = ("messages", "archive")
+RECOVERED = "recovered"
+
+
+def committed_backfills(spark: SparkSession, layout: Layout, kind: str | tuple[str, ...] = FILLS) -> list[str]:
     """Names of the finished backfills, a few short strings; ``kind`` starts their names."""
     runs = stored_or_none(spark.read.text, layout.committed)
     return [] if runs is None else sorted(r[0] for r in runs.distinct().collect() if r[0].startswith(kind))
@@ -230,35 +235,44 @@ def commit_backfill(spark: SparkSession, layout: Layout, run: str) -> None:
     spark.createDataFrame([(run,)], "run string").coalesce(1).write.mode("append").text(layout.committed)
 
 
-def table_parts(spark: SparkSession, layout: Layout, name: str, kind: str = "") -> tuple[DataFrame | None, DataFrame | None]:
-    """What the stream and what finished backfills wrote to a table; None where there is nothing."""
-    reader = spark.read.schema(layer_schema(spark, name))
-    streamed = stored_or_none(reader.parquet, layout.table(name))
-    backfilled = None
+def _backfilled(spark: SparkSession, layout: Layout, name: str, kind: str | tuple[str, ...]) -> DataFrame | None:
+    reader, rows = spark.read.schema(layer_schema(spark, name)), None
     for run in committed_backfills(spark, layout, kind):  # each is read as a table of its own
         part = reader.parquet(layout.backfilled(run, name))
-        backfilled = part if backfilled is None else backfilled.unionByName(part)
-    return streamed, backfilled
+        rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def table_parts(spark: SparkSession, layout: Layout, name: str,
+                kind: str | tuple[str, ...] = FILLS) -> tuple[DataFrame | None, DataFrame | None]:
+    """What the stream and what finished backfills wrote to a table; None where there is nothing."""
+    streamed = stored_or_none(spark.read.schema(layer_schema(spark, name)).parquet, layout.table(name))
+    return streamed, _backfilled(spark, layout, name, kind)
+
+
+def _replaced(older: DataFrame | None, newer: DataFrame | None) -> DataFrame | None:
+    """Both tables' rows; of a message in both, those of ``newer``."""
+    if older is None or newer is None:
+        return newer if older is None else older
+    return older.join(newer.select("message_id"), "message_id", "left_anti").select(older.columns).unionByName(newer)
 
 
 def read_layer(spark: SparkSession, layout: Layout, name: str) -> DataFrame:
     """A written table under its declared columns, each row once; it may still be empty.
 
     Stream and backfills may both have brought a message: its copy from the
-    backfill is read.  KPI rows are those of ``kpi_history``.
+    backfill is read, and of a recovered message the recovered row.  KPI rows are
+    those of ``kpi_history``.
     """
     if name in ("silver", "rejects"):
         return {"silver": silver_of, "rejects": rejects_of}[name](read_layer(spark, layout, "judged"))
     if name in KPI_KEYS:
         return kpi_history(spark, layout, name).drop("source")
-    streamed, backfilled = table_parts(spark, layout, name)
-    if streamed is not None and backfilled is not None:
-        streamed = streamed.join(backfilled.select("message_id"), "message_id", "left_anti").select(streamed.columns)
-        table = streamed.unionByName(backfilled)
-    else:
-        table = next((t for t in (streamed, backfilled) if t is not None), None)
-        if table is None:
-            table = spark.createDataFrame([], layer_schema(spark, name))
+    table = _replaced(*table_parts(spark, layout, name))
+    if name in ("judged", "gold_events"):
+        table = _replaced(table, _backfilled(spark, layout, name, RECOVERED))
+    if table is None:
+        table = spark.createDataFrame([], layer_schema(spark, name))
     return table.select(*GOLD_EVENT_COLUMNS) if name == "gold_events" else table
 
 
