@@ -38,10 +38,11 @@ def rebalance(owner: Sequence[int], weights: Sequence[int], shards: int) -> list
     Repeatedly takes the fullest and the emptiest shard and moves, from one to
     the other, the slot that brings them closest.  Stops when no single slot
     of the fullest shard improves the balance, so the two then differ by less
-    than that shard's smallest non-empty slot.  ``shards`` may exceed the
-    number in use; new shards start empty and are filled.
+    than that shard's smallest non-empty slot.  ``shards`` may differ from the
+    number in use: new shards start empty and are filled, and the slots of shards
+    that go are dealt to the others first.
     """
-    owner = list(owner)
+    owner = [shard if shard < shards else slot % shards for slot, shard in enumerate(owner)]
     held: list[list[int]] = [[] for _ in range(shards)]
     loads = [0] * shards
     for slot, shard in enumerate(owner):
@@ -63,12 +64,19 @@ def rebalance(owner: Sequence[int], weights: Sequence[int], shards: int) -> list
         owner[slot] = empty
 
 
-def map_table(spark, versions: Sequence[Sequence[int]]) -> DataFrame:
+def map_table(spark, versions: Sequence[Sequence[int]], first: int = 1) -> DataFrame:
     """The stored form of the map: ``(version, slot, shard)``, oldest first."""
-    rows = [(v, s, o) for v, owner in enumerate(versions, 1) for s, o in enumerate(owner)]
+    rows = [(v, s, o) for v, owner in enumerate(versions, first) for s, o in enumerate(owner)]
     return spark.createDataFrame(rows, "version int, slot int, shard int")
 
 
+def latest_map(slot_map: DataFrame) -> tuple[int, list[int]]:
+    """The newest version of a stored map and each slot's shard in it, a few thousand numbers."""
+    newest = slot_map.agg(F.max("version")).first()[0]
+    rows = slot_map.where(F.col("version") == newest).orderBy("slot").collect()
+    return newest, [r.shard for r in rows]
+
+
 def number_rows(records: DataFrame, group: str, out: str) -> DataFrame:
     """Number the rows of each ``group`` from 0 without gaps.
 
@@ -93,11 +101,16 @@ def number_rows(records: DataFrame, group: str, out: str) -> DataFrame:
     )
 
 
-def shard_documents(documents: DataFrame, shards: int = 16) -> tuple[DataFrame, DataFrame]:
+def shard_documents(documents: DataFrame, shards: int = 16, slot_map: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Deal ``documents(doc_id, text)`` into shards of near-equal bytes.
 
     Returns the documents' places ``(doc_id, size, text_crc32, shard, slot)``
-    and the versioned map ``(version, slot, shard)``.  A document's size is its
+    and the versioned map ``(version, slot, shard)``.  Given the stored
+    ``slot_map`` of an earlier run, its newest version is edited for the present
+    documents and number of shards, so only documents of moved slots change
+    their shard; the map returned has one more version, or is the same if
+    nothing moved.  Without one, a map of equal slot counts is the first version.
+    A document's size is its
     UTF-8 bytes plus 1; a NULL text has none, so its size is 1.  ``slot`` in the
     first table is the place within the shard, from 0 without gaps.  Repeated
     rows are separate records of the same virtual slot unless their texts
@@ -105,19 +118,22 @@ def shard_documents(documents: DataFrame, shards: int = 16) -> tuple[DataFrame,
     even map.
     """
     text = F.coalesce("text", F.lit(""))
+    version, held = latest_map(slot_map) if slot_map is not None else (1, [slot % shards for slot in range(SLOTS)])
     sized = keep(
         documents.select(
             "doc_id",
             (F.octet_length(text) + 1).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-        ).withColumn("_virtual", virtual_slot("doc_id", "text_crc32")),
+        ).withColumn("_virtual", virtual_slot("doc_id", "text_crc32", slots=len(held))),
         "sized-documents",
     )
-    weights = slot_weights(sized, "_virtual", "size")
-    by_count = [slot % shards for slot in range(SLOTS)]
-    versions = [by_count, rebalance(by_count, weights, shards)]
-    slot_map = keep(map_table(documents.sparkSession, versions), "slot-map")
-    owner = F.array(*[F.lit(o) for o in versions[-1]])
+    edited = rebalance(held, slot_weights(sized, "_virtual", "size", len(held)), shards)
+    if slot_map is None:
+        slot_map = map_table(documents.sparkSession, [held, edited])
+    elif edited != held:
+        slot_map = slot_map.select("version", "slot", "shard").unionByName(map_table(documents.sparkSession, [edited], version + 1))
+    slot_map = keep(slot_map, "slot-map")
+    owner = F.array(*[F.lit(o) for o in edited])
     placed = number_rows(
         sized.withColumn("shard", F.get(owner, F.col("_virtual"))), "shard", "slot"
     )

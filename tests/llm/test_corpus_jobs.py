@@ -69,6 +69,25 @@ def test_shards_are_even_and_numbered_without_gaps(spark, documents, nothing, te
     assert max(loads) - min(loads) <= 1
 
 
+def test_a_stored_map_is_edited(spark, documents, nothing):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('x', cast(id % 90 as int))").alias("text"))
+    places, slot_map = sharding.shard_documents(docs, 3)
+    before = {r.doc_id: r.shard for r in places.collect()}
+
+    same, again = sharding.shard_documents(docs, 3, slot_map)
+    assert {r.doc_id: r.shard for r in same.collect()} == before and again.count() == slot_map.count()
+
+    for shards, moved in ((4, 1 / 4), (2, 1 / 3)):
+        places, grown = sharding.shard_documents(docs, shards, slot_map)
+        rows = places.collect()
+        sizes = [sum(r["size"] for r in rows if r.shard == s) for s in range(shards)]
+        assert max(sizes) - min(sizes) < 100 and sum(sizes) == sum(i % 90 + 1 for i in range(3000))
+        assert abs(sum(before[r.doc_id] != r.shard for r in rows) / 3000 - moved) < 0.1  # no more than needed
+        assert {r.version for r in grown.select("version").distinct().collect()} == {1, 2, 3}
+        assert grown.where("version < 3").exceptAll(slot_map).isEmpty()
+    assert sharding.shard_documents(nothing, 3, slot_map)[0].count() == 0
+
+
 def test_suffix_order_matches_sorting():
     draw = np.random.default_rng(3)
     for n, letters in ((0, 2), (1, 2), (2, 1), (40, 1), (300, 2), (500, 5)):
@@ -364,3 +383,43 @@ def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
         docs = stage(spark, docs, sf001)
         assert docs.columns == columns, name
     assert 0.6 * rows < docs.count() < rows
+
+
+def test_whole_pipeline_on_odd_documents(spark, monkeypatch):
+    draw = random.Random(3)
+
+    def text(words=40):
+        return " ".join(f"w{draw.randint(0, 900)}" for _ in range(words))
+
+    # Made-up documents; "grobian" stands for an insult.
+    texts = {i: text() + " Grobian! grobian" * (i % 5 == 0) for i in range(100)}
+    item = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima"
+    texts |= {200: texts[1], 201: f"{text()} {item}", 202: None, 203: "", 204: text(50000), 205: text()}
+    rows = [(i, t, None if i % 7 == 0 else "en", None if i == 204 else f"s{i % 2}", i, i, i, i) for i, t in texts.items()]
+    docs = spark.createDataFrame(
+        rows + rows[-1:], "doc_id long, text string, lang string, source string, _copies long, copies long, label long, component_id long")
+    folder = new_run_folder(spark, "pipeline-test")
+    spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(80)], "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, item), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs.write.parquet(f"{folder}/documents.parquet")
+    given = []
+
+    def noting(stage):
+        def run(spark, docs, folder):
+            given.append((docs.columns, Counter(r.doc_id for r in docs.select("doc_id").collect())))
+            return stage(spark, docs, folder)
+        return run
+
+    stages = corpus_pipeline.STAGES if os.path.exists(TOKENIZER) else corpus_pipeline.STAGES[:-1]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, noting(stage)) for name, stage in stages])
+    result = Counter(r.doc_id for r in corpus_pipeline.run(spark, folder).select("doc_id").collect())
+    assert all(columns == docs.columns for columns, _ in given)
+    left = Counter([*texts, 205])
+    for (_, ids), gone in zip(given, ([], range(0, 100, 5), [200], [201])):
+        for i in gone:
+            del left[i]
+        assert ids == left
+    assert result and set(result) <= set(left) and (len(stages) < 5 or result == given[4][1])
+
+    for _, stage in stages:
+        assert stage(spark, docs.where("false"), folder).count() == 0
