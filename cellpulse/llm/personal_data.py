@@ -37,7 +37,6 @@ PROPOSALS = {
     "card": r"(?<![0-9A-Za-z.+-])[0-9]{4}(?:[\x20.-]?[0-9]{4}){2,3}[0-9]{0,3}(?![0-9A-Za-z])",
     "phone": r"(?<![0-9A-Za-z.+-])(?:\(?[0-9]{2,4}\)?[\x20./-]){1,3}[0-9]{3,5}(?:[\x20.-][0-9]{2,4})?(?![0-9A-Za-z])",
 }
-FIT_SPANS = 20000  # proposals the trees learn from, at most, drawn by hash
 PRECISION = 0.95  # wanted among selected proposals kept aside
 _OCTET = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])$"
 _DATE = r"^(19|20)[0-9]{2}[./\x20-][01]?[0-9]\b|^[0-3]?[0-9][./\x20-][0-3]?[0-9][./\x20-](19|20)[0-9]{2}$"
@@ -160,22 +159,35 @@ def judged_proposals(scanned: DataFrame) -> DataFrame:
     return met.withColumn("label", F.coalesce("personal", F.when(other, 0)).cast("double")).drop("personal")
 
 
+def known_looks(judged: DataFrame) -> DataFrame:
+    """All known proposals, counted by how they look: ``label``, the features, ``aside`` and ``weight``.
+
+    The features take few values, so this stays small however many proposals there are.
+    A quarter of them, told by hash, is set ``aside`` for the threshold.
+    """
+    aside = F.pmod(F.xxhash64("doc_id", "start", "kind"), F.lit(4)) == 0
+    columns = ("label", "aside", *FEATURES)
+    known = judged.where("label is not null").select("label", aside.alias("aside"), *FEATURES)
+    return known.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("weight")).orderBy(*columns)
+
+
 def select_proposals(scanned: DataFrame) -> DataFrame | None:
     """``(doc_id, kind, start, end)`` of the proposals not known otherwise that the trees select.
 
-    None if there are no known personal spans, or none of other things, to learn from.
+    The trees and their threshold come from every known proposal.  None if there are no
+    known personal spans, or none of other things, to learn from.
     """
-    table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(keep(judged_proposals(scanned), "proposed-spans"))
-    order = F.xxhash64("doc_id", "start", "kind")
-    drawn = keep(table.where("label is not null").orderBy(order).limit(FIT_SPANS).select("label", *FEATURES, (F.pmod(order, F.lit(4)) == 0).alias("aside")), "fit-spans")
-    drawn = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(drawn)
-    seen = {r.label for r in drawn.where("not aside").select("label").distinct().collect()}
+    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
+    judged = keep(judged_proposals(scanned), "proposed-spans")
+    table, known = assembler.transform(judged), assembler.transform(keep(known_looks(judged), "known-looks"))
+    seen = {r.label for r in known.where("not aside").select("label").distinct().collect()}
     if len(seen) < 2:
         return None
-    model = GBTClassifier(maxIter=8, maxDepth=4, maxBins=16, seed=7).fit(drawn.where("not aside"))
+    model = GBTClassifier(maxIter=8, maxDepth=4, maxBins=16, seed=7, weightCol="weight").fit(known.where("not aside"))
     chance = vector_to_array("probability")[1]
     # The lowest score above which enough of the spans kept aside are positive.
-    by_score = model.transform(drawn.where("aside")).groupBy(F.round(chance, 3).alias("p")).agg(F.sum("label").alias("hits"), F.count("*").alias("n"))
+    by_score = model.transform(known.where("aside")).groupBy(F.round(chance, 3).alias("p")).agg(
+        F.sum(F.col("label") * F.col("weight")).alias("hits"), F.sum("weight").alias("n"))
     hits = n = 0
     threshold = None
     for row in by_score.orderBy(F.desc("p")).collect():

@@ -423,3 +423,15 @@ def test_whole_pipeline_on_odd_documents(spark, monkeypatch):
 
     for _, stage in stages:
         assert stage(spark, docs.where("false"), folder).count() == 0
+
+
+def test_trees_learn_from_every_known_proposal(spark):
+    # Numbers made up for the test: half are phones, half dates.
+    looks = {name: F.lit(0.0) for name in personal_data.FEATURES} | {"year": (F.col("id") % 2).cast("double")}
+    judged = spark.range(50_000).select(
+        F.col("id").alias("doc_id"), F.lit("phone").alias("kind"), F.lit(0).cast("long").alias("start"),
+        F.when(F.col("id") % 10 > 0, (F.col("id") + 1) % 2).cast("double").alias("label"), *[c.alias(n) for n, c in looks.items()],
+    )
+    known = personal_data.known_looks(judged).collect()
+    assert len(known) == 4  # two looks, each learnt from and set aside
+    assert {label: sum(r.weight for r in known if r.label == label) for label in (0, 1)} == {0: 25_000, 1: 20_000}
