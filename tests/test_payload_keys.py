@@ -44,3 +44,15 @@ def test_nested_keys_leave_a_message_valid(spark):
     inner = event_text(extra={"latency_ms": "n/a", "packet_loss": [{"packet_loss": True}]}, diag='"latency_ms": {')
     (row,) = valid_events(messages_df(spark, [inner])).collect()
     assert row["latency_ms"] == 10.0 and row["packet_loss"] == 0.1
+
+
+def test_repeated_metric_beside_all_others(spark):
+    others = '"download_mb": 1, "upload_mb": 2, "packet_loss": 3, '
+    texts = [
+        "{" + others + '"signal_strength_dbm": -70, "latency_ms": 4, "latency_ms": true}',
+        "{" + others.replace("upload_mb", r"upload\u005fmb") + '"signal_strength_dbm": -70, "latency_ms": 4, "latency_ms": true}',
+        "{" + others + '"signal_strength_dbm": -70, "latency_ms": 4}',
+    ]
+    got = {r["message_id"]: r for r in parse_events(decode(messages_df(spark, texts))).collect()}
+    assert [got[i]["latency_ms"] for i in (1, 2, 3)] == [None, None, 4.0]
+    assert [got[i]["signal_strength_dbm"] for i in (1, 2, 3)] == [-70.0] * 3
