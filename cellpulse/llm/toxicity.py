@@ -1,9 +1,12 @@
 """Toxicity scores from the nearest labelled examples by TF-IDF cosine.
 
-A bounded sample of labelled texts becomes an inverted index of all their words,
-in blocks.  For every term and block the index knows the greatest weight, which
-bounds a text's cosine with any example of the block; blocks that cannot beat the
-neighbours found so far are skipped, and the nearest examples are still exact.
+A bounded sample of labelled texts becomes an inverted index of all their words.
+Rare terms are added up from their postings.  Terms that stand in many examples are
+multiplied as matrices, for many texts at once and block by block: the index knows
+their greatest weights in every block, which bound a text's cosine with any example
+there, and blocks that cannot beat the neighbours found so far are skipped.  This is
+in single precision; whatever may be among the nearest is then computed anew, so the
+nearest examples and their cosines are exact.
 A term's weight is its TF-IDF times its chi-squared between the labels: texts of
 equal subject would else be nearest, whatever their tone.  Neighbours vote with
 their cosine as weight, and the votes are calibrated to probabilities on labelled
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +30,11 @@ from cellpulse.llm.words import NOT_LETTERS, mix, slices, split_words, text_buff
 
 FIT_ROWS = 8192  # labelled texts used at most, drawn by a hash of doc_id
 NEIGHBOURS = 25
-BLOCK = 64  # examples per index block
+BLOCK = 256  # examples per index block
+FREQUENT_TERMS = 1024  # at most so many terms are multiplied as matrices, the others by their postings
+TEXTS_AT_ONCE = 128
+# Rough cosines are sums of at most FREQUENT_TERMS positive single-precision products, so they err by less than this share.
+NEARLY = 1 - 1e-3
 
 
 def _term_counts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -85,11 +93,15 @@ def _ranges(start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return np.repeat(start - np.cumsum(length) + length, length) + np.arange(length.sum()), length
 
 
+def _kth(values: np.ndarray, k: int) -> np.ndarray:
+    """The ``k``-th greatest value of each row; 0 if there are fewer."""
+    return np.partition(values, -k, axis=1)[:, -k] if values.shape[1] >= k else np.zeros(len(values))
+
+
 class BlockMaxIndex:
     """Examples as unit vectors; equal vectors are one entry that keeps their votes.
 
-    Postings are sorted by term and entry.  Those of one term within one block form
-    a run, which knows its greatest weight.
+    Postings are sorted by term and entry; ``BLOCK`` entries in a row form a block.
     """
 
     def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, terms: int):
@@ -105,44 +117,103 @@ class BlockMaxIndex:
             self.total[at] += 1
             self.toxic[at] += label
         self.total, self.toxic, self.example = map(np.array, (self.total, self.toxic, self.example))
-        self.blocks = -(-len(kept) // BLOCK)
+        self.blocks = max(1, -(-len(kept) // BLOCK))
         entry = np.repeat(np.arange(len(kept), dtype=np.int32), [len(t) for t, _ in kept])
         term = np.concatenate([t for t, _ in kept]) if kept else np.zeros(0, np.int64)
         weight = np.concatenate([w for _, w in kept]) if kept else np.zeros(0)
         order = np.argsort(term, kind="stable")
         term, self.entry, self.weight = term[order], entry[order], weight[order]
-        run = term.astype(np.int64) * max(self.blocks, 1) + self.entry // BLOCK
-        first = np.flatnonzero(np.diff(run, prepend=-1))
-        self.run_start = np.append(first, len(run))
-        self.run_block = self.entry[first] // BLOCK
-        self.greatest = np.maximum.reduceat(self.weight, first) if len(first) else self.weight
-        self.term_start = np.searchsorted(term[first], np.arange(terms + 1))
-
-    def _cosines(self, runs: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at, length = _ranges(self.run_start[runs], self.run_start[runs + 1])
-        cosine = np.bincount(self.entry[at], np.repeat(weight, length) * self.weight[at])
-        entry = np.flatnonzero(cosine)
-        return entry, cosine[entry]
+        self.term_start = np.searchsorted(term, np.arange(terms + 1))
+
+    def __getstate__(self) -> dict:
+        """The index travels without what each process derives from it."""
+        return {name: value for name, value in self.__dict__.items() if name not in ("_frequent", "_examples")}
+
+    def forget_derived(self) -> None:
+        """Free what this process derived from the index; it is derived again when needed."""
+        self.__dict__ = self.__getstate__()
+
+    @cached_property
+    def _frequent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of each frequent term (-1 for the others), its weights by block, row and place, and the greatest of each block."""
+        texts = np.diff(self.term_start)
+        often = np.argsort(-texts, kind="stable")[:FREQUENT_TERMS]
+        often = np.sort(often[texts[often] * 24 > len(self.total)])
+        row = np.full(len(texts), -1)
+        row[often] = np.arange(len(often))
+        weights = np.zeros((self.blocks, len(often), BLOCK), np.float32)
+        at, length = _ranges(self.term_start[often], self.term_start[often + 1])
+        block, place = np.divmod(self.entry[at], BLOCK)
+        weights[block, np.repeat(np.arange(len(often)), length), place] = self.weight[at]
+        return row, weights, weights.max(axis=2).T
+
+    @cached_property
+    def _examples(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Each entry's vector: its terms in order, and their weights."""
+        order = np.argsort(self.entry, kind="stable")
+        term = np.repeat(np.arange(len(self.term_start) - 1), np.diff(self.term_start))[order].astype(np.int32)
+        first = np.searchsorted(self.entry[order], np.arange(1, max(len(self.total), 1)))
+        return np.split(term, first), np.split(self.weight[order], first)
+
+    def _cosines(self, entry: np.ndarray, query: np.ndarray) -> np.ndarray:
+        """Exact cosines of some entries with a text, whose weights ``query`` holds by term."""
+        if not len(entry):
+            return np.zeros(0)
+        terms, weights = ([of[e] for e in entry.tolist()] for of in self._examples)
+        part = query.take(np.concatenate(terms)) * np.concatenate(weights)
+        return np.bincount(np.repeat(np.arange(len(entry)), [len(t) for t in terms]), part)
+
+    def _rare_cosines(self, term: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        at, length = _ranges(self.term_start[term], self.term_start[term + 1])
+        return np.bincount(self.entry[at], np.repeat(weight, length) * self.weight[at], minlength=self.blocks * BLOCK)
+
+    def _rough_cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> np.ndarray:
+        """By text and entry; too small only where an entry cannot be among the ``k`` nearest."""
+        row, weights, greatest = self._frequent
+        often = np.zeros((len(vectors), len(greatest)), np.float32)
+        rough = np.empty((len(vectors), self.blocks * BLOCK), np.float32)
+        for i, (term, weight) in enumerate(vectors):
+            at = row[term]
+            known = at >= 0
+            often[i, at[known]] = weight[known]
+            rough[i] = self._rare_cosines(term[~known], weight[~known])
+        by_block = rough.reshape(len(vectors), self.blocks, BLOCK)
+        bound = by_block.max(axis=2) + often @ greatest
+
+        def multiply(wanted: np.ndarray) -> None:
+            for block in np.flatnonzero(wanted.any(axis=0)):
+                texts = np.flatnonzero(wanted[:, block])
+                by_block[texts, block] += often[texts] @ weights[block]
+
+        early = np.arange(self.blocks) == bound.argmax(axis=1)[:, None]
+        multiply(early)
+        multiply(~early & (bound >= _kth(rough, k)[:, None] * NEARLY))
+        return rough
+
+    def nearest_of_each(self, vectors: list[tuple[np.ndarray, np.ndarray]], k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text the ``k`` entries of greatest cosine above 0 and their cosines, nearest first."""
+        query = np.zeros(len(self.term_start) - 1)
+        for start in range(0, len(vectors), TEXTS_AT_ONCE):
+            some = vectors[start:start + TEXTS_AT_ONCE]
+            rough = self._rough_cosines(some, k)
+            near = (rough > 0) & (rough >= _kth(rough, k)[:, None] * NEARLY)
+            for (term, weight), maybe in zip(some, near):
+                entry = np.flatnonzero(maybe)
+                query[term] = weight
+                cosine = self._cosines(entry, query)
+                query[term] = 0
+                best = np.lexsort((entry, -cosine))[:k]
+                yield entry[best], cosine[best]
 
     def nearest(self, term: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` entries of greatest cosine above 0 and their cosines, nearest first."""
-        runs, length = _ranges(self.term_start[term], self.term_start[term + 1])
-        weight, block = np.repeat(weight, length), self.run_block[runs]
-        bound = np.bincount(block, weight * self.greatest[runs], minlength=self.blocks)
-        early = np.zeros(self.blocks, bool)
-        early[np.argsort(-bound, kind="stable")[:4]] = True
-        entry, cosine = self._cosines(runs[early[block]], weight[early[block]])
-        least = np.partition(cosine, -k)[-k] if len(cosine) >= k else 0.0
-        rest = (~early & (bound >= least - 1e-9))[block]
-        if rest.any():
-            more, further = self._cosines(runs[rest], weight[rest])
-            entry, cosine = np.append(entry, more), np.append(cosine, further)
-        best = np.lexsort((entry, -cosine))[:k]
-        return entry[best], cosine[best]
-
-    def vote(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, np.ndarray]:
-        """Share of the toxic label among the neighbours, weighted by cosine."""
-        entry, cosine = self.nearest(term, weight, NEIGHBOURS)
+        return next(self.nearest_of_each([(term, weight)], k))
+
+    def votes(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, np.ndarray]]:
+        """For each text the share of the toxic label among its neighbours, weighted by cosine, and the nearest."""
+        return (self._vote(*found) for found in self.nearest_of_each(vectors, NEIGHBOURS))
+
+    def _vote(self, entry: np.ndarray, cosine: np.ndarray) -> tuple[float, np.ndarray]:
         before = np.cumsum(self.total[entry]) - self.total[entry]
         near = before < NEIGHBOURS
         entry, cosine = entry[near], cosine[near]
@@ -179,7 +250,8 @@ class ToxicityModel:
         """Logistic curve from votes to probabilities; texts without terms get their own rate."""
         some = np.array([len(t) > 0 for t, _ in vectors], bool)
         self.without_terms = float((labels[~some].sum() + 0.1) / ((~some).sum() + 1))
-        vote = np.array([self.index.vote(*v)[0] for v, s in zip(vectors, some) if s])
+        vote = np.array([vote for vote, _ in self.index.votes([v for v, s in zip(vectors, some) if s])])
+        self.index.forget_derived()
         y = labels[some].astype(float)
         if len(vote) < 20 or y.min() == y.max():
             return
@@ -191,16 +263,17 @@ class ToxicityModel:
             beta = beta - np.linalg.solve(hessian, x.T @ (p - y) + 0.1 * (beta - [4.0, -2.0]))
         self.slope, self.shift = float(max(beta[0], 0.0)), float(beta[1])
 
-    def score(self, term: np.ndarray, weight: np.ndarray) -> tuple[float, list[int]]:
-        if not len(term) or not len(self.index.total):
-            return self.without_terms, []
-        vote, evidence = self.index.vote(term, weight)
-        return float(1 / (1 + np.exp(-(self.slope * vote + self.shift)))), evidence.tolist()
-
     def scores(self, batch: pa.RecordBatch) -> list[tuple[float, list[int]]]:
         """Score and nearest examples of each text of a batch."""
         row, at = _known(batch, self.terms)
-        return [self.score(*v) for v in _vectors(*_counted(row, at), self.value, batch.num_rows)]
+        vectors = _vectors(*_counted(row, at), self.value, batch.num_rows)
+        if not len(self.index.total):
+            return [(self.without_terms, [])] * len(vectors)
+        votes = self.index.votes([v for v in vectors if len(v[0])])
+        return [self._score(*next(votes)) if len(term) else (self.without_terms, []) for term, _ in vectors]
+
+    def _score(self, vote: float, evidence: np.ndarray) -> tuple[float, list[int]]:
+        return float(1 / (1 + np.exp(-(self.slope * vote + self.shift)))), evidence.tolist()
 
     def clean(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The rows whose texts are more likely clean than toxic."""

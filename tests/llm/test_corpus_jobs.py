@@ -376,6 +376,27 @@ def test_block_max_index_finds_the_exact_neighbours():
         assert np.allclose(cosine, np.sort(whole[:, term] @ weight)[::-1][:10])
 
 
+def test_many_texts_at_once_find_the_exact_neighbours_of_each():
+    draw = np.random.default_rng(9)
+    vectors = []
+    for _ in range(900):  # terms below 30 are frequent, the others rare
+        term = np.append(draw.choice(30, draw.integers(0, 9), replace=False), 30 + draw.choice(2000, 6, replace=False))
+        weight = draw.random(len(term)) + 0.1
+        vectors.append((np.sort(term), weight / np.linalg.norm(weight)))
+    vectors.append((np.zeros(0, int), np.zeros(0)))
+    index = toxicity.BlockMaxIndex(vectors[:600], np.zeros(600, int), np.arange(600), 2030)
+    whole = np.zeros((600, 2030))
+    for row, (term, weight) in zip(whole, vectors[:600]):
+        row[term] = weight
+    found = list(index.nearest_of_each(vectors, 10))
+    assert len(found) == 901 and not len(found[-1][0])
+    for (term, weight), (entry, cosine) in zip(vectors, found):
+        exact = np.sort(whole[:, term] @ weight)[::-1][:10]
+        assert np.allclose(cosine, exact[exact > 0], rtol=1e-12)
+        alone = index.nearest(term, weight, 10)
+        assert np.array_equal(alone[0], entry) and np.array_equal(alone[1], cosine)
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     columns, rows = docs.columns, docs.count()
