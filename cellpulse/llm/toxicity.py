@@ -16,6 +16,7 @@ texts kept out of the index.
 from __future__ import annotations
 
 import hashlib
+import pickle
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -290,53 +291,82 @@ class ToxicityModel:
             )
 
 
+class _Sample:
+    """The labelled texts in order of doc_id, and row, term and count of each of their distinct terms."""
+
+    def __init__(self, batches: Iterator[pa.RecordBatch]):
+        filled = [batch for batch in batches if batch.num_rows]
+        if filled:
+            table = pa.Table.from_batches(filled).sort_by("doc_id")
+            self.doc, self.label = table["doc_id"].to_numpy(), table["label"].to_numpy().astype(np.int64)
+            length = pc.fill_null(pc.list_value_length(table["terms"]), 0).to_numpy()
+            self.term = pc.list_flatten(table["terms"]).to_numpy().view(np.uint64)
+            self.count = pc.list_flatten(table["counts"]).to_numpy()
+        else:
+            self.doc = self.label = length = self.count = np.zeros(0, np.int64)
+            self.term = np.zeros(0, np.uint64)
+        self.row = np.repeat(np.arange(len(self.doc), dtype=np.int32), length)
+        self.aside = mix(self.doc.view(np.uint64)) % np.uint64(4) == 0  # a quarter calibrates the votes
+
+
+def _telling_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The terms that tell the labels of indexed texts apart, in order, and how well; others add exactly 0 to every cosine."""
+    sample = _Sample(batches)
+    indexed = (np.bincount(sample.row, minlength=len(sample.doc)) > 0) & ~sample.aside
+    terms, term = np.unique(sample.term, return_inverse=True)
+    own = indexed[sample.row]
+    value = _telling(term[own], sample.label[sample.row[own]], len(terms), int(sample.label[indexed].sum()), int(indexed.sum()))
+    useful = value > 0
+    yield pa.RecordBatch.from_arrays([pa.array(terms[useful].view(np.int64)), pa.array(value[useful])], ["term", "value"])
+
+
+def _fitted(terms: np.ndarray, value: np.ndarray):
+    """Build the model from the labelled texts; ``value`` weighs the sorted ``terms``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = _Sample(batches)
+        useful = np.isin(sample.term, terms)
+        row, term, count = sample.row[useful], np.searchsorted(terms, sample.term[useful]).astype(np.int32), sample.count[useful]
+        order = np.lexsort((term, row))
+        vectors = _vectors(row[order], term[order], count[order], value, len(sample.doc))
+        some = np.array([len(t) > 0 for t, _ in vectors], bool)
+
+        def pick(rows: np.ndarray):
+            return [v for v, r in zip(vectors, rows) if r], sample.label[rows]
+
+        indexed = ~sample.aside & some
+        model = ToxicityModel(terms, value, BlockMaxIndex(*pick(indexed), sample.doc[indexed], len(terms)))
+        model.calibrate(*pick(sample.aside))
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    return run
+
+
 def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fit on ``labels(doc_id, label)`` of ``documents``; at most ``fit_rows`` labels are used.
 
-    Document frequencies are counted over all documents.  NULL labels, and
-    labels without a document, are left out.
+    Document frequencies are counted over all documents.  NULL labels are left
+    out.  One task builds the model from the bounded sample, so that the
+    driver's process only ever holds the finished one.
     """
     drawn = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = keep(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "drawn-labels")
-    known = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
-    known = known.mapInArrow(_example_terms, "doc_id long, terms array<long>, counts array<int>").toArrow()
-    ids = {r.doc_id: r.label for r in drawn.collect()}
-    doc = np.array(sorted(ids), np.int64)
-    label = np.array([ids[d] for d in doc.tolist()], np.int64)
-    row = np.searchsorted(doc, known["doc_id"].to_numpy()).astype(np.int32)
-    row = np.repeat(row, pc.list_value_length(known["terms"]).to_numpy())
-    count = pc.list_flatten(known["counts"]).to_numpy()
-    term = pc.list_flatten(known["terms"]).to_numpy().view(np.uint64)
-    del known
-    terms = np.unique(term)
-    term = np.searchsorted(terms, term).astype(np.int32)
-
-    filled = np.bincount(row, minlength=len(doc)) > 0
-    aside = mix(doc.view(np.uint64)) % np.uint64(4) == 0  # a quarter calibrates the votes
-    indexed = filled & ~aside
-    own = indexed[row]
-    value = _telling(term[own], label[row[own]], len(terms), int(label[indexed].sum()), int(indexed.sum()))
-    useful = value > 0  # the others add exactly 0 to every cosine
-    number = np.cumsum(useful) - 1
-    terms, value = terms[useful], value[useful]
-    row, term, count = (x[useful[term]] for x in (row, number[term], count))
+    known = documents.select("doc_id", "text").join(F.broadcast(drawn.select("doc_id")), "doc_id").dropDuplicates(["doc_id"])
+    known = known.mapInArrow(_example_terms, "doc_id long, terms array<long>, counts array<int>")
+    sample = keep(drawn.select(F.col("doc_id").cast("long"), "label").join(known, "doc_id", "left"), "labelled-terms").coalesce(1)
 
+    telling = sample.mapInArrow(_telling_terms, "term long, value double").toArrow()
+    terms, value = telling["term"].to_numpy().view(np.uint64), telling["value"].to_numpy()
     seen = documents.select("text").mapInArrow(_texts_with(terms), "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toArrow()
     at, texts = seen["term"].to_numpy(), seen["texts"].to_numpy()
     found = np.zeros(len(terms))
     found[at[at >= 0]] = texts[at >= 0]
     value = value * (np.log((1 + texts[at < 0].sum()) / (1 + found)) + 1)
 
-    order = np.lexsort((term, row))
-    vectors = _vectors(row[order], term[order], count[order], value, len(doc))
-    some = np.array([len(t) > 0 for t, _ in vectors], bool)
-
-    def pick(rows: np.ndarray):
-        return [v for v, r in zip(vectors, rows) if r], label[rows]
-
-    model = ToxicityModel(terms, value, BlockMaxIndex(*pick(~aside & some), doc[~aside & some], len(terms)))
-    model.calibrate(*pick(aside))
-    return model
+    build = _fitted(terms, value)
+    models = sample.mapInArrow(build, "model binary").toArrow()["model"]
+    model = models[0] if len(models) else next(build(iter(())))["model"][0]  # no task runs without labels
+    return pickle.loads(model.as_buffer())
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:

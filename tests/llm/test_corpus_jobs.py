@@ -359,6 +359,17 @@ def test_few_labels_and_rare_words_are_enough(spark):
     assert min(toxic) > max(clean) and min(toxic) >= 0.5 > max(clean)
 
 
+def test_the_toxicity_index_is_not_built_in_the_drivers_process(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("built in the driver's process")
+
+    monkeypatch.setattr(toxicity.BlockMaxIndex, "__init__", refuse)
+    rows = [(i, f"w{i % 7} w{i % 5}" + " grobian" * (i % 3 == 0), int(i % 3 == 0)) for i in range(90)]  # made-up texts
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(table, table.select("doc_id", "label"))
+    assert len(model.index.total) and len(model.terms)
+
+
 def test_block_max_index_finds_the_exact_neighbours():
     draw = np.random.default_rng(6)
     vectors = []
