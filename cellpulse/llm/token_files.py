@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from codecs import charmap_decode
 from collections.abc import Callable, Iterator
 from functools import cache
 
@@ -34,6 +35,14 @@ SCHEMA = "part int, chunk int, n_ids long, planes array<binary>, doc_ids array<l
 # never join characters across such a place, so pieces encode alike anywhere.
 _PIECE = re.compile(r"[ \n]+[^ \n]*|[^ \n]+")
 _OTHER_SPACE = re.compile(r"[^\S \n]")
+# Texts of Latin letters, ASCII and common punctuation, and how byte-level tokenizers cut them into words.
+_LETTER = "A-Za-zÀ-ÖØ-öø-ſ"
+_LATIN = re.compile(rf"[\x00-\x7F{_LETTER}\u2010-\u2027]*")
+_WORD = re.compile(rf"'(?:[stmd]|re|ve|ll)| ?[{_LETTER}]+| ?[0-9]+| ?[^\s0-9{_LETTER}]+|\s")
+_BYTE_LEVEL = "ByteLevel(add_prefix_space=False, trim_offsets=True, use_regex=True)"
+# Byte-level vocabularies write each byte as one printable character: itself, or the next free one from U+0100.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = "".join(chr(b if b in _PRINTED else 256 + sum(x not in _PRINTED for x in range(b))) for b in range(256))
 _KNOWN_PIECES = 600_000  # about 150 MB; further pieces are encoded each time
 
 
@@ -46,35 +55,63 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         splitter = self.tokenizer.pre_tokenizer
-        self.by_piece = self.tokenizer.normalizer is None and "ByteLevel(add_prefix_space=False" in repr(splitter)
+        self.by_piece = self.tokenizer.normalizer is None and repr(splitter) == _BYTE_LEVEL
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words = Tokenizer(self.tokenizer.model)  # takes words that are cut and written by byte already
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in vocabulary.items() if token[:1] in (_BYTES[32], _BYTES[10])]] = True
         self.known: dict[str, bytes] = {}  # a piece without its first space, if it has one
         self.odd: dict[str, bytes] = {}  # pieces taken as they are
+        if self.by_piece:
+            self.known |= zip(("", "\n"), self._encode([" ", "\n"]))
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, np.uint32).tobytes() for e in found]
 
+    def _encode_spaced(self, pieces: list[str]) -> list[bytes]:
+        """The ids of pieces that each hold one space or line feed, at their start, and more after it.
+
+        They are encoded as one text; a token that opens with white space begins a piece.
+        """
+        text = "".join(pieces)
+        if _LATIN.fullmatch(text) and not any(token in text for token in self.added):
+            # No piece holds a tab, so tabs can part the words while their bytes are written as letters.
+            written, _ = charmap_decode("\t".join(_WORD.findall(text)).encode(), "strict", _BYTES)
+            found = self.words.encode_batch_fast([written.split(_BYTES[9])], is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(found[0].ids, np.uint32).tobytes()
+        else:
+            [ids] = self._encode([text])
+        first = np.flatnonzero(self.opens[np.frombuffer(ids, np.uint32)])
+        if len(first) != len(pieces) or first[0]:
+            return self._encode(pieces)
+        at = [*(4 * first).tolist(), len(ids)]
+        return [ids[a:b] for a, b in zip(at, at[1:])]
+
     def ids(self, text: str) -> bytes:
         """The ids of ``text`` as little-endian 32-bit integers."""
         if not self.by_piece or _OTHER_SPACE.search(text):
             return self._encode([text])[0]
         spaced = text.replace("\n", " \n")
         if "  " in spaced or "\n\n" in text:
-            return self._join(self.odd, _PIECE.findall(text), lambda piece: piece)
+            return self._join(self.odd, _PIECE.findall(text), self._encode)
         first, *rest = spaced.split(" ")
-        rest = self._join(self.known, rest, lambda piece: piece if piece[:1] == "\n" else " " + piece)
-        return (self._join(self.odd, [first], lambda piece: piece) if first else b"") + rest
-
-    def _join(self, known: dict[str, bytes], pieces: list[str], whole: Callable[[str], str]) -> bytes:
-        """The ids of all pieces; ``whole`` gives a piece as it stands in the text."""
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            found = dict(zip(new, self._encode([whole(p) for p in new])))
-            if len(known) < _KNOWN_PIECES:
-                known.update(found)
-            else:
-                return b"".join([known.get(p) or found.get(p, b"") for p in pieces])
-        return b"".join(map(known.__getitem__, pieces))
+        rest = self._join(self.known, rest, lambda new: self._encode_spaced([p if p[:1] == "\n" else " " + p for p in new]))
+        return (self._join(self.odd, [first], self._encode) if first else b"") + rest
+
+    def _join(self, known: dict[str, bytes], pieces: list[str], encode: Callable[[list[str]], list[bytes]]) -> bytes:
+        """The ids of all pieces; ``encode`` finds those of new ones."""
+        new = list(set(pieces).difference(known))
+        if not new:
+            return b"".join(map(known.__getitem__, pieces))
+        full = len(known) >= _KNOWN_PIECES
+        known.update(zip(new, encode(new)))
+        ids = b"".join(map(known.__getitem__, pieces))
+        if full:
+            for piece in new:
+                del known[piece]
+        return ids
 
 
 @cache

@@ -209,6 +209,24 @@ def test_token_files_round_trip(spark, documents, nothing, texts):
     assert (token_files.from_planes(token_files.to_planes(ids), 4) == ids).all()
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
+@pytest.mark.parametrize("known_pieces", [600_000, 20])
+def test_new_words_are_encoded_together_and_exactly(monkeypatch, known_pieces):
+    monkeypatch.setattr(token_files, "_KNOWN_PIECES", known_pieces)
+    encoder, encode, at_once = token_files.Encoder(TOKENIZER), token_files.Encoder._encode, []
+    monkeypatch.setattr(token_files.Encoder, "_encode", lambda self, texts: at_once.append(len(texts)) or encode(self, texts))
+    draw = random.Random(3)  # made-up texts of odd pieces
+    pieces = [" ", "\n", "a", "Bc", "é", "ß", "×", "ª", "½", "“", "–", "\x00", "_", "'re", "'S", "<|endoftext|>", "<|", "7", "漢", "\u0301", "\xa0", "\t", "Ġ", "ĉ"]
+    for _ in range(3000):
+        text = "".join(draw.choice(pieces[:draw.choice([5, 12, 20, 24])]) for _ in range(draw.randrange(12)))
+        assert encoder.ids(text) == encode(encoder, [text])[0], text
+    for word in ("word{}x", "wörd{}“", "漢{}"):
+        at_once.clear()
+        text = "the " + " ".join(word.format(i) for i in range(300))
+        assert encoder.ids(text) == encode(encoder, [text])[0]
+        assert max(at_once, default=0) <= 1
+
+
 def test_reordered_benchmark_passages_are_caught(spark, nothing):
     # Made-up benchmark items.
     item = "alpha bravo charlie delta echo foxtrot golf hotel india juliett kilo lima"
