@@ -17,7 +17,8 @@ from __future__ import annotations
 
 import hashlib
 import pickle
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -103,36 +104,45 @@ class BlockMaxIndex:
     """Examples as unit vectors; equal vectors are one entry that keeps their votes.
 
     Postings are sorted by term and entry; ``BLOCK`` entries in a row form a block.
+    ``counts``, if given, says how often each vector's terms stand in its text.
     """
 
-    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, terms: int):
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, ids: np.ndarray, terms: int,
+                 counts: list[np.ndarray] | None = None):
         entries: dict[bytes, int] = {}
         self.total, self.toxic, self.example = [], [], []
         kept = []
         # Examples with the same strongest term share blocks, so that blocks differ in their bounds.
-        for (term, weight), label, doc_id in sorted(zip(vectors, labels, ids), key=lambda x: (x[0][0][x[0][1].argmax()], x[2])):
+        for (term, weight), label, doc_id, count in sorted(
+                zip(vectors, labels, ids, counts or [t[:0] for t, _ in vectors]), key=lambda x: (x[0][0][x[0][1].argmax()], x[2])):
             at = entries.setdefault(hashlib.sha256(term.tobytes() + weight.tobytes()).digest(), len(kept))
             if at == len(kept):
-                kept.append((term, weight))
+                kept.append((term, weight, count))
                 self.total.append(0), self.toxic.append(0), self.example.append(doc_id)
             self.total[at] += 1
             self.toxic[at] += label
         self.total, self.toxic, self.example = map(np.array, (self.total, self.toxic, self.example))
         self.blocks = max(1, -(-len(kept) // BLOCK))
-        entry = np.repeat(np.arange(len(kept), dtype=np.int32), [len(t) for t, _ in kept])
-        term = np.concatenate([t for t, _ in kept]) if kept else np.zeros(0, np.int64)
-        weight = np.concatenate([w for _, w in kept]) if kept else np.zeros(0)
+        entry = np.repeat(np.arange(len(kept), dtype=np.int32), [len(t) for t, _, _ in kept])
+        term, weight, count = map(np.concatenate, zip(*kept)) if kept else (np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64))
         order = np.argsort(term, kind="stable")
         term, self.entry, self.weight = term[order], entry[order], weight[order]
+        self.count = count[order] if len(count) == len(order) else None
         self.term_start = np.searchsorted(term, np.arange(terms + 1))
 
-    def __getstate__(self) -> dict:
-        """The index travels without what each process derives from it."""
-        return {name: value for name, value in self.__dict__.items() if name not in ("_frequent", "_examples")}
+    def packed(self) -> dict:
+        """The index in few bytes: without what is derived from it, and without weights, which follow from the counts."""
+        kept = {name: value for name, value in self.__dict__.items() if name not in ("_frequent", "_examples", "weight", "term_start")}
+        return kept | {"entry": _narrow(self.entry), "count": _narrow(self.count), "postings": _narrow(np.diff(self.term_start))}
 
-    def forget_derived(self) -> None:
-        """Free what this process derived from the index; it is derived again when needed."""
-        self.__dict__ = self.__getstate__()
+    @classmethod
+    def unpacked(cls, kept: dict, value: np.ndarray) -> BlockMaxIndex:
+        """The packed index again, equal to the last bit; ``value`` weighs the terms."""
+        index = cls.__new__(cls)
+        postings = kept.pop("postings")
+        index.__dict__ = kept | {"entry": kept["entry"].astype(np.int32), "term_start": np.append(0, np.cumsum(postings, dtype=np.int64))}
+        index.weight = _unit_weights(index.entry, np.repeat(np.arange(len(postings)), postings), index.count, value, len(index.total))
+        return index
 
     @cached_property
     def _frequent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -223,11 +233,21 @@ class BlockMaxIndex:
         return float((part * self.toxic[entry] / self.total[entry]).sum() / max(part.sum(), 1e-300)), self.example[entry[:3]]
 
 
+def _narrow(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in the smallest type that holds them."""
+    return numbers.astype(np.min_scalar_type(int(numbers.max(initial=0))))
+
+
+def _unit_weights(row: np.ndarray, term: np.ndarray, count: np.ndarray, value: np.ndarray, rows: int) -> np.ndarray:
+    """Weights of the terms of all rows, each row of length 1; a row's terms come in order."""
+    weight = (1 + np.log(count, dtype=np.float64)) * value[term]
+    norm = np.sqrt(np.bincount(row, weight**2, minlength=rows))
+    return np.round(weight / norm[row], 12)
+
+
 def _vectors(row: np.ndarray, term: np.ndarray, count: np.ndarray, value: np.ndarray, rows: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Unit vectors (term numbers, weights) of all rows; ``value`` weighs the terms."""
-    weight = (1 + np.log(count)) * value[term]
-    norm = np.sqrt(np.bincount(row, weight**2, minlength=rows))
-    weight = np.round(weight / norm[row], 12)
+    weight = _unit_weights(row, term, count, value, rows)
     first = np.searchsorted(row, np.arange(rows + 1))
     return [(term[a:b], weight[a:b]) for a, b in zip(first[:-1], first[1:])]
 
@@ -252,7 +272,6 @@ class ToxicityModel:
         some = np.array([len(t) > 0 for t, _ in vectors], bool)
         self.without_terms = float((labels[~some].sum() + 0.1) / ((~some).sum() + 1))
         vote = np.array([vote for vote, _ in self.index.votes([v for v, s in zip(vectors, some) if s])])
-        self.index.forget_derived()
         y = labels[some].astype(float)
         if len(vote) < 20 or y.min() == y.max():
             return
@@ -264,6 +283,16 @@ class ToxicityModel:
             beta = beta - np.linalg.solve(hessian, x.T @ (p - y) + 0.1 * (beta - [4.0, -2.0]))
         self.slope, self.shift = float(max(beta[0], 0.0)), float(beta[1])
 
+    def packed(self) -> bytes:
+        return zlib.compress(pickle.dumps(self.__dict__ | {"index": self.index.packed()}), 1)
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> ToxicityModel:
+        model = cls.__new__(cls)
+        model.__dict__ = pickle.loads(zlib.decompress(data))
+        model.index = BlockMaxIndex.unpacked(model.index, model.value)
+        return model
+
     def scores(self, batch: pa.RecordBatch) -> list[tuple[float, list[int]]]:
         """Score and nearest examples of each text of a batch."""
         row, at = _known(batch, self.terms)
@@ -281,7 +310,8 @@ class ToxicityModel:
         for batch in slices(batches):
             yield batch.filter(pa.array([score < 0.5 for score, _ in self.scores(batch)], pa.bool_()))
 
-    def __call__(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score and nearest examples of every row."""
         for batch in slices(batches):
             found = self.scores(batch)
             yield pa.RecordBatch.from_arrays(
@@ -328,16 +358,19 @@ def _fitted(terms: np.ndarray, value: np.ndarray):
         useful = np.isin(sample.term, terms)
         row, term, count = sample.row[useful], np.searchsorted(terms, sample.term[useful]).astype(np.int32), sample.count[useful]
         order = np.lexsort((term, row))
-        vectors = _vectors(row[order], term[order], count[order], value, len(sample.doc))
+        row, term, count = row[order], term[order], count[order]
+        vectors = _vectors(row, term, count, value, len(sample.doc))
+        counts = np.split(count, np.searchsorted(row, np.arange(1, max(len(vectors), 1))))
         some = np.array([len(t) > 0 for t, _ in vectors], bool)
 
         def pick(rows: np.ndarray):
             return [v for v, r in zip(vectors, rows) if r], sample.label[rows]
 
         indexed = ~sample.aside & some
-        model = ToxicityModel(terms, value, BlockMaxIndex(*pick(indexed), sample.doc[indexed], len(terms)))
+        own = [c for c, i in zip(counts, indexed) if i]
+        model = ToxicityModel(terms, value, BlockMaxIndex(*pick(indexed), sample.doc[indexed], len(terms), own))
         model.calibrate(*pick(sample.aside))
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+        yield pa.RecordBatch.from_arrays([pa.array([model.packed()], pa.binary())], ["model"])
 
     return run
 
@@ -345,9 +378,16 @@ def _fitted(terms: np.ndarray, value: np.ndarray):
 def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> ToxicityModel:
     """Fit on ``labels(doc_id, label)`` of ``documents``; at most ``fit_rows`` labels are used.
 
-    Document frequencies are counted over all documents.  NULL labels are left
-    out.  One task builds the model from the bounded sample, so that the
-    driver's process only ever holds the finished one.
+    Document frequencies are counted over all documents.  NULL labels are left out.
+    """
+    return ToxicityModel.unpacked(_fit_packed(documents, labels, fit_rows))
+
+
+def _fit_packed(documents: DataFrame, labels: DataFrame, fit_rows: int) -> bytes:
+    """The fitted model, packed.
+
+    One task builds it from the bounded sample, and the tasks that score texts
+    unpack it, so that the driver only ever passes on its few bytes.
     """
     drawn = labels.where("doc_id is not null and label in (0, 1)").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = keep(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows), "drawn-labels")
@@ -365,8 +405,16 @@ def fit(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> To
 
     build = _fitted(terms, value)
     models = sample.mapInArrow(build, "model binary").toArrow()["model"]
-    model = models[0] if len(models) else next(build(iter(())))["model"][0]  # no task runs without labels
-    return pickle.loads(model.as_buffer())
+    return (models if len(models) else next(build(iter(())))["model"])[0].as_py()  # no task runs without labels
+
+
+def _by_model(packed: bytes, method: Callable):
+    """Apply a method of the model to the batches of a task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return method(ToxicityModel.unpacked(packed), batches)
+
+    return run
 
 
 def score_documents(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
@@ -379,11 +427,11 @@ def score_documents(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT
     scores; other columns are ignored; without usable labels all scores are 0.1
     or less.  An empty table gives no rows.
     """
-    model = fit(documents, labels, fit_rows)
-    return documents.select("doc_id", "text").mapInArrow(model, "doc_id long, score double, evidence array<long>")
+    scored = _by_model(_fit_packed(documents, labels, fit_rows), ToxicityModel.scored)
+    return documents.select("doc_id", "text").mapInArrow(scored, "doc_id long, score double, evidence array<long>")
 
 
 def drop_toxic(documents: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> DataFrame:
     """``documents``, with all columns, without those scored 0.5 or more."""
-    model = fit(documents, labels, fit_rows)
-    return documents.mapInArrow(model.clean, documents.schema)
+    clean = _by_model(_fit_packed(documents, labels, fit_rows), ToxicityModel.clean)
+    return documents.mapInArrow(clean, documents.schema)

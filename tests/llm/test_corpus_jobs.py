@@ -18,6 +18,7 @@ from cellpulse.llm import (
     components, decontamination, jaccard_join, mixing, nearest_vectors, passage_dedup, personal_data, phrase_dedup,
     repeats, sharding, suffix_order, token_files, toxicity,
 )
+from cellpulse.llm.tables import keep
 from cellpulse.storage import new_run_folder
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, shard int, found string"
@@ -192,6 +193,30 @@ def test_components_of_long_chains(spark):
     assert got == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100, 102: 100}
 
 
+def test_components_within_a_task_need_one_round(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "keep", lambda df, name: written.append(name) or keep(df, name))
+    edges = [(i * 7919 % 1009, (i + 1) * 7919 % 1009) for i in range(500)]  # a chain whose numbers jump
+    got = components.components(spark.createDataFrame(edges, "a long, b long").coalesce(1)).collect()
+    assert len(got) == 501 and {r.root for r in got} == {min(map(min, edges))}
+    assert len(written) == 2
+
+
+def test_components_of_edges_in_many_pieces(spark, monkeypatch):
+    draw = random.Random(12)
+    edges = [(draw.randint(0, 900), draw.randint(0, 900)) for _ in range(500)]
+    root = {i: i for edge in edges for i in edge if edge[0] != edge[1]}
+    for _ in root:
+        for a, b in edges:
+            if a != b:
+                root[a] = root[b] = min(root[a], root[b])
+    pieces = [pa.RecordBatch.from_pydict({"u": [max(e) for e in edges[i:i + 9]], "v": [min(e) for e in edges[i:i + 9]]}) for i in range(0, 500, 9)]
+    monkeypatch.setattr(components, "EDGES_AT_ONCE", 30)
+    stars = pa.Table.from_batches(components._as_stars(iter(pieces))).to_pylist()
+    got = components.components(spark.createDataFrame([(r["u"], r["v"]) for r in stars], "a long, b long"))
+    assert {r.node: r.root for r in got.collect()} == root
+
+
 @pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="TOKENIZER_DIR names no tokenizer files")
 def test_token_files_round_trip(spark, documents, nothing, texts):
     from tokenizers import Tokenizer
@@ -388,6 +413,27 @@ def test_the_toxicity_index_is_not_built_in_the_drivers_process(spark, monkeypat
     assert len(model.index.total) and len(model.terms)
 
 
+def test_scoring_tasks_unpack_a_small_toxicity_model(spark, monkeypatch):
+    draw = random.Random(5)
+    rows = []  # made-up texts; "grobian" stands for an insult
+    for i in range(900):
+        words = ["".join(draw.choices("abcdefg", k=3)) for _ in range(60)]
+        rows.append((i, " ".join(words + ["grobian"] * (i % 4 == 0)), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit(table, table.select("doc_id", "label"))
+    packed = model.packed()
+    again = toxicity.ToxicityModel.unpacked(packed)
+    assert len(packed) < 4 * len(model.index.entry)
+    for name in ("entry", "weight", "term_start", "total", "toxic", "example"):
+        assert np.array_equal(getattr(again.index, name), getattr(model.index, name)), name
+
+    def refuse(*_):
+        raise AssertionError("unpacked in the driver's process")
+
+    monkeypatch.setattr(toxicity.ToxicityModel, "unpacked", refuse)
+    toxicity.drop_toxic(table, table.select("doc_id", "label"))
+
+
 def test_block_max_index_finds_the_exact_neighbours():
     draw = np.random.default_rng(6)
     vectors = []
